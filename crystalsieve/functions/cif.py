@@ -62,25 +62,35 @@ def strip_comments(text: Column) -> Column:
     return F.regexp_replace(text, COMMENT_LINE_PATTERN, "")
 
 
-def tag_pairs(text: Column) -> Column:
-    """Array of struct<tag, value> in file order, values unquoted."""
-    tags = F.regexp_extract_all(text, F.lit(TAG_VALUE_PATTERN), 1)
-    values = F.regexp_extract_all(text, F.lit(TAG_VALUE_PATTERN), 2)
-    return F.transform(
-        tags, lambda t, i: F.struct(t.alias("tag"), unquote(F.element_at(values, i + 1)).alias("value"))
-    )
+def tag_arrays(text: Column) -> tuple[Column, Column]:
+    """Tags and raw values of every ``_tag value`` pair, as two aligned arrays."""
+    return (F.regexp_extract_all(text, F.lit(TAG_VALUE_PATTERN), 1),
+            F.regexp_extract_all(text, F.lit(TAG_VALUE_PATTERN), 2))
+
+
+def tag_pairs(tags: Column, values: Column) -> Column:
+    """Array of struct<tag, value> in file order, values unquoted.
+
+    ``tags`` and ``values`` must be materialised columns: a lambda re-evaluates
+    any expression it references for every element.
+    """
+    return F.transform(F.arrays_zip(tags.alias("tag"), values.alias("raw")),
+                       lambda p: F.struct(p["tag"].alias("tag"), unquote(p["raw"]).alias("value")))
+
+
+def loop_arrays(text: Column) -> tuple[Column, Column]:
+    """Header lines and body text of every loop, as two aligned arrays."""
+    return (F.regexp_extract_all(text, F.lit(LOOP_PATTERN), 1),
+            F.regexp_extract_all(text, F.lit(LOOP_PATTERN), 2))
 
 
-def loops(text: Column) -> Column:
-    """Array of struct<tags array<string>, vals array<string>> for every loop."""
-    headers = F.regexp_extract_all(text, F.lit(LOOP_PATTERN), 1)
-    bodies = F.regexp_extract_all(text, F.lit(LOOP_PATTERN), 2)
+def loops(headers: Column, bodies: Column) -> Column:
+    """Array of struct<tags array<string>, vals array<string>>, one per loop."""
     return F.transform(
-        headers,
-        lambda h, i: F.struct(
-            F.regexp_extract_all(h, F.lit(r"(_\S+)"), 1).alias("tags"),
-            F.transform(F.regexp_extract_all(F.element_at(bodies, i + 1), F.lit(TOKEN_PATTERN), 1),
-                        unquote).alias("vals"),
+        F.arrays_zip(headers.alias("h"), bodies.alias("b")),
+        lambda l: F.struct(
+            F.regexp_extract_all(l["h"], F.lit(r"(_\S+)"), 1).alias("tags"),
+            F.transform(F.regexp_extract_all(l["b"], F.lit(TOKEN_PATTERN), 1), unquote).alias("vals"),
         ),
     )
 
@@ -122,8 +132,16 @@ def header_position(loop: Column, *tags: str) -> Column:
     return F.coalesce(pos, F.lit(0))
 
 
-def site_rows(site_loop: Column, positions: dict[str, Column]) -> Column:
-    """All rows of the site loop as structs with typed fields."""
+def site_positions(site_loop: Column) -> Column:
+    """1-based header positions of the site columns (0 when absent)."""
+    return F.struct(*[header_position(site_loop, tag).alias(name) for name, tag in SITE_COLUMNS.items()])
+
+
+def site_rows(site_loop: Column, positions: Column) -> Column:
+    """All rows of the site loop as structs with typed fields.
+
+    ``site_loop`` and ``positions`` must be materialised columns.
+    """
     def row(i):
         raw = {name: loop_cell(site_loop, positions[name], i) for name in SITE_COLUMNS}
         return F.struct(
@@ -147,9 +165,15 @@ def complete_sites(rows: Column) -> Column:
     )
 
 
-def symop_list(pairs: Column, loop_array: Column) -> Column:
-    """Symmetry operations as written, from the operation loop or a single tag."""
-    op_loop = loop_with(loop_array, *SYMOP_TAGS)
+def symop_loop(loop_array: Column) -> Column:
+    return loop_with(loop_array, *SYMOP_TAGS)
+
+
+def symop_list(pairs: Column, op_loop: Column) -> Column:
+    """Symmetry operations as written, from the operation loop or a single tag.
+
+    ``op_loop`` must be a materialised column (see ``symop_loop``).
+    """
     pos = header_position(op_loop, *SYMOP_TAGS)
     from_loop = F.filter(F.transform(loop_rows(op_loop), lambda i: loop_cell(op_loop, pos, i)),
                          lambda v: v.isNotNull())

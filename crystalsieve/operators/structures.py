@@ -37,31 +37,40 @@ def parse_structures(files: DataFrame) -> DataFrame:
         starts_with_marker(F.col("_text")).alias("flagged"),
         cif.strip_comments(F.col("_text")).alias("_body"),
     )
+    tags, raw_values = cif.tag_arrays(F.col("_body"))
+    headers, bodies = cif.loop_arrays(F.col("_body"))
     stage3 = stage2.select(
         *keep, "flagged",
         F.regexp_extract(F.col("_body"), r"(?m)^[ \t]*data_(\S*)", 1).alias("block"),
-        cif.tag_pairs(F.col("_body")).alias("_pairs"),
-        cif.loops(F.col("_body")).alias("_loops"),
+        tags.alias("_tags"), raw_values.alias("_raw"), headers.alias("_lh"), bodies.alias("_lb"),
     )
-    pairs, loops = F.col("_pairs"), F.col("_loops")
-    site_loop = cif.loop_with(loops, "_atom_site_fract_x")
-    stage4 = stage3.select(
+    stage3b = stage3.select(
+        *keep, "flagged", "block",
+        cif.tag_pairs(F.col("_tags"), F.col("_raw")).alias("_pairs"),
+        cif.loops(F.col("_lh"), F.col("_lb")).alias("_loops"),
+    )
+    stage3c = stage3b.select(
+        *keep, "flagged", "block", "_pairs",
+        cif.loop_with(F.col("_loops"), "_atom_site_fract_x").alias("_site_loop"),
+        cif.symop_loop(F.col("_loops")).alias("_op_loop"),
+    )
+    pairs = F.col("_pairs")
+    stage4 = stage3c.select(
         *keep, "flagged", "block",
         *[to_number(cif.last_value(pairs, tag)).alias(field) for field, tag in cif.CELL_TAGS.items()],
         F.regexp_replace(cif.last_value(pairs, *cif.SPACE_GROUP_TAGS), r"\s", "").alias("space_group"),
         to_int(cif.last_value(pairs, *cif.SPACE_GROUP_NUMBER_TAGS)).alias("space_group_number"),
-        cif.symop_list(pairs, loops).alias("symops"),
+        cif.symop_list(pairs, F.col("_op_loop")).alias("symops"),
         cif.last_value(pairs, "_chemical_formula_sum").alias("declared_formula_sum"),
         cif.last_value(pairs, "_chemical_formula_structural").alias("declared_formula_structural"),
         to_number(cif.last_value(pairs, "_cell_volume")).alias("declared_volume"),
         to_int(cif.last_value(pairs, "_cell_formula_units_Z")).alias("declared_z"),
-        site_loop.alias("_site_loop"),
+        "_site_loop",
+        cif.site_positions(F.col("_site_loop")).alias("_pos"),
     )
-    sl = F.col("_site_loop")
-    positions = {name: cif.header_position(sl, tag) for name, tag in cif.SITE_COLUMNS.items()}
     stage5 = stage4.select(
-        *[c for c in stage4.columns if c != "_site_loop"],
-        cif.site_rows(sl, positions).alias("_rows"),
+        *[c for c in stage4.columns if c not in ("_site_loop", "_pos")],
+        cif.site_rows(F.col("_site_loop"), F.col("_pos")).alias("_rows"),
     )
     stage6 = stage5.select(
         *[c for c in stage5.columns if c != "_rows"],
@@ -92,11 +101,23 @@ def parse_structures(files: DataFrame) -> DataFrame:
         F.when(~empty & bad_angles, F.lit("cell angles give no positive volume")),
         F.when(~empty & no_sites, F.lit("no complete atom site")),
     )
-    return out.withColumns({
+    return materialize(out.withColumns({
         "ok": reason.isNull(),
         "reason": reason,
         "error_detail": F.when(reason.isNotNull(), detail),
-    })
+    }))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Evaluate ``df``'s projections exactly once per row.
+
+    Catalyst pushes a later filter such as ``ok`` down through projections by
+    inlining their expressions, which would run the whole parser a second time
+    inside the filter.  Filters cannot be pushed below a generator on its
+    output, so passing the row through ``inline(array(struct(...)))`` keeps the
+    expensive columns computed once and shared by every consumer.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def split_outcomes(structures: DataFrame) -> DataFrame:

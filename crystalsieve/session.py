@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     # CIF files are small: a 4 MiB open cost per file would pack too few per task.
     "spark.sql.files.openCostInBytes": str(64 * 1024),
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
