@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crystalsieve.functions import symmetry
 from crystalsieve.functions.cif import cell_volume
+from crystalsieve.functions.stages import materialize
 from crystalsieve.functions.orbits import DEFAULT_TOLERANCE, orbit_column
 from crystalsieve.operators.elements import (MAGNETIC_3D, RARE_EARTHS, ElementTable, collect_bounded,
                                              text_map)
@@ -20,13 +21,14 @@ from crystalsieve.operators.elements import (MAGNETIC_3D, RARE_EARTHS, ElementTa
 DENSITY_FACTOR = 1.66053906660
 
 
-def expand(structures: DataFrame, tol: float = DEFAULT_TOLERANCE) -> DataFrame:
+def expand(structures: DataFrame, tol: float = DEFAULT_TOLERANCE, keep_failed: bool = False) -> DataFrame:
     """Parsed structures with ``expanded`` sites and per-element ``totals``.
 
     ``expanded`` is array<struct<element, label, occupancy, multiplicity,
-    orbit, images array<struct<x, y, z>>>> in site order.
+    orbit, images array<struct<x, y, z>>>> in site order.  Failed rows are
+    dropped unless ``keep_failed`` (their arrays are then empty).
     """
-    ok = structures.where("ok")
+    ok = structures if keep_failed else structures.where("ok")
     with_orbits = ok.withColumn("_orb", orbit_column(F.col("symops"), F.col("sites"), tol))
     orb = F.col("_orb")
 
@@ -41,7 +43,7 @@ def expand(structures: DataFrame, tol: float = DEFAULT_TOLERANCE) -> DataFrame:
                         n.alias("orbit"), imgs.alias("images"))
 
     expanded = with_orbits.withColumn("expanded", F.transform("sites", site)).drop("_orb")
-    return expanded.withColumn("totals", symmetry.element_totals(F.col("expanded")))
+    return materialize(expanded.withColumn("totals", symmetry.element_totals(F.col("expanded"))))
 
 
 def expand_symmetry(expanded: DataFrame) -> DataFrame:
@@ -71,10 +73,14 @@ def ordered_totals(totals: Column, elements: ElementTable) -> Column:
     return F.array_sort(keyed)
 
 
-def composition(expanded: DataFrame, elements: ElementTable) -> DataFrame:
-    """Element counts, sum and reduced formulas and formula units Z per structure."""
+def composition(expanded: DataFrame, elements: ElementTable, keep: tuple = ()) -> DataFrame:
+    """Element counts, sum and reduced formulas and formula units Z per structure.
+
+    ``keep`` names further input columns to carry through.
+    """
     ordered = ordered_totals(F.col("totals"), elements)
-    df = expanded.select("path", "declared_z", ordered.alias("_o"))
+    keep = [c for c in keep if c not in ("path", "declared_z")]
+    df = expanded.select("path", "declared_z", *keep, ordered.alias("_o"))
     z = F.aggregate(F.col("_o"), F.lit(0), lambda g, t: _gcd(g, t["atoms"]))
     df = df.withColumn("z", z)
     return df.select(
@@ -90,7 +96,7 @@ def composition(expanded: DataFrame, elements: ElementTable) -> DataFrame:
             F.when(F.col("z") > 0, F.when((t["atoms"] / F.col("z")) == 1, F.lit(""))
                    .otherwise((t["atoms"] / F.col("z")).cast("int").cast("string"))))),
             "").alias("reduced_formula"),
-        "declared_z",
+        "declared_z", *keep,
     )
 
 
@@ -129,15 +135,20 @@ def site_element_properties(structures: DataFrame, elements: ElementTable) -> Da
     )
 
 
-def featurize(expanded: DataFrame, elements: ElementTable) -> DataFrame:
-    """Composition, cell and element-property features; structures with unknown elements drop out.
+def featurize(expanded: DataFrame, elements: ElementTable, keep: tuple = (),
+              keep_unknown: bool = False) -> DataFrame:
+    """Composition, cell and element-property features.
 
-    Output keeps ``fractions`` (array<struct<element, x>>) for scoring models.
+    Structures with an element missing from the table drop out, unless
+    ``keep_unknown`` (then ``known`` tells them apart).  Output keeps
+    ``fractions`` (array<struct<element, x>>) for scoring models, and the
+    input columns named in ``keep``.
     """
     t = F.col("totals")
+    keep = [c for c in keep if c not in ("path", "n_atoms", "n_elements", "volume")]
     total_weight = F.aggregate(t, F.lit(0.0), lambda acc, e: acc + e["weight"])
     df = expanded.select(
-        "path",
+        "path", *keep,
         F.forall(t, lambda e: elements.known(e["element"])).alias("_known"),
         F.aggregate(t, F.lit(0), lambda acc, e: acc + e["atoms"]).alias("n_atoms"),
         F.size(t).alias("n_elements"),
@@ -150,7 +161,9 @@ def featurize(expanded: DataFrame, elements: ElementTable) -> DataFrame:
             elements.lookup("atomic_radius", e["element"]).alias("radius"),
             elements.lookup("mass", e["element"]).alias("mass"),
         )).alias("_f"),
-    ).where("_known")
+    )
+    if not keep_unknown:
+        df = df.where("_known")
     f = F.col("_f")
     with_en = F.filter(f, lambda e: e["en"].isNotNull())
     en_weight = F.aggregate(with_en, F.lit(0.0), lambda acc, e: acc + e["x"])
@@ -162,7 +175,7 @@ def featurize(expanded: DataFrame, elements: ElementTable) -> DataFrame:
                            lambda acc, e: acc + e["x"])
 
     return df.select(
-        "path", "n_atoms", "n_elements", "volume",
+        "path", *keep, F.col("_known").alias("known"), "n_atoms", "n_elements", "volume",
         F.try_divide(F.col("volume"), F.col("n_atoms")).alias("volume_per_atom"),
         F.try_divide(F.lit(DENSITY_FACTOR) * F.aggregate(f, F.lit(0.0),
                                                          lambda acc, e: acc + e["weight"] * e["mass"]),

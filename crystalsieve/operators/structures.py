@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crystalsieve.functions import cif
+from crystalsieve.functions.stages import materialize
 from crystalsieve.functions.text import decode_text, starts_with_marker, to_int, to_number
 
 STRUCTURE_COLUMNS = (
@@ -108,17 +109,6 @@ def parse_structures(files: DataFrame) -> DataFrame:
     }))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Evaluate ``df``'s projections exactly once per row.
-
-    Catalyst pushes a later filter such as ``ok`` down through projections by
-    inlining their expressions, which would run the whole parser a second time
-    inside the filter.  Filters cannot be pushed below a generator on its
-    output, so passing the row through ``inline(array(struct(...)))`` keeps the
-    expensive columns computed once and shared by every consumer.
-    """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
 
 def split_outcomes(structures: DataFrame) -> DataFrame:
     """Every file to exactly one outcome: 'ok', or 'failed' with the first failed check."""
