@@ -370,3 +370,73 @@ def frames_to_structures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xyz_frame_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return xyz.xyz_frame_audit(xyz.parse_frames(read_table(spark, data_dir, "xyz_files")))
+
+
+# -- end-to-end jobs --------------------------------------------------------------------------------
+
+def predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crystalsieve.plans import jobs
+    return jobs.predict_job(spark, data_dir)
+
+
+def diagnose_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crystalsieve.plans import jobs
+    return jobs.diagnose_job(spark, data_dir)
+
+
+def error_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crystalsieve.plans import jobs
+    return jobs.error_report_job(spark, data_dir)
+
+
+def ingest_structures(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crystalsieve.plans import jobs
+    return jobs.ingest_structures(spark, data_dir)
+
+
+def xyz_to_cif_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crystalsieve.plans import jobs
+    return jobs.xyz_to_cif_export(spark, data_dir)
+
+
+def export_cif(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crystalsieve.plans import jobs
+    return jobs.export_cif(_structures(spark, data_dir))
+
+
+def clean_structures_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crystalsieve.plans import jobs
+    return jobs.clean_structures_export(spark, data_dir)
+
+
+def reprocess_postprocess_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crystalsieve.plans import jobs
+    return jobs.reprocess_postprocess_failures(spark, data_dir)
+
+
+def upsert_relisted_files(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Merge the listing in ``batches`` hash-split batches, out of order and one batch twice."""
+    from crystalsieve.plans import jobs
+    from crystalsieve.session import job_dir
+    state = job_dir(spark, "upsert")
+    files = _files(spark, data_dir)
+    part = F.pmod(F.xxhash64("path", "modified"), F.lit(batches))
+    order = list(range(batches - 1, -1, -1)) + [batches - 1]
+    result = None
+    for b in order:
+        result = jobs.upsert_batch(spark, files.where(part == b), state)
+    return result
+
+
+def incremental_predict(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Score the listing arriving in ``batches`` hash-split batches; only new versions are scored."""
+    from crystalsieve.plans import incremental
+    from crystalsieve.session import job_dir
+    state = job_dir(spark, "incremental_predict")
+    files = _files(spark, data_dir)
+    part = F.pmod(F.xxhash64("path", "modified"), F.lit(batches))
+    elements, models = _elements(spark, data_dir), _models(spark, data_dir, [1])
+    result = None
+    for b in list(range(batches)) + [0]:
+        result = incremental.predict_batch(spark, files.where(part == b), state, elements, models)
+    return result

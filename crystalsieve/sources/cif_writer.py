@@ -26,9 +26,13 @@ def _num(value: F.Column) -> F.Column:
     return F.coalesce(value.cast("string"), F.lit("?"))
 
 
-def render_cif(block: F.Column, cell: dict, space_group: F.Column, symops: F.Column,
+def render_cif(block: F.Column, cell: list, space_group: F.Column, symops: F.Column,
                sites: F.Column) -> F.Column:
-    """CIF text for one structure; ``sites`` holds element, label, multiplicity, x, y, z, occupancy."""
+    """CIF text for one structure.
+
+    ``cell`` lists (column, tag) pairs; ``sites`` holds element, label,
+    multiplicity, x, y, z, occupancy.
+    """
     ops = F.when(F.size(symops) > 0, symops).otherwise(F.array(F.lit("x, y, z")))
     op_lines = F.array_join(F.transform(ops, lambda o, i: F.concat(
         F.lit("  "), (i + 1).cast("string"), F.lit("  "), F.lit("'"), o, F.lit("'"))), "\n")
@@ -41,7 +45,7 @@ def render_cif(block: F.Column, cell: dict, space_group: F.Column, symops: F.Col
         F.when(space_group.isNotNull(),
                F.concat(F.lit("_symmetry_space_group_name_H-M   "), _quote(space_group))),
     ]
-    for field, tag in cell.items():
+    for field, tag in cell:
         parts.append(F.concat(F.lit(tag + "   "), _num(field)))
     parts += [
         F.lit("loop_\n _symmetry_equiv_pos_site_id\n _symmetry_equiv_pos_as_xyz"), op_lines,
