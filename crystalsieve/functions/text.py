@@ -26,7 +26,8 @@ def starts_with_marker(text: Column) -> Column:
 def unquote(value: Column) -> Column:
     """Strip CIF quotes or the ``;`` delimiters of a text field."""
     return (
-        F.when(value.startswith(";"), F.trim(F.regexp_extract(value, r"(?s)^;(.*)\n;$", 1)))
+        F.when(value.startswith(";"),
+               F.regexp_replace(F.regexp_extract(value, r"(?s)^;(.*)\n;$", 1), r"^\s+|\s+$", ""))
         .when(value.rlike(r"^'.*'$") | value.rlike(r'^".*"$'),
               F.regexp_replace(value, r"^.(.*).$", "$1"))
         .otherwise(value)
