@@ -16,16 +16,19 @@ from crystalsieve.functions.text import to_number, unquote
 
 # One "_tag value" pair.  Group 1 is the tag, group 2 the raw value: a quoted
 # string, a ';' text field, or a bare word that is not itself a tag or keyword.
+# Repeated groups are kept simple (lazy dot, no alternation inside a loop) so
+# Java's regex engine matches them iteratively: a recursive match per line
+# would overflow the thread stack on files with thousands of lines.
 TAG_VALUE_PATTERN = (
     r"(?m)^[ \t]*(_\S+)(?:[ \t]+|[ \t]*\n[ \t]*)"
-    r"('[^'\n]*'|\"[^\"\n]*\"|;[^\n]*(?:\n(?!;)[^\n]*)*\n;|(?!_|loop_|data_|;)\S+)"
+    r"('[^'\n]*'|\"[^\"\n]*\"|;(?s:.*?)\n;|(?!_|loop_|data_|;)\S+)"
 )
 
-# One loop: group 1 holds its header lines, group 2 its value lines, which run
-# until the next tag, loop or data block.
+# One loop: group 1 holds its header lines, group 2 its value text, which runs
+# until the next line starting a tag, loop or data block, or the end.
 LOOP_PATTERN = (
     r"(?m)^[ \t]*loop_[ \t]*\n((?:[ \t]*_\S+[ \t]*\n)+)"
-    r"((?:(?![ \t]*(?:_|loop_|data_))(?:[^\n]*\n|[^\n]+$))*)"
+    r"((?s:.*?))(?=^[ \t]*(?:_|loop_|data_)|\z)"
 )
 
 # One value token inside a loop body.

@@ -24,12 +24,16 @@ def starts_with_marker(text: Column) -> Column:
 
 
 def unquote(value: Column) -> Column:
-    """Strip CIF quotes or the ``;`` delimiters of a text field."""
+    """Strip CIF quotes or the ``;`` delimiters of a text field.
+
+    Most values are bare, so the first character is checked before any regex.
+    """
+    first = F.substring(value, 1, 1)
+    quoted = first.isin("'", '"') & (F.length(value) >= 2) & (F.substring(value, -1, 1) == first)
     return (
-        F.when(value.startswith(";"),
+        F.when(first == ";",
                F.regexp_replace(F.regexp_extract(value, r"(?s)^;(.*)\n;$", 1), r"^\s+|\s+$", ""))
-        .when(value.rlike(r"^'.*'$") | value.rlike(r'^".*"$'),
-              F.regexp_replace(value, r"^.(.*).$", "$1"))
+        .when(quoted, value.substr(F.lit(2), F.length(value) - 2))
         .otherwise(value)
     )
 

@@ -229,3 +229,16 @@ def test_volume_formula(spark, parsed):
     from crystalsieve.operators.structures import cell_volume_check
     r = cell_volume_check(_frame(spark, [("A/a.cif", DIALECT_A.encode())])).collect()[0]
     assert math.isclose(r["volume"], 120.0) and r["rel_diff"] < 1e-12
+
+
+def test_large_supercell_parses_without_deep_recursion(spark):
+    # A made-up supercell with many site lines and a long text field.
+    rows = "\n".join(f"  Fe  Fe{i}  1  {(i % 97) / 97:.6f}  {(i % 89) / 89:.6f}  {(i % 83) / 83:.6f}  1"
+                     for i in range(6000))
+    note = "\n".join(f"comment line {i}" for i in range(3000))
+    text = DIALECT_A.split("loop_\n _atom_site_type_symbol")[0].replace(
+        "_cell_volume", f"_audit_note\n;\n{note}\n;\n_cell_volume") + (
+        "loop_\n _atom_site_type_symbol\n _atom_site_label\n _atom_site_symmetry_multiplicity\n"
+        " _atom_site_fract_x\n _atom_site_fract_y\n _atom_site_fract_z\n _atom_site_occupancy\n" + rows + "\n")
+    r = _parse(spark, [("A/big.cif", text.encode())])["A/big.cif"]
+    assert r["ok"] and r["n_sites"] == 6000 and r["declared_volume"] == 120.0
