@@ -44,7 +44,8 @@ def exact_duplicate_content(current: DataFrame) -> DataFrame:
 def structure_key(structures_ok: DataFrame) -> DataFrame:
     """A key equal for structures with equal cells and equal multisets of sites."""
     def num(c):
-        return c.cast("string")
+        # Adding 0.0 turns -0.0 into 0.0, so numbers equal as numbers give equal text.
+        return (c + F.lit(0.0)).cast("string")
     site_text = F.array_sort(F.transform("sites", lambda s: F.concat_ws(
         "|", s["element"], num(s["x"]), num(s["y"]), num(s["z"]), num(s["occupancy"]))))
     cell = F.concat_ws("|", *[num(F.col(c)) for c in ("a", "b", "c", "alpha", "beta", "gamma")])
