@@ -55,12 +55,13 @@ def read_error_log(errors: DataFrame) -> DataFrame:
     )
 
 
-def file_facts(files: DataFrame) -> DataFrame:
+def file_facts(files: DataFrame, keep_content: bool = False) -> DataFrame:
     """What diagnosis needs from each listed version, computed where the file is read.
 
-    Output: path, modified, length, content (kept only to break ties between
-    versions written at the same instant), flagged, missing_tags.
+    Output: path, modified, length, flagged, missing_tags, k (a fingerprint of
+    the bytes) and, with ``keep_content``, the content itself.
     """
+    from crystalsieve.operators.corpus import version_key
     text = decode_text(F.col("content"))
     with_text = files.select("path", "modified", "length", "content", text.alias("_t"))
     tags, values = cif.tag_arrays(cif.strip_comments(F.col("_t")))
@@ -74,8 +75,10 @@ def file_facts(files: DataFrame) -> DataFrame:
                   for t in cif.CELL_TAGS.values()]),
         lambda t: t.isNotNull())
     return staged.select(
-        "path", "modified", "length", "content", "flagged",
+        "path", "modified", "length", "flagged",
         F.when(F.col("length") == 0, F.array().cast("array<string>")).otherwise(missing).alias("missing_tags"),
+        version_key(F.col("content")).alias("k"),
+        *(["content"] if keep_content else []),
     )
 
 
@@ -87,31 +90,42 @@ def category_of(size_bytes: F.Column, flagged: F.Column, message: F.Column) -> F
             .otherwise("other"))
 
 
-def diagnose_errors(current_errors: DataFrame, files: DataFrame) -> DataFrame:
-    """Each current error with the state of the file version it saw, and its category.
+def seen_versions(current_errors: DataFrame, files: DataFrame) -> DataFrame:
+    """For each current error, the facts of the listed version it saw (none for missing files).
 
     The version is the listing row of the same path whose ``modified`` is the
-    latest not after ``logged_at`` (ties: greatest content in byte order).
-    The join is on path only, so both sides shuffle on it and the final
-    aggregation reuses that partitioning.
+    latest not after ``logged_at``; versions tied on ``modified`` are decided
+    by the greatest content in byte order.  Only small facts and a content
+    fingerprint travel through the join; the bytes of tied versions, which
+    are rare, are fetched afterwards for just those paths.
     """
     facts = file_facts(files)
-    joined = current_errors.join(
-        facts, (current_errors["norm_path"] == facts["path"]) & (facts["modified"] <= current_errors["logged_at"]),
-        "left",
-    )
-    version = F.struct("modified", "content", "length", "flagged", "missing_tags")
-    seen = joined.groupBy("norm_path").agg(
-        F.any_value(F.struct("source", "stage", "message", "detail", "logged_at", "attempts")).alias("e"),
-        F.max(F.when(F.col("modified").isNotNull(), version)).alias("v"),
-    )
+    errors = current_errors.select("norm_path", "logged_at")
+    cand = errors.join(facts, (errors["norm_path"] == facts["path"]) & (facts["modified"] <= errors["logged_at"]))
+    latest = cand.groupBy("norm_path").agg(F.max("modified").alias("m"))
+    at_latest = cand.join(latest, "norm_path").where(F.col("modified") == F.col("m"))
+    per = at_latest.groupBy("norm_path", "m").agg(
+        F.count_distinct("k").alias("n_versions"),
+        F.max(F.struct("length", "flagged", "missing_tags")).alias("v"))
+    single = per.where(F.col("n_versions") == 1).select("norm_path", "v")
+    tied = per.where(F.col("n_versions") > 1).select(F.col("norm_path").alias("path"), F.col("m").alias("modified"))
+    tied_facts = file_facts(files.join(tied, ["path", "modified"], "left_semi"), keep_content=True)
+    resolved = tied_facts.groupBy(F.col("path").alias("norm_path")).agg(
+        F.max(F.struct("content", "length", "flagged", "missing_tags")).alias("w")).select(
+        "norm_path", F.struct("w.length", "w.flagged", "w.missing_tags").alias("v"))
+    return single.unionByName(resolved)
+
+
+def diagnose_errors(current_errors: DataFrame, files: DataFrame) -> DataFrame:
+    """Each current error with the state of the file version it saw, and its category."""
+    seen = current_errors.join(seen_versions(current_errors, files), "norm_path", "left")
     size = F.col("v.length")
     flagged = F.coalesce(F.col("v.flagged"), F.lit(False))
     return seen.select(
-        "norm_path", "e.source", "e.stage", "e.message", "e.detail", "e.logged_at", "e.attempts",
+        "norm_path", "source", "stage", "message", "detail", "logged_at", "attempts",
         size.alias("size_bytes"), flagged.alias("flagged"),
         F.coalesce(F.col("v.missing_tags"), F.array().cast("array<string>")).alias("missing_tags"),
-        category_of(size, flagged, F.col("e.message")).alias("category"),
+        category_of(size, flagged, F.col("message")).alias("category"),
     )
 
 

@@ -119,3 +119,17 @@ p AS (SELECT path, content,
 SELECT p.path, p.final_path, f.path IS NOT NULL AS final_exists, coalesce(p.content = f.content, false) AS identical
 FROM p LEFT JOIN cur f ON f.path = p.final_path
 """
+
+CLASSIFY_ERRORS_SQL = "WITH " + CURRENT_ERRORS_CTE + """,
+v AS (SELECT cur.norm_path, f.length, hex(f.content) AS h,
+             row_number() OVER (PARTITION BY cur.norm_path ORDER BY f.modified DESC, f.content DESC) AS rn
+      FROM cur JOIN cif_files f ON f.path = cur.norm_path AND f.modified <= cur.logged_at)
+SELECT cur.norm_path,
+       CASE WHEN v.norm_path IS NULL THEN 'missing_file'
+            WHEN v.length = 0 THEN 'empty_file'
+            WHEN starts_with(v.h, '23205741524E494E473A') OR starts_with(v.h, 'EFBBBF23205741524E494E473A')
+                 THEN 'crystallm_postprocess_failed'
+            WHEN contains(lower(cur.message), 'no structures') THEN 'no_structures_parsed'
+            ELSE 'other' END AS category
+FROM cur LEFT JOIN (SELECT * FROM v WHERE rn = 1) v ON v.norm_path = cur.norm_path
+"""

@@ -26,6 +26,7 @@ CASES = [
     ("moment_label_consensus", q.moment_label_consensus, sql.MOMENT_LABEL_CONSENSUS_SQL),
     ("exact_duplicate_content", q.exact_duplicate_content, sql.EXACT_DUPLICATE_CONTENT_SQL),
     ("checkpoint_copy_audit", q.checkpoint_copy_audit, sql.CHECKPOINT_COPY_AUDIT_SQL),
+    ("classify_errors", q.classify_errors, sql.CLASSIFY_ERRORS_SQL),
 ]
 
 
