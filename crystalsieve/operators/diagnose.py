@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from crystalsieve.functions import cif
 from crystalsieve.functions.text import before_first, before_last, decode_text, starts_with_marker, to_number
 from crystalsieve.operators.corpus import normalize_path
+from crystalsieve.session import checkpoint_root
 
 CATEGORIES = ("missing_file", "empty_file", "crystallm_postprocess_failed", "no_structures_parsed", "other")
 
@@ -61,7 +62,6 @@ def file_facts(files: DataFrame, keep_content: bool = False) -> DataFrame:
     Output: path, modified, length, flagged, missing_tags, k (a fingerprint of
     the bytes) and, with ``keep_content``, the content itself.
     """
-    from crystalsieve.operators.corpus import version_key
     text = decode_text(F.col("content"))
     with_text = files.select("path", "modified", "length", "content", text.alias("_t"))
     tags, values = cif.tag_arrays(cif.strip_comments(F.col("_t")))
@@ -77,7 +77,7 @@ def file_facts(files: DataFrame, keep_content: bool = False) -> DataFrame:
     return staged.select(
         "path", "modified", "length", "flagged",
         F.when(F.col("length") == 0, F.array().cast("array<string>")).otherwise(missing).alias("missing_tags"),
-        version_key(F.col("content")).alias("k"),
+        F.xxhash64(F.col("content")).alias("k"),
         *(["content"] if keep_content else []),
     )
 
@@ -102,18 +102,24 @@ def seen_versions(current_errors: DataFrame, files: DataFrame) -> DataFrame:
     facts = file_facts(files)
     errors = current_errors.select("norm_path", "logged_at")
     cand = errors.join(facts, (errors["norm_path"] == facts["path"]) & (facts["modified"] <= errors["logged_at"]))
-    latest = cand.groupBy("norm_path").agg(F.max("modified").alias("m"))
-    at_latest = cand.join(latest, "norm_path").where(F.col("modified") == F.col("m"))
-    per = at_latest.groupBy("norm_path", "m").agg(
-        F.count_distinct("k").alias("n_versions"),
-        F.max(F.struct("length", "flagged", "missing_tags")).alias("v"))
-    single = per.where(F.col("n_versions") == 1).select("norm_path", "v")
-    tied = per.where(F.col("n_versions") > 1).select(F.col("norm_path").alias("path"), F.col("m").alias("modified"))
+    # The greatest and the smallest fingerprint among the latest versions: they
+    # differ exactly when two different contents share the latest instant.
+    negated = (-F.col("k").cast("decimal(20,0)")).alias("neg")
+    per = cand.groupBy("norm_path").agg(
+        F.max(F.struct("modified", "k", "length", "flagged", "missing_tags")).alias("hi"),
+        F.max(F.struct(F.col("modified"), negated)).alias("lo"))
+    per = per.select(
+        "norm_path", F.col("hi.modified").alias("m"),
+        (F.col("hi.k").cast("decimal(20,0)") != -F.col("lo.neg")).alias("tied"),
+        F.struct("hi.length", "hi.flagged", "hi.missing_tags").alias("v"))
+    checkpoint_root(per.sparkSession)
+    per = per.checkpoint()  # one small row per failed file; both branches below read it
+    tied = per.where("tied").select(F.col("norm_path").alias("path"), F.col("m").alias("modified"))
     tied_facts = file_facts(files.join(tied, ["path", "modified"], "left_semi"), keep_content=True)
     resolved = tied_facts.groupBy(F.col("path").alias("norm_path")).agg(
         F.max(F.struct("content", "length", "flagged", "missing_tags")).alias("w")).select(
         "norm_path", F.struct("w.length", "w.flagged", "w.missing_tags").alias("v"))
-    return single.unionByName(resolved)
+    return per.where(~F.col("tied")).select("norm_path", "v").unionByName(resolved)
 
 
 def diagnose_errors(current_errors: DataFrame, files: DataFrame) -> DataFrame:
