@@ -98,10 +98,24 @@ def loops(headers: Column, bodies: Column) -> Column:
     )
 
 
-def last_value(pairs: Column, *tags: str) -> Column:
-    """The last value given to any of ``tags`` (a repeated tag keeps its last value)."""
-    hits = F.filter(pairs, lambda p: p["tag"].isin(*tags))
-    return F.try_element_at(hits, F.lit(-1))["value"]
+def reversed_tags(pairs: Column) -> Column:
+    """Tags of ``pairs`` from last to first, for ``last_value`` lookups."""
+    return F.reverse(F.transform(pairs, lambda p: p["tag"]))
+
+
+def last_value(pairs: Column, *tags: str, reversed_tags_col: Column | None = None) -> Column:
+    """The last value given to any of ``tags`` (a repeated tag keeps its last value).
+
+    With ``reversed_tags_col`` (see ``reversed_tags``, materialised) the lookup
+    is a native ``array_position`` scan instead of a lambda filter.
+    """
+    if reversed_tags_col is None:
+        hits = F.filter(pairs, lambda p: p["tag"].isin(*tags))
+        return F.try_element_at(hits, F.lit(-1))["value"]
+    positions = [F.array_position(reversed_tags_col, t) for t in tags]
+    first = positions[0] if len(positions) == 1 else F.least(*[F.when(p > 0, p) for p in positions])
+    index = F.when(first > 0, F.size(pairs) - first + 1)
+    return F.when(index.isNotNull(), F.try_element_at(pairs, index.cast("int"))["value"])
 
 
 def loop_with(loop_array: Column, *tags: str) -> Column:

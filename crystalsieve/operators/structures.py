@@ -51,21 +51,25 @@ def parse_structures(files: DataFrame) -> DataFrame:
         cif.loops(F.col("_lh"), F.col("_lb")).alias("_loops"),
     )
     stage3c = stage3b.select(
-        *keep, "flagged", "block", "_pairs",
+        *keep, "flagged", "block", "_pairs", cif.reversed_tags(F.col("_pairs")).alias("_rtags"),
         cif.loop_with(F.col("_loops"), "_atom_site_fract_x").alias("_site_loop"),
         cif.symop_loop(F.col("_loops")).alias("_op_loop"),
     )
     pairs = F.col("_pairs")
+
+    def last(*tags):
+        return cif.last_value(pairs, *tags, reversed_tags_col=F.col("_rtags"))
+
     stage4 = stage3c.select(
         *keep, "flagged", "block",
-        *[to_number(cif.last_value(pairs, tag)).alias(field) for field, tag in cif.CELL_TAGS.items()],
-        F.regexp_replace(cif.last_value(pairs, *cif.SPACE_GROUP_TAGS), r"\s", "").alias("space_group"),
-        to_int(cif.last_value(pairs, *cif.SPACE_GROUP_NUMBER_TAGS)).alias("space_group_number"),
+        *[to_number(last(tag)).alias(field) for field, tag in cif.CELL_TAGS.items()],
+        F.regexp_replace(last(*cif.SPACE_GROUP_TAGS), r"\s", "").alias("space_group"),
+        to_int(last(*cif.SPACE_GROUP_NUMBER_TAGS)).alias("space_group_number"),
         cif.symop_list(pairs, F.col("_op_loop")).alias("symops"),
-        cif.last_value(pairs, "_chemical_formula_sum").alias("declared_formula_sum"),
-        cif.last_value(pairs, "_chemical_formula_structural").alias("declared_formula_structural"),
-        to_number(cif.last_value(pairs, "_cell_volume")).alias("declared_volume"),
-        to_int(cif.last_value(pairs, "_cell_formula_units_Z")).alias("declared_z"),
+        last("_chemical_formula_sum").alias("declared_formula_sum"),
+        last("_chemical_formula_structural").alias("declared_formula_structural"),
+        to_number(last("_cell_volume")).alias("declared_volume"),
+        to_int(last("_cell_formula_units_Z")).alias("declared_z"),
         "_site_loop",
         cif.site_positions(F.col("_site_loop")).alias("_pos"),
     )
