@@ -29,20 +29,34 @@ def expand(structures: DataFrame, tol: float = DEFAULT_TOLERANCE, keep_failed: b
     dropped unless ``keep_failed`` (their arrays are then empty).
     """
     ok = structures if keep_failed else structures.where("ok")
-    with_orbits = ok.withColumn("_orb", orbit_column(F.col("symops"), F.col("sites"), tol))
+    # With no operation or only the identity, every site is its own orbit:
+    # those rows (most of a corpus, and its largest cells) skip the helper.
+    identity_only = (F.size("symops") == 0) | (
+        (F.size("symops") == 1)
+        & (F.regexp_replace(F.lower(F.element_at("symops", 1)), r"\s", "") == "x,y,z"))
+    with_flag = ok.withColumn("_identity", identity_only)
+    empty_sites = F.array().cast(with_flag.schema["sites"].dataType)
+    with_orbits = with_flag.withColumn(
+        "_orb", orbit_column(F.col("symops"), F.when(F.col("_identity"), empty_sites).otherwise(F.col("sites")), tol))
     orb = F.col("_orb")
 
+    def wrap(v):
+        return F.pmod(v, F.lit(1.0))
+
     def site(s, i):
         n = F.element_at(orb["orbit"], i + 1)
         start = F.element_at(orb["start"], i + 1)
         imgs = F.transform(F.sequence(start + 1, start + n), lambda j: F.struct(
             F.element_at(orb["x"], j).alias("x"), F.element_at(orb["y"], j).alias("y"),
             F.element_at(orb["z"], j).alias("z")))
+        own = F.array(F.struct(wrap(s["x"]).alias("x"), wrap(s["y"]).alias("y"), wrap(s["z"]).alias("z")))
+        identity = F.col("_identity")
         return F.struct(s["element"].alias("element"), s["label"].alias("label"),
                         s["occupancy"].alias("occupancy"), s["multiplicity"].alias("multiplicity"),
-                        n.alias("orbit"), imgs.alias("images"))
+                        F.when(identity, F.lit(1)).otherwise(n).alias("orbit"),
+                        F.when(identity, own).otherwise(imgs).alias("images"))
 
-    expanded = with_orbits.withColumn("expanded", F.transform("sites", site)).drop("_orb")
+    expanded = with_orbits.withColumn("expanded", F.transform("sites", site)).drop("_orb", "_identity")
     return materialize(expanded.withColumn("totals", symmetry.element_totals(F.col("expanded"))))
 
 
