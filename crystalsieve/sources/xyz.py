@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crystalsieve.functions.stages import materialize
-from crystalsieve.functions.text import NUMBER_PATTERN, decode_text, to_number
+from crystalsieve.functions.text import decode_text, to_number
 
 COUNT_LINE = r"^\s*[0-9]+\s*$"
 

@@ -1,6 +1,5 @@
 """Restartable ingest, idempotent upserts and the incremental predictions table."""
 
-import os
 import tempfile
 
 from pyspark.sql import functions as F
