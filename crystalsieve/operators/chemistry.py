@@ -67,9 +67,12 @@ def expand_symmetry(expanded: DataFrame) -> DataFrame:
 
 
 def _gcd(a: Column, b: Column) -> Column:
-    # Euclid's algorithm; 48 steps suffice for any pair of 32-bit counts.
+    # Euclid's algorithm.  By Lame's theorem it needs at most log_phi(min(a, b)) + 2
+    # division steps, so the step count follows the smaller number (48 covers any int).
+    smaller = F.greatest(F.least(a, b), F.lit(1)).cast("double")
+    steps = F.least(F.lit(48), (F.floor(F.log(1.618033988749895, smaller)) + 3).cast("int"))
     state = F.aggregate(
-        F.sequence(F.lit(1), F.lit(48)),
+        F.sequence(F.lit(1), steps),
         F.struct(a.alias("p"), b.alias("q")),
         lambda s, _: F.when(s["q"] == 0, s).otherwise(
             F.struct(s["q"].alias("p"), (s["p"] % s["q"]).alias("q"))),

@@ -38,3 +38,15 @@ def test_export_then_parse_is_identity(spark):
         for f in ("a", "b", "c", "alpha", "beta", "gamma", "space_group", "symops"):
             assert s[f] == r[f]
         assert [tuple(x) for x in s["sites"]] == [tuple(x) for x in r["sites"]]
+
+
+def test_gcd_matches_python_including_worst_cases(spark):
+    import math
+    import random
+    from crystalsieve.operators.chemistry import _gcd
+    rng = random.Random(7)
+    pairs = [(0, 5), (5, 0), (1, 1), (12, 18), (832040, 514229), (2147483647, 1836311903), (288000, 192)]
+    pairs += [(rng.randint(0, 10 ** 6), rng.randint(1, 10 ** 6)) for _ in range(200)]
+    df = spark.createDataFrame(pairs, "a int, b int")
+    got = [r[0] for r in df.select(_gcd(F.col("a"), F.col("b"))).collect()]
+    assert got == [math.gcd(a, b) for a, b in pairs]
