@@ -45,9 +45,8 @@ def late_files(listing: DataFrame, runs: DataFrame, hours: float = 24.0) -> Data
     finished = runs.groupBy("run_path").agg(F.max("finished_at").alias("finished_at")).where(
         F.col("finished_at").isNotNull())
     joined = listing.select("path", F.col("run").alias("run_path"), "modified").join(finished, "run_path")
-    def micros(c):
-        return F.unix_micros(F.col(c).cast("timestamp"))
-    late = (micros("modified") - micros("finished_at")) / 3.6e9
+    # Wall-clock difference of two zone-less timestamps, whatever the session zone.
+    late = F.timestamp_diff("MICROSECOND", F.col("finished_at"), F.col("modified")) / 3.6e9
     return joined.select("path", "run_path", "modified", "finished_at", late.alias("hours_late")).where(
         F.col("hours_late") > hours)
 

@@ -73,7 +73,7 @@ def hourly_counts(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> Non
     """Distinct (path, modified) versions and empty ones per source and hourly window."""
     versions = stream.dropDuplicates(["path", "modified"])
     counts = versions.groupBy(before_first(F.col("path")).alias("source"),
-                              F.window(F.col("modified").cast("timestamp"), "1 hour").alias("w")).agg(
+                              F.window(F.col("modified"), "1 hour").alias("w")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_versions"),
         F.count(F.when(F.col("length") == 0, True)).cast("bigint").alias("n_empty"))
 
