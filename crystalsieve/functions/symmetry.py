@@ -1,10 +1,7 @@
-"""Symmetry operations as affine maps, applied to sites with array expressions.
+"""Per-element totals of expanded structures, as array expressions.
 
-An operation such as ``-x+1/2, y, z+1/2`` becomes three rows of
-``(cx, cy, cz, t)``.  Every site is mapped by every operation and wrapped into
-[0, 1); an image within ``tol`` of an earlier image of the same site, in all
-three coordinates and periodically, is dropped.  Images of different sites are
-never merged.
+Orbits themselves are computed in ``crystalsieve.functions.orbits``; this
+module sums them per element inside each structure's row.
 """
 
 from __future__ import annotations
@@ -12,131 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DEFAULT_TOLERANCE = 1e-3
-
-IDENTITY = "x, y, z"
-
-
-# A component is a sum of variable terms (an optional integer, an optional
-# '*', then x, y or z) and constants (a decimal or a fraction).
-_VARIABLE_TERM = r"[+-]?[0-9]*\*?[xyz]"
-_CONSTANT_TERM = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:/[0-9]+\.?[0-9]*)?"
-_COMPONENT_PATTERN = rf"^(?:{_VARIABLE_TERM}|{_CONSTANT_TERM})+$"
-
-
-def _coefficient(text: Column, var: str) -> Column:
-    found = F.regexp_extract(text, rf"([+-]?[0-9]*)\*?{var}", 1)
-    has = F.instr(text, var) > 0
-    return (F.when(~has, F.lit(0.0))
-            .when(found.isin("", "+"), F.lit(1.0))
-            .when(found == "-", F.lit(-1.0))
-            .otherwise(found.try_cast("double")))
-
-
-def _constant(text: Column) -> Column:
-    rest = F.regexp_replace(text, _VARIABLE_TERM, "")
-    num = F.regexp_extract(rest, r"^([+-]?[0-9.]+)", 1)
-    den = F.regexp_extract(rest, r"^[+-]?[0-9.]+/([0-9.]+)$", 1)
-    return (F.when(rest == "", F.lit(0.0))
-            .when(den != "", num.try_cast("double") / den.try_cast("double"))
-            .otherwise(rest.try_cast("double")))
-
-
-def _component(expr: Column) -> Column:
-    """One affine expression in x, y, z as struct<cx, cy, cz, t>, NULL when unreadable."""
-    text = F.regexp_replace(F.lower(expr), r"\s", "")
-    parsed = F.struct(_coefficient(text, "x").alias("cx"), _coefficient(text, "y").alias("cy"),
-                      _coefficient(text, "z").alias("cz"), _constant(text).alias("t"))
-    return F.when(text.rlike(_COMPONENT_PATTERN), parsed)
-
-
-def parse_operation(op: Column) -> Column:
-    """``'x+1/2, -y, z'`` to an array of three component structs, NULL when unreadable."""
-    parts = F.split(op, ",")
-    rows = F.transform(parts, _component)
-    return F.when((F.size(parts) == 3) & F.forall(rows, lambda r: r.isNotNull()), rows)
-
-
-def parse_operations(ops: Column) -> Column:
-    """Readable operations of a structure; the identity when none are given or readable."""
-    parsed = F.filter(F.transform(ops, parse_operation), lambda o: o.isNotNull())
-    return F.when(F.size(parsed) > 0, parsed).otherwise(F.array(parse_operation(F.lit(IDENTITY))))
-
-
-def _wrap(v: Column) -> Column:
-    return F.pmod(v, F.lit(1.0))
-
-
-def apply_operation(op: Column, x: Column, y: Column, z: Column) -> Column:
-    """Image of fractional (x, y, z) under an operation, wrapped into [0, 1)."""
-    def row(i):
-        r = op.getItem(i)
-        return _wrap(r["cx"] * x + r["cy"] * y + r["cz"] * z + r["t"])
-    return F.struct(row(0).alias("x"), row(1).alias("y"), row(2).alias("z"))
-
-
-def _periodic_close(p: Column, q: Column, tol: float) -> Column:
-    def near(field):
-        d = F.abs(p[field] - q[field])
-        return F.least(d, F.lit(1.0) - d) <= F.lit(tol)
-    return near("x") & near("y") & near("z")
-
-
-def images(ops: Column, x: Column, y: Column, z: Column) -> Column:
-    """Images of one site under every operation (parsed), in operation order."""
-    return F.transform(ops, lambda o: apply_operation(o, x, y, z))
-
-
-def _image_key(img: Column) -> Column:
-    # Exact text of the three doubles: equal keys mean bit-identical images.
-    return F.concat_ws("|", img["x"].cast("string"), img["y"].cast("string"), img["z"].cast("string"))
-
-
-def _image_from_key(key: Column) -> Column:
-    parts = F.split(key, "[|]")
-    return F.struct(*[parts.getItem(i).cast("double").alias(f) for i, f in enumerate("xyz")])
-
-
-def first_occurrences(images_col: Column) -> Column:
-    """Images without bit-identical repeats, first occurrences in order (hash-based)."""
-    return F.transform(F.array_distinct(F.transform(images_col, _image_key)), _image_from_key)
-
-
-def distinct_images(firsts: Column, tol: float = DEFAULT_TOLERANCE) -> Column:
-    """Drop images within ``tol`` of an earlier image.
-
-    ``firsts`` holds the first occurrences of bit-identical images (see
-    ``first_occurrences``) and must be a materialised column or lambda
-    variable.  An image is within ``tol`` of some earlier image exactly when it
-    is within ``tol`` of an earlier first occurrence, so the pairwise check runs
-    over the distinct images only.
-    """
-    return F.filter(
-        firsts,
-        lambda img, k: ~F.exists(F.slice(firsts, 1, k), lambda e: _periodic_close(e, img, tol)),
-    )
-
-
-def expand_sites(sites: Column, ops: Column, tol: float = DEFAULT_TOLERANCE) -> Column:
-    """Sites with their kept images: struct<element, label, occupancy, multiplicity, images>.
-
-    ``ops`` must be a materialised column.  Each step is its own ``transform``
-    so that later steps read earlier results as lambda variables instead of
-    recomputing them.
-    """
-    def carry(s):
-        return [s["element"].alias("element"), s["label"].alias("label"),
-                s["occupancy"].alias("occupancy"), s["multiplicity"].alias("multiplicity")]
-
-    raw = F.transform(sites, lambda s: F.struct(
-        *carry(s), images(ops, s["x"], s["y"], s["z"]).alias("all_images")))
-    firsts = F.transform(raw, lambda s: F.struct(
-        *carry(s), F.when(F.size(s["all_images"]) <= 1, s["all_images"])
-        .otherwise(first_occurrences(s["all_images"])).alias("firsts")))
-    return F.transform(firsts, lambda s: F.struct(
-        *carry(s), F.when(F.size(s["firsts"]) <= 1, s["firsts"])
-        .otherwise(distinct_images(s["firsts"], tol)).alias("images")))
-
 
 def element_totals(expanded: Column) -> Column:
     """Per element, in order of first appearance: struct<element, atoms, weight>."""
