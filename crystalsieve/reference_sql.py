@@ -133,3 +133,21 @@ SELECT cur.norm_path,
             ELSE 'other' END AS category
 FROM cur LEFT JOIN (SELECT * FROM v WHERE rn = 1) v ON v.norm_path = cur.norm_path
 """
+
+FILE_PROVENANCE_SQL = """
+WITH p AS (SELECT DISTINCT path FROM (SELECT path FROM cif_files UNION ALL SELECT path FROM error_log)),
+n AS (SELECT path, replace(path, '\\', '/') AS norm_path FROM p),
+x AS (SELECT *, split_part(norm_path, '/', 1) AS source,
+             CASE WHEN strpos(norm_path, '/') > 0 THEN regexp_extract(norm_path, '^(.*)/', 1) END AS run,
+             regexp_replace(regexp_extract(norm_path, '[^/]*$'), '\\.cif$', '') AS name
+      FROM n)
+SELECT path, norm_path, source, run, name,
+       try_strptime(nullif(regexp_extract(run, '([0-9]{8}_[0-9]{6})', 1), ''), '%Y%m%d_%H%M%S') AS run_ts,
+       TRY_CAST(nullif(regexp_extract(name, '^eval_gen_(partial_)?FM([0-9]+)_', 2), '') AS INTEGER) AS fm_group,
+       TRY_CAST(nullif(regexp_extract(name, '^eval_gen_partial_FM[0-9]+_([0-9]+)_[0-9]+$', 1), '') AS INTEGER)
+           AS checkpoint,
+       TRY_CAST(nullif(regexp_extract(name, '([0-9]+)[^0-9]*$', 1), '') AS BIGINT) AS index,
+       CASE WHEN source = 'CrystalLLM' AND strpos(name, '__') > 0 AND strpos(name, '_') < strpos(name, '__')
+            THEN split_part(name, '_', 1) END AS family
+FROM x
+"""

@@ -27,6 +27,7 @@ CASES = [
     ("exact_duplicate_content", q.exact_duplicate_content, sql.EXACT_DUPLICATE_CONTENT_SQL),
     ("checkpoint_copy_audit", q.checkpoint_copy_audit, sql.CHECKPOINT_COPY_AUDIT_SQL),
     ("classify_errors", q.classify_errors, sql.CLASSIFY_ERRORS_SQL),
+    ("file_provenance", q.file_provenance, sql.FILE_PROVENANCE_SQL),
 ]
 
 
