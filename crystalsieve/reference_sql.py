@@ -151,3 +151,13 @@ SELECT path, norm_path, source, run, name,
             THEN split_part(name, '_', 1) END AS family
 FROM x
 """
+
+ENCODING_AUDIT_SQL = "WITH " + CURRENT_VERSIONS_CTE + """,
+cur AS (SELECT path, content, hex(content) AS h FROM r WHERE rn = 1 AND length > 0)
+SELECT split_part(path, '/', 1) AS source, count(*)::BIGINT AS n_files,
+       count(*) FILTER (WHERE starts_with(h, 'EFBBBF'))::BIGINT AS n_bom,
+       count(*) FILTER (WHERE regexp_matches(h, '^(..)*0D0A'))::BIGINT AS n_crlf,
+       count(*) FILTER (WHERE TRY_CAST(content AS VARCHAR) IS NULL)::BIGINT AS n_invalid_utf8,
+       count(*) FILTER (WHERE regexp_matches(h, '^(..)*[89A-F]'))::BIGINT AS n_non_ascii
+FROM cur GROUP BY 1
+"""

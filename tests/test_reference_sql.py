@@ -28,6 +28,7 @@ CASES = [
     ("checkpoint_copy_audit", q.checkpoint_copy_audit, sql.CHECKPOINT_COPY_AUDIT_SQL),
     ("classify_errors", q.classify_errors, sql.CLASSIFY_ERRORS_SQL),
     ("file_provenance", q.file_provenance, sql.FILE_PROVENANCE_SQL),
+    ("encoding_audit", q.encoding_audit, sql.ENCODING_AUDIT_SQL),
 ]
 
 
