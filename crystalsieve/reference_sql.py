@@ -161,3 +161,19 @@ SELECT split_part(path, '/', 1) AS source, count(*)::BIGINT AS n_files,
        count(*) FILTER (WHERE regexp_matches(h, '^(..)*[89A-F]'))::BIGINT AS n_non_ascii
 FROM cur GROUP BY 1
 """
+
+COMPARE_RUNS_SQL = """
+WITH c AS (""" + CLASSIFY_ERRORS_SQL + """),
+reg AS (SELECT run_path, min(started_at) AS started_at FROM generation_runs GROUP BY run_path),
+cats AS (SELECT unnest(['missing_file', 'empty_file', 'crystallm_postprocess_failed', 'no_structures_parsed',
+                        'other']) AS category),
+cnt AS (SELECT regexp_extract(norm_path, '^(.*)/', 1) AS run_path, category, count(*) AS k FROM c GROUP BY 1, 2),
+grid AS (SELECT reg.run_path, split_part(reg.run_path, '/', 1) AS source, reg.started_at, cats.category,
+                coalesce(cnt.k, 0)::BIGINT AS n
+         FROM reg CROSS JOIN cats
+         LEFT JOIN cnt ON cnt.run_path = reg.run_path AND cnt.category = cats.category)
+SELECT run_path, source, started_at, category, n,
+       lag(n) OVER (PARTITION BY source, category ORDER BY started_at, run_path) AS prev_n,
+       n - lag(n) OVER (PARTITION BY source, category ORDER BY started_at, run_path) AS change
+FROM grid
+"""

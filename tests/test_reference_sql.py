@@ -29,6 +29,7 @@ CASES = [
     ("classify_errors", q.classify_errors, sql.CLASSIFY_ERRORS_SQL),
     ("file_provenance", q.file_provenance, sql.FILE_PROVENANCE_SQL),
     ("encoding_audit", q.encoding_audit, sql.ENCODING_AUDIT_SQL),
+    ("compare_runs", q.compare_runs, sql.COMPARE_RUNS_SQL),
 ]
 
 
