@@ -177,3 +177,36 @@ SELECT run_path, source, started_at, category, n,
        n - lag(n) OVER (PARTITION BY source, category ORDER BY started_at, run_path) AS change
 FROM grid
 """
+
+_HINT_CASE = """CASE category
+         WHEN 'empty_file' THEN 'Generated CIF is empty (0 bytes).'
+         WHEN 'no_structures_parsed' THEN 'Parser could not build any structure from CIF.'
+         WHEN 'crystallm_postprocess_failed' THEN 'CrystaLLM reported post-processing failure.'
+         WHEN 'missing_file' THEN 'Listed file is not in the corpus.'
+         ELSE 'Failure after parsing; see detail.' END"""
+
+ERRORS_BY_CATEGORY_SQL = """
+WITH c AS (""" + CLASSIFY_ERRORS_SQL + """),
+g AS (SELECT category, count(*)::BIGINT AS count FROM c GROUP BY category),
+t AS (SELECT sum(count)::BIGINT AS total FROM g)
+SELECT category, count, ((20000 * count + total) // (2 * total)) / 100.0 AS share, """ + _HINT_CASE + """ AS hint,
+       (row_number() OVER (ORDER BY count DESC, category))::INTEGER AS rank
+FROM g, t
+"""
+
+TOP_CATEGORIES_SQL = ("SELECT category, count, share, rank FROM (" + ERRORS_BY_CATEGORY_SQL
+                      + ") WHERE rank <= 5")
+
+EXAMPLE_FILES_SQL = """
+WITH c AS (""" + CLASSIFY_ERRORS_SQL + """)
+SELECT category, norm_path, rank FROM (
+  SELECT category, norm_path, (row_number() OVER (PARTITION BY category ORDER BY norm_path))::INTEGER AS rank
+  FROM c) WHERE rank <= 3
+"""
+
+DIAGNOSIS_COMPACT_REPORT_SQL = """
+WITH c AS (""" + CLASSIFY_ERRORS_SQL + """),
+g AS (SELECT split_part(norm_path, '/', 1) AS source, category, count(*)::BIGINT AS count FROM c GROUP BY 1, 2),
+t AS (SELECT sum(count)::BIGINT AS total FROM g)
+SELECT source, category, count, ((20000 * count + total) // (2 * total)) / 100.0 AS share FROM g, t
+"""

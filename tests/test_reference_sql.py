@@ -30,6 +30,10 @@ CASES = [
     ("file_provenance", q.file_provenance, sql.FILE_PROVENANCE_SQL),
     ("encoding_audit", q.encoding_audit, sql.ENCODING_AUDIT_SQL),
     ("compare_runs", q.compare_runs, sql.COMPARE_RUNS_SQL),
+    ("errors_by_category", q.errors_by_category, sql.ERRORS_BY_CATEGORY_SQL),
+    ("top_categories", q.top_categories, sql.TOP_CATEGORIES_SQL),
+    ("example_files", q.example_files, sql.EXAMPLE_FILES_SQL),
+    ("diagnosis_compact_report", q.diagnosis_compact_report, sql.DIAGNOSIS_COMPACT_REPORT_SQL),
 ]
 
 
