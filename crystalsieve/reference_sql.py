@@ -210,3 +210,14 @@ g AS (SELECT split_part(norm_path, '/', 1) AS source, category, count(*)::BIGINT
 t AS (SELECT sum(count)::BIGINT AS total FROM g)
 SELECT source, category, count, ((20000 * count + total) // (2 * total)) / 100.0 AS share FROM g, t
 """
+
+TOP_MESSAGES_SQL = """
+WITH c AS (SELECT x.category, cur.message FROM (""" + CLASSIFY_ERRORS_SQL + """) x
+           JOIN (WITH """ + CURRENT_ERRORS_CTE + """SELECT norm_path, message FROM cur) cur USING (norm_path)),
+g AS (SELECT category, trim(message) AS message, count(*)::BIGINT AS n FROM c GROUP BY 1, 2)
+SELECT category, message, n, rank FROM (
+  SELECT *, (row_number() OVER (PARTITION BY category ORDER BY n DESC, message))::INTEGER AS rank FROM g)
+WHERE rank <= 3
+"""
+
+CATEGORY_HINTS_SQL = "SELECT norm_path, category, " + _HINT_CASE + " AS hint FROM (" + CLASSIFY_ERRORS_SQL + ")"

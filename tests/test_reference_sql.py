@@ -34,6 +34,8 @@ CASES = [
     ("top_categories", q.top_categories, sql.TOP_CATEGORIES_SQL),
     ("example_files", q.example_files, sql.EXAMPLE_FILES_SQL),
     ("diagnosis_compact_report", q.diagnosis_compact_report, sql.DIAGNOSIS_COMPACT_REPORT_SQL),
+    ("top_messages", q.top_messages, sql.TOP_MESSAGES_SQL),
+    ("category_hints", q.category_hints, sql.CATEGORY_HINTS_SQL),
 ]
 
 
