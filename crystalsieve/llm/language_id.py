@@ -168,3 +168,19 @@ def identify(docs: DataFrame, filters: LanguageFilters, text_col: str = "text")
                 names=[*[f.name for f in keys], *found.names])
 
     return docs.mapInArrow(run, StructType([*keys, *found.fields]))
+
+
+def keep_identified(docs: DataFrame, filters: LanguageFilters, least_share: float = 0.3, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is in a learned language, unchanged.
+
+    Texts without a letter go, and those of whose n-grams no language contains ``least_share``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
+
+    def run(batches):
+        for batch in slices(batches, text_col):
+            text = batch.column(text_col)
+            letters = pc.match_substring_regex(text, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
+            shares = shared.value.shares(*utf8_buffer(pc.utf8_lower(text)))
+            yield batch.filter(pa.array(letters & (shares.max(axis=1, initial=0) >= least_share)))
+    return docs.mapInArrow(run, docs.schema)

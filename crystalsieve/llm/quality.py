@@ -176,3 +176,15 @@ def score_quality(docs: DataFrame, network: ByteNetwork | None, text_col: str =
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(f.name) for f in keys], pa.array(score), pa.array((score >= 0.5).astype(np.int32))], names=[*[f.name for f in keys], *found.names])
     return docs.mapInArrow(run, StructType([*keys, *found.fields]))
+
+
+def keep_good(docs: DataFrame, network: ByteNetwork | None, least: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score ``least`` or more, unchanged; all of them without a network."""
+    if network is None:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(network)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text_col):
+            yield batch.filter(pa.array(shared.value.probabilities(*utf8_buffer(batch.column(text_col))) >= least))
+    return docs.mapInArrow(run, docs.schema)
