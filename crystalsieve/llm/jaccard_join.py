@@ -7,8 +7,10 @@ exact: no link between different texts is missed and none is estimated.
    ``D = a * (100 - percent) / percent`` shingles.  Dealing the hash range into
    more than D parts therefore leaves at least one part equal in both sets, so
    documents that share the hash of a part form a family that holds every link.
-   A part covers several shingles at once: a passage that many documents share
-   doesn't bring them together.
+   Only the parts with most shingles are needed for that, and a passage that many
+   documents share rarely fills such a part alone.  Where it does and chains unrelated
+   documents, the large family is cut again with other hashes: linked documents stay
+   together under any of them.
 2. *Token-group matrix.*  Within a family, similar documents form groups, and each
    group keeps the union of its members' shingles.  A document can only link into
    a group if the union holds ``percent`` of its own shingles; only then is the
@@ -41,6 +43,8 @@ TASK_SHINGLES = 1_000_000
 DOCUMENT_WEIGHT = 50
 #: Documents of a group in the token-group matrix, and the shingles after which a group is closed.
 GROUP_SIZE, GROUP_SHINGLES = 32, 100_000
+#: Parts with so many shingles or more count as equally full.
+_FULLEST = 15
 #: Part hashes of a batch that are merged before they are sent.
 MERGED_PARTS = 1_500_000
 
@@ -49,25 +53,25 @@ def size_classes(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray, np
     """(first size, most shingles that a linked pair differs in, parts) of each class of set sizes."""
     first = [1]
     while first[-1] <= largest:
-        first.append(first[-1] * 3 // 2 + 1)
+        first.append(first[-1] * 4 // 3 + 1)
     first = np.array(first, np.int64)
     differ = (first[1:] - 1) * (100 - percent) // percent
-    return first, differ, np.where(differ == 0, 1, differ + 2 + differ // 16)
+    return first, differ, np.where(differ == 0, 1, (differ + 1) * 3 // 2)
 
 
 def part_hashes(tokens: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(hashes of the parts, the document that each belongs to).
 
-    Sets are cut by the parts of their own size class and of each lower class that
-    can hold a partner.  Equal parts count as a match only if they hold shingles,
-    which suffices while a set fills more parts than may differ.  Where both sets of
-    a pair fill fewer, their empty parts may be the equal ones, so such sets report
-    these too.
+    Sets are cut by the parts of their own size class and of each lower class that can
+    hold a partner.  With at most D parts that differ, a set needs to report only its
+    D + 1 fullest parts and those as full as the last of them: one is equal in the
+    partner, which reports it too unless its own D + 1 fullest are all fuller, and then
+    one of those is equal in both.
     """
     sizes = np.diff(at)
     first, differ, parts = size_classes(int(sizes.max(initial=0)), percent)
     own = np.searchsorted(first, sizes, "right") - 1
-    hashes, docs = [], []
+    hashes, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for lower in range(len(first)):
         kind = own - lower
         chosen = (sizes > 0) & (kind >= 0)
@@ -78,18 +82,23 @@ def part_hashes(tokens: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.nd
             break
         doc = np.repeat(chosen, sizes[chosen])
         value = tokens[np.repeat(at[chosen] - np.concatenate([[0], np.cumsum(sizes[chosen])[:-1]]), sizes[chosen]) + np.arange(len(doc))]
-        label = kind[doc].astype(np.uint64) << np.uint64(32)
         part = (value >> np.uint64(32)) * parts[kind[doc]].astype(np.uint64) >> np.uint64(32)
         begin = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (part[1:] != part[:-1])]))
-        hashes.append(mix(np.add.reduceat(mix(value, 3), begin) + mix(label[begin] | part[begin], 4), 5))
-        docs.append(doc[begin])
-        filled = np.bincount(doc[begin], minlength=len(sizes))
-        for d in chosen[filled[chosen] <= differ[kind[chosen]]]:
-            empty = np.setdiff1d(np.arange(parts[kind[d]]), part[begin][doc[begin] == d].astype(np.int64)).astype(np.uint64)
-            hashes.append(mix(mix((np.uint64(kind[d]) << np.uint64(32)) | empty, 4), 5))
+        total = np.add.reduceat(mix(value, 3), begin)
+        full = np.minimum(np.diff(np.append(begin, len(doc))), _FULLEST)
+        doc, part = doc[begin], part[begin]
+        # at_least[d, c]: parts of document d with c shingles or more
+        at_least = np.bincount(doc * (_FULLEST + 1) + full, minlength=len(sizes) * (_FULLEST + 1)).reshape(len(sizes), -1)[:, ::-1].cumsum(axis=1)[:, ::-1]
+        enough = at_least[:, 1:] > differ[np.maximum(kind, 0)][:, None]
+        needed = enough.sum(axis=1)  # shingles in the last part to report; 0 if even the empty ones count
+        for d in chosen[needed[chosen] == 0]:
+            empty = np.setdiff1d(np.arange(parts[kind[d]]), part[doc == d].astype(np.int64)).astype(np.uint64)
+            hashes.append(mix(mix(np.uint64(kind[d]) << np.uint64(32) | empty, 4), 5))
             docs.append(np.full(len(empty), d))
-    if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        told = full >= needed[doc]
+        label = kind[doc[told]].astype(np.uint64) << np.uint64(32) | part[told]
+        hashes.append(mix(total[told] + mix(label, 4), 5))
+        docs.append(doc[told])
     return np.concatenate(hashes), np.concatenate(docs)
 
 
@@ -99,7 +108,7 @@ def _lists(values: np.ndarray, rows: np.ndarray, n: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values[order]))
 
 
-def _sketches(width: int, percent: int):
+def _sketches(width: int, percent: int, seed: int = 0):
     """Per document: set size, a 128-bit hash of the set, part hashes, and documents of the batch with an equal part."""
     def flush(rows: list) -> pa.RecordBatch:
         ids = pa.concat_arrays([r[0] for r in rows]).fill_null(-1).to_numpy(zero_copy_only=False)
@@ -118,11 +127,11 @@ def _sketches(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in slices(batches, "text"):
-            tokens, at = shingle_sets(*utf8_buffer(batch.column("text")), width)
+            tokens, at = shingle_sets(*utf8_buffer(batch.column("text")), width, seed)
             hashes, docs = part_hashes(tokens, at, percent)
             keys = []
-            for seed in (6, 7):
-                total = np.concatenate([[np.uint64(0)], np.cumsum(mix(tokens, seed), dtype=np.uint64)])
+            for salt in (6, 7):
+                total = np.concatenate([[np.uint64(0)], np.cumsum(mix(tokens, salt), dtype=np.uint64)])
                 keys.append((total[at[1:]] - total[at[:-1]]).view(np.int64))
             held.append((batch.column("id"), np.diff(at), *keys, hashes, docs))
             size += len(hashes)
@@ -209,6 +218,36 @@ def _compare(width: int, percent: int):
     return run
 
 
+def _sets(texts: DataFrame, width: int, percent: int, seed: int = 0) -> DataFrame:
+    return texts.select("id", "text").mapInArrow(
+        _sketches(width, percent, seed), "id long, n_shingles long, key1 long, key2 long, parts array<long>, leads array<long>").checkpoint()
+
+
+def _met(sets: DataFrame) -> DataFrame:
+    """Components (node, component) of documents that share a part."""
+    parts = sets.select("id", F.explode("parts").alias("part"))
+    first = F.first("id").over(Window.partitionBy("part").orderBy("id"))
+    met = parts.select(F.col("id").alias("src"), first.alias("dst")).where("src <> dst")
+    return connected_components(met.unionByName(sets.select(F.col("id").alias("src"), F.explode("leads").alias("dst"))))
+
+
+def _cut_large_families(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``members`` (id, family, weight) with families over a task's size cut by other hashes, for as long as that helps."""
+    before, seed = None, 0
+    while True:
+        large = members.groupBy("family").agg(F.sum("weight").alias("total")).where(F.col("total") > TASK_SHINGLES)
+        inside = members.join(large, "family", "left_semi").checkpoint()
+        count = inside.count()
+        if count == 0 or before and count > 0.9 * before:
+            return members
+        before, seed = count, seed + 1
+        met = _met(_sets(texts.join(inside, "id", "left_semi"), width, percent, seed))
+        again = inside.join(met, inside["id"] == met["node"])
+        names = again.groupBy("family", "component").agg(F.min("id").alias("name"))
+        cut = again.join(names, ["family", "component"]).select("id", F.col("name").alias("family"), "weight")
+        members = members.join(large, "family", "left_anti").select("id", "family", "weight").unionByName(cut).checkpoint()
+
+
 def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows (``id_col``, n_shingles, component_id), one for each row of ``docs``.
 
@@ -219,19 +258,14 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, id_co
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = texts.mapInArrow(
-        _sketches(width, percent),
-        "id long, n_shingles long, key1 long, key2 long, parts array<long>, leads array<long>").checkpoint()
+    sets = _sets(texts, width, percent)
     known = sets.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
-
-    parts = known.select("id", F.explode("parts").alias("part"))
-    first = F.first("id").over(Window.partitionBy("part").orderBy("id"))
-    met = parts.select(F.col("id").alias("src"), first.alias("dst")).where("src <> dst")
-    family = connected_components(met.unionByName(known.select(F.col("id").alias("src"), F.explode("leads").alias("dst"))).distinct())
+    family = _met(known)
 
     distinct = known.groupBy("key1", "key2").agg(F.min("id").alias("id"), F.max("n_shingles").alias("n_shingles"))
     members = distinct.join(family.select(F.col("node").alias("id"), F.col("component").alias("family")), "id").select(
         "id", "family", (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight")).checkpoint()
+    members = _cut_large_families(members, texts, width, percent)
     weights = members.groupBy("family").agg(F.count(F.lit(1)).alias("members"), F.sum("weight").alias("total")) \
         .where("members > 1").withColumn("blocks", F.ceil(F.col("total") * 2 / TASK_SHINGLES)).checkpoint()
     small = weights.where("blocks <= 2").agg(F.sum("total")).first()[0] or 0

@@ -52,11 +52,12 @@ def word_hashes(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return mix(words, 1), np.diff(np.searchsorted(first, offsets))
 
 
-def shingle_sets(text: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(text: np.ndarray, offsets: np.ndarray, width: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """(distinct shingle hashes of each text, sorted within it; offsets of the texts).
 
     A shingle is ``width`` successive words.  A text with fewer words has its
-    whole sequence as the only shingle; one without words has none.
+    whole sequence as the only shingle; one without words has none.  Another ``seed``
+    gives the same sets with other hashes.
     """
     words, counts = word_hashes(text, offsets)
     docs = len(counts)
@@ -76,7 +77,7 @@ def shingle_sets(text: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     for d in short:
         w = words[begin[d]:begin[d + 1]]
         out[at[d]] = (w * _WORD[:len(w)]).sum() + np.uint64(len(w))
-    out = mix(out, 2)
+    out = mix(out, 100 + seed)
     for d in np.flatnonzero(per > 1):
         out[at[d]:at[d + 1]].sort()
     fresh = np.ones(len(out), bool)
