@@ -39,18 +39,18 @@ def read_ranks(text: str) -> list[bytes]:
     return tokens
 
 
-class BytePairEncoder:
-    """Encodes texts to token ids and back."""
+class PairMerger:
+    """Merges the bytes of many short strings into tokens.
 
-    def __init__(self, tokens: list[bytes]):
-        self.tokens = tokens
-        rank = {t: i for i, t in enumerate(tokens)}
-        self.single = np.array([rank[bytes([b])] for b in range(256)], np.int64)
-        merges = {(rank[t[:k]] << 20 | rank[t[k:]]): i for i, t in enumerate(tokens) for k in range(1, len(t)) if t[:k] in rank and t[k:] in rank}
+    ``pairs`` maps two tokens to the one that joins them; the lowest result is merged
+    first.  ``single`` has the token of each byte, and ``last`` that of a final byte.
+    """
+
+    def __init__(self, pairs: dict[tuple[int, int], int], single: list[int], last: list[int] | None = None):
+        merges = {left << 20 | right: token for (left, right), token in pairs.items()}
         self.pairs = np.array(sorted(merges), np.int64)
         self.merged = np.array([merges[p] for p in self.pairs.tolist()], np.int64)
-        self.split = regex.compile(SPLIT_PATTERN)
-        self.cache = PartCache(self._encode_parts)
+        self.single, self.last = np.array(single, np.int64), np.array(last or single, np.int64)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair of tokens, or ``_NONE``; -1 stands for no token."""
@@ -66,6 +66,7 @@ class BytePairEncoder:
         place = np.arange(width)[:, None]
         token = np.full((width, count), -1, np.int64)
         token.T[place.T < lengths[:, None]] = self.single[np.frombuffer(b"".join(matches), np.uint8)]
+        token[lengths - 1, column] = self.last[[m[-1] for m in matches]]
         after = np.where(place + 1 < lengths, place + 1, -1)
         before = np.broadcast_to(place - 1, token.shape).copy()
         bits = max(1, width.bit_length())
@@ -105,7 +106,8 @@ class BytePairEncoder:
         ends = np.cumsum(kept.sum(axis=1)) * 4
         return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
-    def _encode_matches(self, matches: list[bytes]) -> dict[bytes, bytes]:
+    def encode(self, matches: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of each match as little-endian unsigned 32-bit integers."""
         by_width: dict[int, list[bytes]] = {}
         for m in matches:
             by_width.setdefault(max(2, 1 << (len(m) - 1).bit_length()), []).append(m)
@@ -116,20 +118,32 @@ class BytePairEncoder:
                 out.update(zip(group[k:k + step], self._merge(group[k:k + step], width)))
         return out
 
+
+class BytePairEncoder:
+    """Encodes texts to token ids and back."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.tokens = tokens
+        rank = {t: i for i, t in enumerate(tokens)}
+        pairs = {(rank[t[:k]], rank[t[k:]]): i for i, t in enumerate(tokens) for k in range(1, len(t)) if t[:k] in rank and t[k:] in rank}
+        self.merger = PairMerger(pairs, [rank[bytes([b])] for b in range(256)])
+        self.split = regex.compile(SPLIT_PATTERN)
+        self.cache = PartCache(self._encode_parts)
+
     def _encode_parts(self, parts: list[str]) -> list[bytes | None]:
         """Parts follow a single space.  Those with white space at an end depend on their neighbours."""
         alone = [bool(p) and not p[0].isspace() and not p[-1].isspace() for p in parts]
         found = [[m.encode() for m in self.split.findall(" " + p)] if ok else None for p, ok in zip(parts, alone)]
-        ids = self._encode_matches(list({m for ms in found if ms for m in ms}))
+        ids = self.merger.encode(list({m for ms in found if ms for m in ms}))
         return [b"".join([ids[m] for m in ms]) if ms is not None else None for ms in found]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         parts = [t.split(" ") for t in texts]
-        rest = self.cache.lookup([p[1:] for p in parts])
+        rest = self.cache.joined([p[1:] for p in parts])
         whole = [tail is None or p[0] == "" or p[0][-1].isspace() for p, tail in zip(parts, rest)]
         heads = [[m.encode() for m in self.split.findall(text if w else p[0])] for text, p, w in zip(texts, parts, whole)]
-        ids = self._encode_matches(list(set().union(*heads)))
+        ids = self.merger.encode(list(set().union(*heads)))
         return [b"".join([ids[m] for m in head]) + (b"" if w else tail) for head, tail, w in zip(heads, rest, whole)]
 
     def decode(self, ids: bytes) -> bytes:

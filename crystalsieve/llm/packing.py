@@ -12,7 +12,10 @@ with those of the other shards, so dealing out costs next to nothing.
 
 from __future__ import annotations
 
+import json
 import os
+import string
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -22,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crystalsieve.llm.arrow_text import slices
+from crystalsieve.llm.byte_bpe import PairMerger
 from crystalsieve.llm.part_cache import PartCache
 from crystalsieve.session import checkpoint_root
 
@@ -29,16 +33,59 @@ SEQUENCE_TOKENS, SEPARATOR_ID = 4096, 1
 #: Pieces of a shard, islands that work on it, packings on each, crossovers in an epoch, and epochs at most.
 SHARD_PIECES, ISLANDS, POPULATION, CROSSOVERS, EPOCHS = 20_000, 3, 4, 12, 3
 
-_CACHES: dict[int, PartCache] = {}
+#: ASCII punctuation but for the apostrophe, which may begin a contraction.
+_MARKS = string.punctuation.replace("'", "")
 
+_TOKENIZERS: dict[int, WordTokens] = {}
 
-def token_cache(tokenizer: str) -> PartCache:
-    """Ids of the parts between spaces, for a tokenizer that drops white space."""
-    from tokenizers import Tokenizer
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    t = Tokenizer.from_str(tokenizer)
-    t.encode_special_tokens = True  # their names in a text are ordinary text
-    return PartCache(lambda parts: [np.array(e.ids, "<u4").tobytes() for e in t.encode_batch_fast(parts, add_special_tokens=False)])
+
+def byte_signs() -> list[str]:
+    """The printable sign that stands for each byte in byte-level vocabularies."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = iter(range(256, 512))
+    return [chr(b if b in shown else next(hidden)) for b in range(256)]
+
+
+class WordTokens:
+    """Ids of texts by a tokenizer that lower-cases and drops white space.
+
+    The parts between spaces are encoded once each.  Most new ones are a known word with
+    other punctuation after it, and punctuation is always a token of its own.
+    """
+
+    def __init__(self, tokenizer: str):
+        from tokenizers import Tokenizer
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.words, self.marks, self.parts = PartCache(self._encode), PartCache(self._encode), PartCache(self._compose)
+
+        model = json.loads(tokenizer)["model"]
+        vocabulary, end = model["vocab"], model["end_of_word_suffix"]
+        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        pairs = {(vocabulary[a], vocabulary[b]): vocabulary[a + b] for a, b in reversed(merges)}
+        assert sorted(pairs.values()) == sorted(vocabulary[a + b] for a, b in merges)
+        signs = byte_signs()
+        self.merger = PairMerger(pairs, [vocabulary[c] for c in signs], [vocabulary[c + end] for c in signs])
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """Plain words are merged side by side; the tokenizer itself encodes whatever it would change or split first."""
+        plain = [w.isalpha() and w == w.lower() and unicodedata.is_normalized("NFC", w) for w in words]
+        ids = self.merger.encode([w.encode() for w, p in zip(words, plain) if p])
+        others = iter(self.tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
+        return [ids[w.encode()] if p else np.array(next(others).ids, "<u4").tobytes() for w, p in zip(words, plain)]
+
+    def _compose(self, parts: list[str]) -> list[bytes]:
+        words = [p.rstrip(_MARKS) for p in parts]
+        # Some capitals turn into a letter and a mark, which belongs to the punctuation behind it.
+        words = [w if w.isalpha() and w == w.lower() else p for w, p in zip(words, parts)]
+        marks = [p[len(w):] for w, p in zip(words, parts)]
+        return list(map(bytes.__add__, self.words.each(words), self.marks.each(marks)))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        lower = [t.encode().lower().decode() for t in texts]  # A-Z only: the tokenizer does the rest
+        return self.parts.joined([t.replace("\n", " ").split(" ") for t in lower])
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -48,13 +95,13 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_T
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = hash(shared.value)
-        if key not in _CACHES:
-            _CACHES.clear()
-            _CACHES[key] = token_cache(shared.value)
+        if key not in _TOKENIZERS:
+            _TOKENIZERS.clear()
+            _TOKENIZERS[key] = WordTokens(shared.value)
         for batch in slices(batches, "text"):
             rows = []
-            texts = [(t or "").replace("\n", " ").split(" ") for t in batch.column("text").to_pylist()]
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), _CACHES[key].lookup(texts)):
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), _TOKENIZERS[key].encode(texts)):
                 ids += separator
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from itertools import accumulate, chain, repeat
 
 #: Encoded parts that one Python worker keeps; it starts afresh when they are exceeded.
-CACHED_PARTS = 400_000
+CACHED_PARTS = 600_000
+_NEW = object()
 
 
 class PartCache:
@@ -18,17 +20,21 @@ class PartCache:
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes | None]], limit: int = CACHED_PARTS):
         self.encode, self.limit, self.known = encode, limit, {}
 
-    def lookup(self, texts: list[list[str]]) -> list[bytes | None]:
-        """The joined bytes of each list of parts; None where one of them can't be encoded alone."""
+    def each(self, parts: list[str]) -> list[bytes | None]:
+        """The bytes of each part."""
         known = self.known
-        needed = set().union(*texts)
-        new = [p for p in needed if p not in known]
-        if len(known) + len(new) > self.limit:
-            known.clear()
-            new = list(needed)
-        known.update(zip(new, self.encode(new)))
-        out = []
-        for parts in texts:
-            found = [known[p] for p in parts]
-            out.append(None if None in found else b"".join(found))
-        return out
+        found = list(map(known.get, parts, repeat(_NEW)))
+        if _NEW in found:
+            new = {p for p, ids in zip(parts, found) if ids is _NEW}
+            if len(known) + len(new) > self.limit:
+                known.clear()
+            encoded = dict(zip(new, self.encode(list(new))))
+            known.update(encoded)
+            found = [encoded[p] if ids is _NEW else ids for p, ids in zip(parts, found)]
+        return found
+
+    def joined(self, texts: list[list[str]]) -> list[bytes | None]:
+        """The bytes of each list of parts; None where one of them can't be encoded alone."""
+        found, ends = self.each(list(chain.from_iterable(texts))), list(accumulate(map(len, texts), initial=0))
+        rows = [found[a:b] for a, b in zip(ends, ends[1:])]
+        return [None if None in ids else b"".join(ids) for ids in rows]
