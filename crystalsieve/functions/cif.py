@@ -34,6 +34,12 @@ LOOP_PATTERN = (
 # One value token inside a loop body.
 TOKEN_PATTERN = r"('[^'\n]*'|\"[^\"\n]*\"|\S+)"
 
+# The header of one loop, at the start of a match of LOOP_PATTERN.
+LOOP_HEADER_PATTERN = r"^[ \t]*loop_[ \t]*\n(?:[ \t]*_\S+[ \t]*\n)+"
+
+# A ';' text field from line start to line start.
+TEXT_FIELD_PATTERN = r"(?m)^;(?s:.*?)\n;"
+
 COMMENT_LINE_PATTERN = r"(?m)^[ \t]*#[^\n]*"
 
 CELL_TAGS = {
@@ -81,16 +87,26 @@ def tag_pairs(tags: Column, values: Column) -> Column:
                        lambda p: F.struct(p["tag"].alias("tag"), unquote(p["raw"]).alias("value")))
 
 
-def loop_arrays(text: Column) -> tuple[Column, Column]:
-    """Header lines and body text of every loop, as two aligned arrays."""
-    return (F.regexp_extract_all(text, F.lit(LOOP_PATTERN), 1),
-            F.regexp_extract_all(text, F.lit(LOOP_PATTERN), 2))
+def loop_texts(text: Column) -> Column:
+    """Header lines and body of every loop.
+
+    A text field counts as one unknown value here, so that prose which looks like
+    a loop isn't taken for one.
+    """
+    fields = F.when(F.contains(text, F.lit("\n;")), F.regexp_replace(text, TEXT_FIELD_PATTERN, "?")).otherwise(text)
+    return F.regexp_extract_all(fields, F.lit(LOOP_PATTERN), 0)
+
+
+def loop_parts(texts: Column) -> Column:
+    """Array of struct<h, b>: header and body of each of ``texts``."""
+    header = F.transform(texts, lambda t: F.struct(t.alias("t"), F.regexp_extract(t, LOOP_HEADER_PATTERN, 0).alias("h")))
+    return F.transform(header, lambda l: F.struct(l["h"].alias("h"), l["t"].substr(F.length(l["h"]) + 1, F.length(l["t"])).alias("b")))
 
 
-def loops(headers: Column, bodies: Column) -> Column:
+def loops(parts: Column) -> Column:
     """Array of struct<tags array<string>, vals array<string>>, one per loop."""
     return F.transform(
-        F.arrays_zip(headers.alias("h"), bodies.alias("b")),
+        parts,
         lambda l: F.struct(
             F.regexp_extract_all(l["h"], F.lit(r"(_\S+)"), 1).alias("tags"),
             F.transform(F.regexp_extract_all(l["b"], F.lit(TOKEN_PATTERN), 1), unquote).alias("vals"),

@@ -31,27 +31,27 @@ ORBIT_SCHEMA = ("struct<orbit: array<int>, start: array<int>, x: array<double>,
 # Largest number of image pairs compared at once, to bound worker memory.
 _PAIR_BUDGET = 2_000_000
 
-_TERM = re.compile(r"([+-]?)([0-9.]*(?:/[0-9.]+)?)\*?([xyz]?)")
-_COMPONENT = re.compile(r"^(?:[+-]?[0-9]*\*?[xyz]|[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:/[0-9]+\.?[0-9]*)?)+$")
+# One term of a component: a sign, then a number or fraction, a variable, or both.
+_TERM = re.compile(r"([+-]?)(?:([0-9]+\.?[0-9]*|\.[0-9]+)(?:/([0-9]+\.?[0-9]*|\.[0-9]+))?)?\*?([xyz]?)")
 
 
 def _component(text: str):
+    """Coefficients of x, y and z and the constant; None if the text can't be read.
+
+    Every term after the first needs a sign, so each character is looked at once.
+    """
     text = re.sub(r"\s", "", text.lower())
-    if not text or not _COMPONENT.match(text):
-        return None
-    row = [0.0, 0.0, 0.0, 0.0]
-    for sign, number, var in _TERM.findall(text):
-        if not number and not var:
-            continue
-        s = -1.0 if sign == "-" else 1.0
-        if var:
-            coefficient = float(number) if number else 1.0
-            row["xyz".index(var)] += s * coefficient
-        elif "/" in number:
-            num, den = number.split("/")
-            row[3] += s * float(num) / float(den)
-        else:
-            row[3] += s * float(number)
+    row, at = [0.0, 0.0, 0.0, 0.0], 0
+    while at < len(text) or at == 0:
+        term = _TERM.match(text, at)
+        sign, number, below, var = term.groups()
+        if not (number or var) or at and not sign or below and float(below) == 0:
+            return None
+        value = float(number or 1) / float(below or 1)
+        if not np.isfinite(value):
+            return None
+        row["xyz".index(var) if var else 3] += -value if sign == "-" else value
+        at = term.end()
     return row
 
 

@@ -39,8 +39,9 @@ def unquote(value: Column) -> Column:
 
 
 def to_number(value: Column) -> Column:
-    """A CIF value as a double, or NULL when it is not a plain decimal number."""
-    return F.when(value.rlike(NUMBER_PATTERN), value.try_cast("double"))
+    """A CIF value as a double, or NULL when it is not a plain, finite decimal number."""
+    number = value.try_cast("double")
+    return F.when(value.rlike(NUMBER_PATTERN) & (F.abs(number) < F.lit(float("inf"))), number)
 
 
 def to_int(value: Column) -> Column:

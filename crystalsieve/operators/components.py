@@ -6,8 +6,7 @@ length differs by at most 1% of the larger value and each angle by at most
 many times never produces pairs among its copies.  Candidate links come from
 an equi-join on composition and a log-scale bucket of ``a`` (a linked pair is
 always in the same or an adjacent bucket), then exact tolerance checks.
-Components are found by iterated min-label propagation over the links, with
-lineage cut by checkpoints in the session's checkpoint folder.
+Groups are the connected components of all links, however long their chains.
 """
 
 from __future__ import annotations
@@ -17,11 +16,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crystalsieve.session import checkpoint_root
+from crystalsieve.operators.graph import connected_components
 
 LENGTH_TOLERANCE = 0.01
 ANGLE_TOLERANCE = 1.0
-MAX_ITERATIONS = 100
 
 CELL = ("a", "b", "c", "alpha", "beta", "gamma")
 
@@ -40,7 +38,6 @@ def near_duplicate_groups(composition: DataFrame) -> DataFrame:
 
     Input: composition rows carrying the six cell columns.
     """
-    spark = composition.sparkSession
     width = -math.log(1.0 - LENGTH_TOLERANCE)
     keyed = composition.select(
         "path", F.to_json(F.array_sort(F.map_entries("counts"))).alias("comp"), *CELL)
@@ -61,19 +58,7 @@ def near_duplicate_groups(composition: DataFrame) -> DataFrame:
 
     edges = pairs.where((F.col("l_node") < F.col("r_node")) & _linked(_Side("l_"), _Side("r_"))).select(
         F.col("l_node").alias("src"), F.col("r_node").alias("dst"))
-    both_ways = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    checkpoint_root(spark)
-    both_ways = both_ways.checkpoint()
-    labels = both_ways.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    for _ in range(MAX_ITERATIONS):
-        proposals = both_ways.join(labels, both_ways["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), F.col("label").alias("proposal"))
-        updated = labels.join(proposals.groupBy("node").agg(F.min("proposal").alias("proposal")), "node", "left") \
-            .select("node", F.least("label", F.coalesce("proposal", "label")).alias("label"),
-                    (F.coalesce("proposal", "label") < F.col("label")).alias("changed")).checkpoint()
-        labels = updated.select("node", "label")
-        if updated.where("changed").limit(1).count() == 0:
-            break
+    labels = connected_components(edges).withColumnRenamed("component", "label")
     members = keyed.join(nodes.select("comp", *CELL, "node"), ["comp", *CELL]).select("path", "node")
     grouped = members.join(labels, "node")
     sizes = grouped.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("group_size"),

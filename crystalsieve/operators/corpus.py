@@ -27,18 +27,10 @@ def current_versions(files: DataFrame) -> DataFrame:
     Input columns: path, modified, length, content.  Output: path, modified,
     size_bytes, content, versions.
     """
-    current = (
-        files.groupBy("path")
-        .agg(F.max(F.struct("modified", "content", "length")).alias("v"))
-        .select("path", F.col("v.modified").alias("modified"),
-                F.col("v.length").alias("size_bytes"), F.col("v.content").alias("content"))
-    )
-    versions = (
-        files.select("path", "modified", version_key(F.col("content")).alias("k"))
-        .dropDuplicates(["path", "modified", "k"])
-        .groupBy("path").agg(F.count(F.lit(1)).cast("int").alias("versions"))
-    )
-    return current.join(versions, "path")
+    version = F.struct("modified", version_key(F.col("content")).alias("k"))
+    return files.groupBy("path").agg(
+        F.max(F.struct("modified", "content", "length")).alias("v"), F.size(F.collect_set(version)).alias("versions")
+    ).select("path", "v.modified", F.col("v.length").alias("size_bytes"), "v.content", "versions")
 
 
 def with_location(df: DataFrame, path_col: str = "path") -> DataFrame:

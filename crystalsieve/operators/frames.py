@@ -28,9 +28,9 @@ def frames_to_structures(frames: DataFrame) -> DataFrame:
     inv = F.col("_inv")
 
     def frac(atom, k):
-        # fractional = cartesian x inverse(L), wrapped by subtracting the floor
+        # fractional = cartesian x inverse(L), wrapped into [0, 1)
         v = atom["x"] * inv.getItem(k) + atom["y"] * inv.getItem(3 + k) + atom["z"] * inv.getItem(6 + k)
-        return v - F.floor(v)
+        return F.pmod(F.pmod(v, F.lit(1.0)), F.lit(1.0))  # the first can round up to 1
 
     elements = F.transform("atoms", lambda a: a["element"])
     sites = F.transform("atoms", lambda a, i: F.struct(

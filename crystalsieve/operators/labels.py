@@ -91,7 +91,9 @@ def gram(training: DataFrame, group: str | None = None) -> DataFrame:
 
 
 def solve_ridge(entries: list, penalty: float = RIDGE_PENALTY) -> dict[str, float]:
-    """Solve (X'X + penalty * I, intercept unpenalised) w = X'y from Gram entries."""
+    """Solve (X'X + penalty * I, intercept unpenalised) w = X'y from Gram entries; no weights without entries."""
+    if not entries:
+        return {}
     terms = sorted({r["ti"] for r in entries} - {"intercept"})
     terms = ["intercept"] + terms
     index = {t: i for i, t in enumerate(terms)}

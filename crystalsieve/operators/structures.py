@@ -39,16 +39,15 @@ def parse_structures(files: DataFrame) -> DataFrame:
         cif.strip_comments(F.col("_text")).alias("_body"),
     )
     tags, raw_values = cif.tag_arrays(F.col("_body"))
-    headers, bodies = cif.loop_arrays(F.col("_body"))
     stage3 = stage2.select(
         *keep, "flagged",
         F.regexp_extract(F.col("_body"), r"(?m)^[ \t]*data_(\S*)", 1).alias("block"),
-        tags.alias("_tags"), raw_values.alias("_raw"), headers.alias("_lh"), bodies.alias("_lb"),
+        tags.alias("_tags"), raw_values.alias("_raw"), cif.loop_parts(cif.loop_texts(F.col("_body"))).alias("_lt"),
     )
     stage3b = stage3.select(
         *keep, "flagged", "block",
         cif.tag_pairs(F.col("_tags"), F.col("_raw")).alias("_pairs"),
-        cif.loops(F.col("_lh"), F.col("_lb")).alias("_loops"),
+        cif.loops(F.col("_lt")).alias("_loops"),
     )
     stage3c = stage3b.select(
         *keep, "flagged", "block", "_pairs", cif.reversed_tags(F.col("_pairs")).alias("_rtags"),

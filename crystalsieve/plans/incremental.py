@@ -35,7 +35,7 @@ def predict_batch(spark: SparkSession, batch: DataFrame, state_dir: str, element
     parsed = parse_structures(incoming.withColumnRenamed("length", "size_bytes").withColumn("raw", F.col("content")))
     scored = score_structures(parsed, elements, models, model_id)
     new_rows = scored.join(parsed.select("path", "modified", "k", F.col("raw").alias("content")),
-                           ["path", "modified"])
+                           ["path", "modified", "k"])
     new_rows.select("path", "modified", "k", "content", "outcome", "formula", "n_atoms", "prediction") \
         .write.mode("append").parquet(versions_path)
     log = spark.read.parquet(versions_path)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 FAILURE_LOG_SCHEMA = "path string, stage string, message string, detail string, logged_at timestamp"
 
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                 "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 

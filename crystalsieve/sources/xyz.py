@@ -69,7 +69,7 @@ def parse_frames(xyz: DataFrame) -> DataFrame:
     ).withColumn("frame", F.coalesce(F.array_position("_starts", F.col("_start")) - 1, F.lit(0)).cast("int"))
     start = F.col("_start")
     n_decl = F.trim(F.element_at("_lines", start + 1)).try_cast("int")
-    header = F.element_at("_lines", start + 2)
+    header = F.try_element_at("_lines", start + 2)  # missing if the file ends after its count
     step3 = frames.select(
         "path", "frame", n_decl.alias("n_declared"), header.alias("_header"),
         F.when(start.isNotNull(), F.slice("_lines", start + 3, F.greatest(n_decl, F.lit(0))))
