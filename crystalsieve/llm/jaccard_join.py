@@ -43,6 +43,8 @@ TASK_SHINGLES = 1_000_000
 DOCUMENT_WEIGHT = 50
 #: Documents of a group in the token-group matrix, and the shingles after which a group is closed.
 GROUP_SIZE, GROUP_SHINGLES = 32, 100_000
+#: Rows of at most 40 bytes that are broadcast to find their texts; larger tables are joined by a shuffle.
+SENT_MEMBERS = 1_000_000
 #: Parts with so many shingles or more count as equally full.
 _FULLEST = 15
 #: Part hashes of a batch that are merged before they are sent.
@@ -63,10 +65,9 @@ def part_hashes(tokens: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.nd
     """(hashes of the parts, the document that each belongs to).
 
     Sets are cut by the parts of their own size class and of each lower class that can
-    hold a partner.  With at most D parts that differ, a set needs to report only its
-    D + 1 fullest parts and those as full as the last of them: one is equal in the
-    partner, which reports it too unless its own D + 1 fullest are all fuller, and then
-    one of those is equal in both.
+    hold a partner.  Parts have a fixed order, the fullest first.  At most D of them differ
+    in a linked pair, so fewer than D + 1 come before the first equal one in either set, and
+    it is enough to report the first D + 1.
     """
     sizes = np.diff(at)
     first, differ, parts = size_classes(int(sizes.max(initial=0)), percent)
@@ -87,59 +88,57 @@ def part_hashes(tokens: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.nd
         total = np.add.reduceat(mix(value, 3), begin)
         full = np.minimum(np.diff(np.append(begin, len(doc))), _FULLEST)
         doc, part = doc[begin], part[begin]
-        # at_least[d, c]: parts of document d with c shingles or more
-        at_least = np.bincount(doc * (_FULLEST + 1) + full, minlength=len(sizes) * (_FULLEST + 1)).reshape(len(sizes), -1)[:, ::-1].cumsum(axis=1)[:, ::-1]
-        enough = at_least[:, 1:] > differ[np.maximum(kind, 0)][:, None]
-        needed = enough.sum(axis=1)  # shingles in the last part to report; 0 if even the empty ones count
-        for d in chosen[needed[chosen] == 0]:
+        name = mix(total + mix(kind[doc].astype(np.uint64) << np.uint64(32) | part, 4), 5)
+        order = np.lexsort(((_FULLEST - full).astype(np.uint64) << np.uint64(60) | name >> np.uint64(4), doc))
+        filled = np.bincount(doc, minlength=len(sizes))
+        place = np.arange(len(doc)) - np.repeat(np.cumsum(filled) - filled, filled)
+        told = order[place <= differ[kind[doc]]]
+        hashes.append(name[told])
+        docs.append(doc[told])
+        for d in chosen[filled[chosen] <= differ[kind[chosen]]]:  # empty parts come last in the order
             empty = np.setdiff1d(np.arange(parts[kind[d]]), part[doc == d].astype(np.int64)).astype(np.uint64)
             hashes.append(mix(mix(np.uint64(kind[d]) << np.uint64(32) | empty, 4), 5))
             docs.append(np.full(len(empty), d))
-        told = full >= needed[doc]
-        label = kind[doc[told]].astype(np.uint64) << np.uint64(32) | part[told]
-        hashes.append(mix(total[told] + mix(label, 4), 5))
-        docs.append(doc[told])
     return np.concatenate(hashes), np.concatenate(docs)
 
 
-def _lists(values: np.ndarray, rows: np.ndarray, n: int) -> pa.ListArray:
-    order = np.argsort(rows, kind="stable")
-    ends = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=n))]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values[order]))
+def _describe(width: int):
+    """Per document: set size and a 128-bit hash of the set."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            tokens, at = shingle_sets(*utf8_buffer(batch.column("text")), width)
+            keys = []
+            for salt in (6, 7):
+                total = np.concatenate([[np.uint64(0)], np.cumsum(mix(tokens, salt), dtype=np.uint64)])
+                keys.append(pa.array((total[at[1:]] - total[at[:-1]]).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(at)), *keys], names=["id", "n_shingles", "key1", "key2"])
+    return run
+
 
+def _parts(width: int, percent: int, seed: int):
+    """Rows (part, id).  Of the documents with an equal part in a batch only the first reports it.
 
-def _sketches(width: int, percent: int, seed: int = 0):
-    """Per document: set size, a 128-bit hash of the set, part hashes, and documents of the batch with an equal part."""
-    def flush(rows: list) -> pa.RecordBatch:
-        ids = pa.concat_arrays([r[0] for r in rows]).fill_null(-1).to_numpy(zero_copy_only=False)
-        base = np.concatenate([[0], np.cumsum([len(r[0]) for r in rows])])
-        hashes = np.concatenate([r[4] for r in rows])
-        docs = np.concatenate([r[5] + b for r, b in zip(rows, base)])
-        _, index, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        leads = docs[index][inverse]
-        others = leads != docs
-        links = np.unique(docs[others] * len(ids) + leads[others])
+    Each of the others shares a part made up for the two of them with the first.
+    """
+    def flush(ids: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+        part, index, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        first = ids[index]
+        pairs = np.unique(np.stack([ids, first[inverse]], axis=1)[ids != first[inverse]], axis=0)
+        made_up = mix(mix(pairs[:, 0].astype(np.uint64), 8) + pairs[:, 1].astype(np.uint64), 9)
         return pa.RecordBatch.from_arrays([
-            pa.concat_arrays([r[0] for r in rows]), *[pa.array(np.concatenate([r[k] for r in rows])) for k in (1, 2, 3)],
-            _lists(hashes[index].view(np.int64), docs[index], len(ids)),
-            _lists(ids[links % len(ids)], links // len(ids), len(ids))], names=["id", "n_shingles", "key1", "key2", "parts", "leads"])
+            pa.array(np.concatenate([part, made_up, made_up]).view(np.int64)), pa.array(np.concatenate([first, pairs[:, 0], pairs[:, 1]]))], names=["part", "id"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in slices(batches, "text"):
-            tokens, at = shingle_sets(*utf8_buffer(batch.column("text")), width, seed)
-            hashes, docs = part_hashes(tokens, at, percent)
-            keys = []
-            for salt in (6, 7):
-                total = np.concatenate([[np.uint64(0)], np.cumsum(mix(tokens, salt), dtype=np.uint64)])
-                keys.append((total[at[1:]] - total[at[:-1]]).view(np.int64))
-            held.append((batch.column("id"), np.diff(at), *keys, hashes, docs))
+            hashes, docs = part_hashes(*shingle_sets(*utf8_buffer(batch.column("text")), width, seed), percent)
+            held.append((batch.column("id").to_numpy(zero_copy_only=False)[docs], hashes))
             size += len(hashes)
             if size > MERGED_PARTS:
-                yield flush(held)
+                yield flush(*map(np.concatenate, zip(*held)))
                 held, size = [], 0
         if held:
-            yield flush(held)
+            yield flush(*map(np.concatenate, zip(*held)))
     return run
 
 
@@ -218,17 +217,17 @@ def _compare(width: int, percent: int):
     return run
 
 
-def _sets(texts: DataFrame, width: int, percent: int, seed: int = 0) -> DataFrame:
-    return texts.select("id", "text").mapInArrow(
-        _sketches(width, percent, seed), "id long, n_shingles long, key1 long, key2 long, parts array<long>, leads array<long>").checkpoint()
-
-
-def _met(sets: DataFrame) -> DataFrame:
+def _met(texts: DataFrame, width: int, percent: int, seed: int = 0) -> DataFrame:
     """Components (node, component) of documents that share a part."""
-    parts = sets.select("id", F.explode("parts").alias("part"))
+    parts = texts.where("id IS NOT NULL").select("id", "text").mapInArrow(_parts(width, percent, seed), "part long, id long")
     first = F.first("id").over(Window.partitionBy("part").orderBy("id"))
-    met = parts.select(F.col("id").alias("src"), first.alias("dst")).where("src <> dst")
-    return connected_components(met.unionByName(sets.select(F.col("id").alias("src"), F.explode("leads").alias("dst"))))
+    return connected_components(parts.select(F.col("id").alias("src"), first.alias("dst")))
+
+
+def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """``members`` with their texts.  Up to ``SENT_MEMBERS`` are sent to the texts, which then stay where they are."""
+    small = members.count() <= SENT_MEMBERS
+    return texts.join(F.broadcast(members) if small else members, "id")
 
 
 def _cut_large_families(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -241,7 +240,7 @@ def _cut_large_families(members: DataFrame, texts: DataFrame, width: int, percen
         if count == 0 or before and count > 0.9 * before:
             return members
         before, seed = count, seed + 1
-        met = _met(_sets(texts.join(inside, "id", "left_semi"), width, percent, seed))
+        met = _met(_with_texts(inside.select("id").distinct(), texts), width, percent, seed)
         again = inside.join(met, inside["id"] == met["node"])
         names = again.groupBy("family", "component").agg(F.min("id").alias("name"))
         cut = again.join(names, ["family", "component"]).select("id", F.col("name").alias("family"), "weight")
@@ -258,9 +257,9 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, id_co
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = _sets(texts, width, percent)
+    sets = texts.mapInArrow(_describe(width), "id long, n_shingles long, key1 long, key2 long").checkpoint()
     known = sets.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
-    family = _met(known)
+    family = _met(texts, width, percent)
 
     distinct = known.groupBy("key1", "key2").agg(F.min("id").alias("id"), F.max("n_shingles").alias("n_shingles"))
     members = distinct.join(family.select(F.col("node").alias("id"), F.col("component").alias("family")), "id").select(
@@ -275,7 +274,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, id_co
     block = F.pmod(F.xxhash64("id"), F.col("blocks"))
     crossed = dealt.where("blocks > 2").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
         .where("block <> other").select("id", "family", F.col("family").alias("task"), F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
-    links = texts.join(whole.unionByName(crossed), "id").groupBy("task", "one", "two").applyInArrow(_compare(width, percent), "src long, dst long")
+    links = _with_texts(whole.unionByName(crossed), texts).groupBy("task", "one", "two").applyInArrow(_compare(width, percent), "src long, dst long")
     component = connected_components(links)
 
     copies = known.groupBy("key1", "key2").agg(F.min("id").alias("first"))
