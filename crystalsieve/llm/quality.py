@@ -40,9 +40,13 @@ def chunks(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     place = np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)
     start = offsets[:-1][doc] + place * STEP
     length = np.minimum(CHUNK, offsets[1:][doc] - start)
-    at = np.arange(CHUNK)
-    out = np.where(at < length[:, None], np.append(text, 0)[np.minimum(start[:, None] + at, len(text))].astype(np.int16), _PAD)
-    return out, doc, np.maximum(length, 1)
+    data = np.append(text, np.uint8(0))[np.minimum(start[:, None] + np.arange(CHUNK), len(text))]
+    return padded(data, length), doc, np.maximum(length, 1)
+
+
+def padded(data: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """``data`` with ``_PAD`` from ``length`` on in each row."""
+    return np.where(np.arange(CHUNK) < length[:, None], data.astype(np.int16), _PAD)
 
 
 @dataclass
@@ -107,7 +111,7 @@ class ByteNetwork:
 
 
 def fit(data: np.ndarray, doc: np.ndarray, length: np.ndarray, label: np.ndarray, seed: int = 1) -> ByteNetwork:
-    """Learn from chunks in order of their documents, with Adam and a falling rate."""
+    """Learn from chunks (single bytes, in order of their documents) with Adam and a falling rate."""
     net, r = ByteNetwork.random(seed), np.random.default_rng(seed)
     parameters = list(vars(net).values())
     first, second, step = [np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters], 0
@@ -120,7 +124,7 @@ def fit(data: np.ndarray, doc: np.ndarray, length: np.ndarray, label: np.ndarray
             own = np.repeat(np.arange(len(some)), ends[some + 1] - ends[some])
             step += 1
             rate = RATE * (1 - epoch / EPOCHS) * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
-            for p, g, m, v in zip(parameters, net.gradients(data[rows], own, length[rows], label[some]), first, second):
+            for p, g, m, v in zip(parameters, net.gradients(padded(data[rows], length[rows]), own, length[rows], label[some]), first, second):
                 m += 0.1 * (g - m)
                 v += 0.001 * (g * g - v)
                 p -= rate * m / (np.sqrt(v) + 1e-8) + RATE * DECAY * p
@@ -145,18 +149,19 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
             ends = np.searchsorted(doc, np.arange(batch.num_rows + 1))
             chosen = [np.unique(np.linspace(a, b - 1, TRAINING_CHUNKS).astype(int)) for a, b in zip(ends[:-1], ends[1:])]
             yield pa.RecordBatch.from_arrays([
-                batch.column("rank"), batch.column("label"), pa.array([data[c].astype(np.int16).tobytes() for c in chosen], pa.binary()),
+                batch.column("rank"), batch.column("label"), pa.array([data[c].astype(np.uint8).tobytes() for c in chosen], pa.binary()),
                 pa.array([length[c].astype(np.int64).tobytes() for c in chosen], pa.binary())], names=["rank", "label", "data", "length"])
 
     rows = usable.where((rank <= last) & F.col(text_col).isNotNull()).select(
         rank.alias("rank"), F.col(label_col).cast("int").alias("label"), F.col(text_col).alias("text")) \
-        .mapInArrow(cut, "rank long, label int, data binary, length binary").toPandas().sort_values(["rank", "data"])
-    if rows.empty:
+        .mapInArrow(cut, "rank long, label int, data binary, length binary").toArrow().sort_by([("rank", "ascending"), ("label", "ascending")])
+    if rows.num_rows == 0:
         return None
-    lengths = [np.frombuffer(x, np.int64) for x in rows["length"]]
-    data = np.frombuffer(b"".join(rows["data"]), np.int16).reshape(-1, CHUNK)
-    doc = np.repeat(np.arange(len(rows)), [len(x) for x in lengths])
-    return fit(data, doc, np.concatenate(lengths), rows["label"].to_numpy(float))
+    lengths = [np.frombuffer(x, np.int64) for x in rows["length"].to_pylist()]
+    data = np.frombuffer(b"".join(x.as_buffer() for x in rows["data"]), np.uint8).reshape(-1, CHUNK)
+    label = rows["label"].to_numpy().astype(float)
+    del rows
+    return fit(data, np.repeat(np.arange(len(lengths)), [len(x) for x in lengths]), np.concatenate(lengths), label)
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork | None, text_col: str = "text") -> DataFrame:
