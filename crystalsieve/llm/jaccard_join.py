@@ -39,6 +39,8 @@ from crystalsieve.session import checkpoint_root
 
 #: Shingles that one comparison task holds at most, unless a single pair of documents has more.
 TASK_SHINGLES = 1_000_000
+#: A family that fills fewer tasks is cheaper to compare in blocks than to cut again.
+CUT_TASKS = 8
 #: What a document weighs besides its shingles, so that a task holds a bounded number of short ones.
 DOCUMENT_WEIGHT = 50
 #: Documents of a group in the token-group matrix, and the shingles after which a group is closed.
@@ -231,10 +233,10 @@ def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _cut_large_families(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """``members`` (id, family, weight) with families over a task's size cut by other hashes, for as long as that helps."""
+    """``members`` (id, family, weight) with families of many tasks cut by other hashes, for as long as that helps."""
     before, seed = None, 0
     while True:
-        large = members.groupBy("family").agg(F.sum("weight").alias("total")).where(F.col("total") > TASK_SHINGLES)
+        large = members.groupBy("family").agg(F.sum("weight").alias("total")).where(F.col("total") > CUT_TASKS * TASK_SHINGLES)
         inside = members.join(large, "family", "left_semi").checkpoint()
         count = inside.count()
         if count == 0 or before and count > 0.9 * before:
