@@ -3,72 +3,43 @@
 Spark's ``binaryFile`` source reads every matching file but yields no row for
 a 0-byte file, and empty files are the most common failure of a generation
 run.  The file index Spark builds for the read still names them, so they are
-added back as rows with empty content.  For trees too large to list on one
-machine, pass a ``manifest`` DataFrame (path, modified, length) produced by a
-distributed listing or a storage inventory instead.  Paths are made relative
+added back as rows with empty content.  Any file system that Hadoop knows will
+do.  For trees too large to list on one machine, pass a ``manifest`` DataFrame
+(path relative to the root, modified, length) produced by a distributed listing
+or a storage inventory instead.  Paths are made relative
 to the root, with '/' separators; names starting with '_' or '.' are hidden,
 as in every Spark file source.
 """
 
 from __future__ import annotations
 
-import os
-from urllib.parse import unquote, urlparse
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _strip_scheme(col: F.Column) -> F.Column:
-    # File URIs percent-encode characters such as spaces; '+' is protected so
-    # that decoding leaves it alone.
-    decoded = F.url_decode(F.regexp_replace(col, r"\+", "%2B"))
-    return F.regexp_replace(decoded, r"^file:/+", "/")
-
-
-def _relative(col: F.Column, root: str) -> F.Column:
-    base = root.replace("file:", "", 1).rstrip("/") + "/"
-    base = "/" + base.lstrip("/")
-    return F.when(_strip_scheme(col).startswith(base), F.substring(_strip_scheme(col), len(base) + 1, 1 << 30)) \
-        .otherwise(_strip_scheme(col))
-
-
-def _local_path(uri: str) -> str:
-    parsed = urlparse(uri)
-    return unquote(parsed.path) if parsed.scheme in ("file", "") else uri
-
-
-def _stat(batches):
-    for pdf in batches:
-        modified, length = [], []
-        for p in pdf["path"]:
-            local = _local_path(p)
-            try:
-                st = os.stat(local)
-                modified.append(st.st_mtime_ns // 1000)
-                length.append(st.st_size)
-            except OSError:
-                modified.append(None)
-                length.append(None)
-        yield pd.DataFrame({"path": pdf["path"], "modified_us": pd.array(modified, dtype="Int64"),
-                            "length": pd.array(length, dtype="Int64")})
+def _empty_files(spark: SparkSession, uris: list[str]) -> DataFrame:
+    """Path and time of those files that hold no bytes."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    rows = []
+    for uri in uris:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        if status.getLen() == 0:
+            rows.append((status.getPath().toString(), status.getModificationTime()))
+    return spark.createDataFrame(rows, "path string, millis bigint").select(
+        "path", F.timestamp_millis("millis").cast("timestamp_ntz").alias("modified"), F.lit(0).alias("length"))
 
 
 def scan_files(spark: SparkSession, root: str, glob: str = "*.cif", manifest: DataFrame | None = None) -> DataFrame:
     """Every file under ``root`` matching ``glob``, one row each, 0-byte files included."""
-    reader = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-              .option("pathGlobFilter", glob))
-    raw = reader.load(root)
-    read = raw.select(_relative(F.col("path"), root).alias("path"),
-                      F.col("modificationTime").cast("timestamp_ntz").alias("modified"),
-                      F.col("length"), F.col("content"))
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    base = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toString()
+    relative = F.substring("path", len(base.rstrip("/")) + 2, 1 << 30).alias("path")
+    raw = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+           .option("pathGlobFilter", glob).load(base))
+    read = raw.select(relative, F.col("modificationTime").cast("timestamp_ntz").alias("modified"), "length", "content")
     if manifest is None:
-        names = [(p,) for p in raw.inputFiles()]
-        listed = spark.createDataFrame(names, "path string").mapInPandas(
-            _stat, "path string, modified_us bigint, length bigint")
-        manifest = listed.select(_relative(F.col("path"), root).alias("path"),
-                                 F.timestamp_micros("modified_us").cast("timestamp_ntz").alias("modified"), "length")
+        manifest = _empty_files(spark, raw.inputFiles()).select(relative, "modified", "length")
     empty = manifest.where(F.col("length") == 0).join(read.select("path"), "path", "left_anti").select(
         "path", "modified", F.lit(0).cast("bigint").alias("length"), F.lit(b"").cast("binary").alias("content"))
     return read.unionByName(empty)

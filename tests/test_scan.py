@@ -27,3 +27,15 @@ def test_scan_keeps_empty_files_and_relative_paths(spark):
     listing = {r["path"]: r for r in list_files(scan_files(spark, root)).collect()}
     assert listing["Con_CDVAE/outputs/run 1/empty.cif"]["is_empty"]
     assert listing["Con_CDVAE/outputs/run 1/a.cif"]["run"] == "Con_CDVAE/outputs/run 1"
+
+
+def test_scan_takes_relative_roots_and_special_characters(spark):
+    root = tempfile.mkdtemp(prefix="tree-")
+    for name in ("50%.cif", "a+b c.cif", "100%25.cif"):
+        os.makedirs(os.path.join(root, "Mattergen"), exist_ok=True)
+        with open(os.path.join(root, "Mattergen", name), "wb") as fh:
+            fh.write(b"data_a")
+        open(os.path.join(root, "Mattergen", "empty " + name), "wb").close()
+    expected = {f"Mattergen/{e}{n}" for n in ("50%.cif", "a+b c.cif", "100%25.cif") for e in ("", "empty ")}
+    for given in (root, os.path.relpath(root), "file://" + root, root + "/"):
+        assert {r["path"] for r in scan_files(spark, given).collect()} == expected
