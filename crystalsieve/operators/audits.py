@@ -77,22 +77,28 @@ def symmetry_operations_audit(structures_ok: DataFrame, space_groups: DataFrame)
         ((F.size("_f") == F.size("_t")) & (F.size(F.array_except("_f", "_t")) == 0)).alias("same_set"))
 
 
-def encoding_audit(current_files: DataFrame) -> DataFrame:
-    """Per source, non-empty files with a BOM, CRLF ends, invalid UTF-8 or non-ASCII bytes."""
+def with_encoding(files: DataFrame) -> DataFrame:
+    """Add whether each file has a BOM, CRLF ends, invalid UTF-8 or non-ASCII bytes."""
     c = F.col("content")
     text = c.cast("string")
+    return files.withColumns({
+        "bom": F.hex(F.substring(c, 1, 3)) == "EFBBBF",
+        "crlf": F.instr(text, "\r\n") > 0,
+        "invalid": ~F.is_valid_utf8(text),
+        # Every byte above 0x7F decodes to a non-ASCII character (or U+FFFD).
+        "non_ascii": text.rlike(NON_ASCII),
+    })
+
+
+def encoding_audit(current_files: DataFrame) -> DataFrame:
+    """Per source, the non-empty files with each trait that ``with_encoding`` adds."""
     files = current_files.where(F.col("size_bytes") > 0)
-    bom = F.hex(F.substring(c, 1, 3)) == "EFBBBF"
-    crlf = F.instr(text, "\r\n") > 0
-    invalid = ~F.is_valid_utf8(text)
-    # Every byte above 0x7F decodes to a non-ASCII character (or U+FFFD).
-    non_ascii = text.rlike(NON_ASCII)
     return files.groupBy(before_first(F.col("path")).alias("source")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_files"),
-        F.count(F.when(bom, True)).cast("bigint").alias("n_bom"),
-        F.count(F.when(crlf, True)).cast("bigint").alias("n_crlf"),
-        F.count(F.when(invalid, True)).cast("bigint").alias("n_invalid_utf8"),
-        F.count(F.when(non_ascii, True)).cast("bigint").alias("n_non_ascii"),
+        F.count(F.when(F.col("bom"), True)).cast("bigint").alias("n_bom"),
+        F.count(F.when(F.col("crlf"), True)).cast("bigint").alias("n_crlf"),
+        F.count(F.when(F.col("invalid"), True)).cast("bigint").alias("n_invalid_utf8"),
+        F.count(F.when(F.col("non_ascii"), True)).cast("bigint").alias("n_non_ascii"),
     )
 
 

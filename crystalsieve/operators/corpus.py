@@ -9,12 +9,18 @@ partial aggregation, so repeats collapse before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crystalsieve.functions.text import after_last, before_first, before_last
 
 
+# (path, modified) pairs up to this number are broadcast: some 30 MB at 150 bytes a pair.
+BROADCAST_KEYS = 200_000
+
+
 def version_key(content) -> F.Column:
     """A compact fingerprint of one version's bytes, for counting distinct versions."""
     return F.struct(F.length(content).alias("n"), F.xxhash64(content).alias("h"),
@@ -33,6 +39,46 @@ def current_versions(files: DataFrame) -> DataFrame:
     ).select("path", "v.modified", F.col("v.length").alias("size_bytes"), "v.content", "versions")
 
 
+def rows_at(files: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``files`` that agree with a row of ``keys`` in all of its columns, nulls included.
+
+    Where the keys are few, they go to the files, and no bytes are shuffled.
+    """
+    wanted = keys.select(*[F.col(c).alias(f"wanted_{c}") for c in keys.columns])
+    if keys.count() <= BROADCAST_KEYS:
+        wanted = F.broadcast(wanted)
+    return files.join(wanted, [F.col(c).eqNullSafe(F.col(f"wanted_{c}")) for c in keys.columns], "left_semi")
+
+
+def current_facts(files: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``derive`` finds in the current version of every path, without shuffling the files' bytes.
+
+    ``derive`` gets rows of path, modified, size_bytes, content and k (a fingerprint of
+    the bytes), sometimes with more columns, and returns one row for each with all of
+    these but ``content``, which it may keep, and its own.  It runs where the files are
+    read; only its result is shuffled.  Bytes are compared for those (path, modified)
+    pairs alone that are listed more than once.
+
+    Output: path, modified, size_bytes, versions and the columns that ``derive`` adds.
+    """
+    listed = files.select("path", "modified", F.col("length").alias("size_bytes"), "content",
+                          version_key(F.col("content")).alias("k"))
+    found = derive(listed).drop("content")
+    names = [c for c in found.columns if c not in ("path", "modified", "k")]
+    latest = found.groupBy("path").agg(
+        F.max(F.struct("modified", F.struct(*names).alias("facts"))).alias("v"),
+        F.size(F.collect_set(F.struct("modified", "k"))).alias("versions"))
+    repeated = files.groupBy("path", "modified").count().where("count > 1").select("path", "modified")
+    compared = derive(rows_at(listed, repeated).withColumn("bytes", F.col("content"))).groupBy("path").agg(
+        F.max(F.struct("modified", "bytes", F.struct(*names).alias("facts"))).alias("w")).select(
+        F.col("path").alias("repeated_path"), "w.modified", "w.facts")
+    exact = [F.col("path").eqNullSafe(F.col("repeated_path")), F.col("v.modified").eqNullSafe(F.col("modified"))]
+    facts = F.when(F.col("facts").isNotNull(), F.col("facts")).otherwise(F.col("v.facts"))
+    return latest.join(compared, exact, "left").select(
+        "path", F.col("v.modified").alias("modified"), "versions", facts.alias("f")).select(
+        "path", "modified", "versions", "f.*")
+
+
 def with_location(df: DataFrame, path_col: str = "path") -> DataFrame:
     """Add source (first path segment), run (parent folder) and name (file name)."""
     p = F.col(path_col)
@@ -41,7 +87,7 @@ def with_location(df: DataFrame, path_col: str = "path") -> DataFrame:
 
 def list_files(files: DataFrame) -> DataFrame:
     """The corpus listed once, current versions only, 0-byte files included."""
-    cur = with_location(current_versions(files))
+    cur = with_location(current_facts(files, lambda versions: versions))
     return cur.select(
         "path", "source", "run", "name", "modified", "size_bytes",
         (F.col("size_bytes") == 0).alias("is_empty"), "versions",
@@ -50,7 +96,7 @@ def list_files(files: DataFrame) -> DataFrame:
 
 def empty_files(files: DataFrame) -> DataFrame:
     """Current paths whose current version has 0 bytes."""
-    cur = with_location(current_versions(files).drop("content"))
+    cur = with_location(current_facts(files, lambda versions: versions))
     return cur.where(F.col("size_bytes") == 0).select("path", "source", "run", "modified")
 
 

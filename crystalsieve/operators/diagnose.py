@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crystalsieve.functions import cif
 from crystalsieve.functions.text import before_first, before_last, decode_text, starts_with_marker, to_number
-from crystalsieve.operators.corpus import normalize_path
+from crystalsieve.operators.corpus import normalize_path, rows_at
 from crystalsieve.session import checkpoint_root
 
 CATEGORIES = ("missing_file", "empty_file", "crystallm_postprocess_failed", "no_structures_parsed", "other")
@@ -99,8 +99,9 @@ def seen_versions(current_errors: DataFrame, files: DataFrame) -> DataFrame:
     fingerprint travel through the join; the bytes of tied versions, which
     are rare, are fetched afterwards for just those paths.
     """
-    facts = file_facts(files)
     errors = current_errors.select("norm_path", "logged_at")
+    files = rows_at(files, errors.select(F.col("norm_path").alias("path")))
+    facts = file_facts(files)
     cand = errors.join(facts, (errors["norm_path"] == facts["path"]) & (facts["modified"] <= errors["logged_at"]))
     # The greatest and the smallest fingerprint among the latest versions: they
     # differ exactly when two different contents share the latest instant.
@@ -115,7 +116,7 @@ def seen_versions(current_errors: DataFrame, files: DataFrame) -> DataFrame:
     checkpoint_root(per.sparkSession)
     per = per.checkpoint()  # one small row per failed file; both branches below read it
     tied = per.where("tied").select(F.col("norm_path").alias("path"), F.col("m").alias("modified"))
-    tied_facts = file_facts(files.join(tied, ["path", "modified"], "left_semi"), keep_content=True)
+    tied_facts = file_facts(rows_at(files, tied), keep_content=True)
     resolved = tied_facts.groupBy(F.col("path").alias("norm_path")).agg(
         F.max(F.struct("content", "length", "flagged", "missing_tags")).alias("w")).select(
         "norm_path", F.struct("w.length", "w.flagged", "w.missing_tags").alias("v"))
@@ -219,11 +220,16 @@ def error_trend_daily(errors: DataFrame) -> DataFrame:
         F.count_distinct(F.translate(F.col("path"), "\\", "/")).cast("bigint").alias("n_paths"))
 
 
+def with_marker(files: DataFrame) -> DataFrame:
+    """Add whether each file starts with the post-processing failure marker."""
+    return files.withColumn("flagged", starts_with_marker(decode_text(F.col("content"))))
+
+
 def reprocess_queue(diagnosed: DataFrame, current_files: DataFrame) -> DataFrame:
-    """Post-processing failures whose current file version still carries the marker."""
+    """Post-processing failures whose current file version (path, modified, flagged) still carries the marker."""
     queued = diagnosed.where(F.col("category") == "crystallm_postprocess_failed").select(
         F.col("norm_path").alias("path"), "logged_at")
-    marked = current_files.where(starts_with_marker(decode_text(F.col("content")))).select("path", "modified")
+    marked = current_files.where("flagged").select("path", "modified")
     return queued.join(marked, "path").select("path", "modified", "logged_at")
 
 

@@ -20,6 +20,10 @@ def content_key(content: F.Column) -> F.Column:
     return F.concat_ws(":", F.length(content).cast("string"), F.sha2(content, 256))
 
 
+def with_content_key(files: DataFrame) -> DataFrame:
+    return files.withColumn("content_key", content_key(F.col("content")))
+
+
 def _groups(keyed: DataFrame, key: str, size_name: str, with_runs: bool) -> DataFrame:
     """Members of groups of two or more, with the group's smallest path and size."""
     if with_runs:
@@ -35,9 +39,9 @@ def _groups(keyed: DataFrame, key: str, size_name: str, with_runs: bool) -> Data
 
 
 def exact_duplicate_content(current: DataFrame) -> DataFrame:
-    """Non-empty current files whose bytes equal another file's."""
+    """Non-empty current files (path, size_bytes, content_key) whose bytes equal another file's."""
     keyed = current.where(F.col("size_bytes") > 0).select(
-        "path", before_last(F.col("path")).alias("run"), content_key(F.col("content")).alias("_k"))
+        "path", before_last(F.col("path")).alias("run"), F.col("content_key").alias("_k"))
     return _groups(keyed, "_k", "n_copies", with_runs=True).select("path", "group_key", "n_copies", "n_runs")
 
 
@@ -68,8 +72,8 @@ def checkpoint_copy_audit(current: DataFrame) -> DataFrame:
         "path",
         F.concat(before_last(F.col("path")), F.lit("/eval_gen_FM"), F.regexp_extract(name, CHECKPOINT_NAME, 1),
                  F.lit("_"), F.regexp_extract(name, CHECKPOINT_NAME, 3), F.lit(".cif")).alias("final_path"),
-        content_key(F.col("content")).alias("_k"))
-    finals = current.select(F.col("path").alias("final_path"), content_key(F.col("content")).alias("_fk"))
+        F.col("content_key").alias("_k"))
+    finals = current.select(F.col("path").alias("final_path"), F.col("content_key").alias("_fk"))
     joined = partial.join(finals, "final_path", "left")
     return joined.select("path", "final_path", F.col("_fk").isNotNull().alias("final_exists"),
                          F.coalesce(F.col("_k") == F.col("_fk"), F.lit(False)).alias("identical"))

@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crystalsieve.functions.text import before_first
+from crystalsieve.functions.text import before_first, before_last
 
 
-def run_summary(listing: DataFrame, scored: DataFrame) -> DataFrame:
+def run_summary(scored: DataFrame) -> DataFrame:
     """Files, empty files, parses, flags and predictions per run.
 
-    ``listing`` has path, run, modified, size_bytes; ``scored`` has path, ok,
-    flagged, outcome, prediction (one row per current path).
+    ``scored`` has one row per current path: path, modified, size_bytes, ok, flagged,
+    outcome, prediction.
     """
-    rows = listing.select("path", "run", "modified", "size_bytes").join(scored, "path", "left")
     predicted = F.col("outcome") == "predicted"
-    return rows.groupBy("run").agg(
+    return scored.groupBy(before_last(F.col("path")).alias("run")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_files"),
         F.count(F.when(F.col("size_bytes") == 0, True)).cast("bigint").alias("n_empty"),
         F.count(F.when(F.col("ok"), True)).cast("bigint").alias("n_ok"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crystalsieve.operators.elements import ElementTable
@@ -25,3 +25,12 @@ def gate(structures: DataFrame, elements: ElementTable) -> DataFrame:
     reasons = F.filter(F.array(*[F.when(checks[c], F.lit(c)) for c in GATE_CHECKS]), lambda r: r.isNotNull())
     return structures.select("path", reasons.alias("reasons")).select(
         "path", (F.size("reasons") == 0).alias("admitted"), "reasons")
+
+
+def gate_job(spark: SparkSession, structures: DataFrame, elements: ElementTable, out_dir: str) -> DataFrame:
+    """Gate all structures; write the ``admitted`` paths and the ``rejected`` ones with their reasons."""
+    gate(structures, elements).write.mode("overwrite").parquet(f"{out_dir}/gate")
+    table = spark.read.parquet(f"{out_dir}/gate")
+    table.where("admitted").select("path").write.mode("overwrite").parquet(f"{out_dir}/admitted")
+    table.where("not admitted").select("path", "reasons").write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    return table

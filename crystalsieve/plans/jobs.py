@@ -77,12 +77,14 @@ def diagnose_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 # -- report -------------------------------------------------------------------------------------
 
-RECOMMENDATIONS = (
-    "Skip 0-byte files before parsing and keep them recorded as failures.",
-    "Re-run post-processing on files that still carry the failure marker.",
-    "Validate structures before inference so only parseable, unflagged files are scored.",
-    "Compare failure counts between runs after each generation run.",
-)
+# What to do about each category; a report gives the advice for those that occur in it.
+ADVICE = {
+    "missing_file": "look for the files in storage, then list the corpus again",
+    "empty_file": "find out why the generator stopped before writing, and generate these again",
+    "crystallm_postprocess_failed": "run the reprocess job, which fills in the operations of known space groups",
+    "no_structures_parsed": "read the parser's detail for a few examples; the cell or the sites are incomplete",
+    "other": "read the logged detail; the structure itself was parsed",
+}
 
 
 def error_report(diagnosed: DataFrame, k: int = 5) -> DataFrame:
@@ -117,10 +119,12 @@ def error_report(diagnosed: DataFrame, k: int = 5) -> DataFrame:
     ex_head = lines(top, 3, F.col("crank") * 1000 + 100, F.lit("\nExample files:"))
     ex_rows = lines(examples.join(top, "category"), 3, F.col("crank") * 1000 + 100 + F.col("rank"),
                     F.format_string("- %s", "norm_path"))
-    recs = spark.createDataFrame([(4, i, line) for i, line in enumerate(
-        ["\n## Recommendations\n"] + [f"{i + 1}. {r}" for i, r in enumerate(RECOMMENDATIONS)])],
-        "s int, o int, line string")
-    parts = [head, cat_head, cat_rows, src_head, src_rows, detail_head, msg_rows, ex_head, ex_rows, recs]
+    advice_head = spark.createDataFrame([(4, 0, "\n## Recommendations\n")], "s int, o int, line string")
+    advice = F.create_map(*[F.lit(x) for pair in ADVICE.items() for x in pair])
+    advice_rows = lines(by_cat, 4, F.col("rank"), F.format_string(
+        "- %s (%d): %s.", F.col("category"), F.col("count"), F.try_element_at(advice, F.col("category"))))
+    parts = [head, cat_head, cat_rows, src_head, src_rows, detail_head, msg_rows, ex_head, ex_rows,
+             advice_head, advice_rows]
     allp = parts[0]
     for p in parts[1:]:
         allp = allp.unionByName(p.select(F.col("s").cast("int"), F.col("o").cast("int"), "line"))
@@ -240,19 +244,23 @@ def clean_structures_export(spark: SparkSession, data_dir: str, out_dir: str | N
 # -- repair -------------------------------------------------------------------------------------
 
 def reprocess_postprocess_failures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fill in operations for queued post-processing failures; write repaired structures back."""
+    """Fill in operations for queued post-processing failures and merge them into the structures table.
+
+    Writes ``structures`` (every path that parses, repaired ones replaced) and ``still_failed``.
+    """
     out = _out(spark, out_dir, "reprocess")
     files = read_table(spark, data_dir, "cif_files")
-    current = corpus.current_versions(files)
+    parse_structures(corpus.current_versions(files)).write.mode("overwrite").parquet(f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed")
     diagnosed = diagnose.diagnose_errors(diagnose.read_error_log(read_table(spark, data_dir, "error_log")), files)
-    queue = diagnose.reprocess_queue(diagnosed, current).select("path")
-    queued = parse_structures(current.join(queue, "path", "left_semi"))
-    result = repair(queued, read_table(spark, data_dir, "space_groups"))
+    queue = diagnose.reprocess_queue(diagnosed, parsed).select("path")
+    result = repair(parsed.join(queue, "path", "left_semi"), read_table(spark, data_dir, "space_groups"))
     result.write.mode("overwrite").parquet(f"{out}/results")
     table = spark.read.parquet(f"{out}/results")
     keep = ["path", "block", "flagged", "a", "b", "c", "alpha", "beta", "gamma", "space_group", "symops", "sites"]
-    table.where(F.col("status") == "repaired").select(*keep).write.mode("overwrite").parquet(
-        f"{out}/structures_repaired")
+    repaired = table.where(F.col("status") == "repaired").select(*keep)
+    others = parsed.where("ok").select(*keep).join(repaired.select("path"), "path", "left_anti")
+    others.unionByName(repaired).write.mode("overwrite").parquet(f"{out}/structures")
     table.where(F.col("status") != "repaired").select(
         "path", F.lit("postprocess").alias("stage"), F.col("status").alias("message")).write.mode(
         "overwrite").parquet(f"{out}/still_failed")

@@ -20,8 +20,10 @@ from crystalsieve.sources.tables import read_table
 DEFAULT_FOLDS = 5
 
 
-def _features(spark, data_dir) -> DataFrame:
-    structures = parse_structures(corpus.current_versions(read_table(spark, data_dir, "cif_files")))
+def labelled_features(spark: SparkSession, data_dir: str, consensus: DataFrame) -> DataFrame:
+    """Features of the labelled structures; files without a label are never parsed."""
+    files = corpus.rows_at(read_table(spark, data_dir, "cif_files"), consensus.select("path"))
+    structures = parse_structures(corpus.current_versions(files))
     return chemistry.featurize(chemistry.expand(structures), ElementTable(read_table(spark, data_dir, "elements")))
 
 
@@ -29,7 +31,7 @@ def train_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
               penalty: float = labels.RIDGE_PENALTY) -> DataFrame:
     """Fit the ridge model, write it as model_terms rows and return (term, weight, n_train)."""
     consensus = labels.moment_label_consensus(read_table(spark, data_dir, "moment_labels"))
-    weights, n_train = labels.train_ridge(_features(spark, data_dir), consensus, penalty)
+    weights, n_train = labels.train_ridge(labelled_features(spark, data_dir, consensus), consensus, penalty)
     rows = [(t, float(w), int(n_train)) for t, w in sorted(weights.items())]
     fitted = spark.createDataFrame(rows, "term string, weight double, n_train bigint")
     target = out_dir or job_dir(spark, "train_moment_model")
@@ -50,10 +52,10 @@ def cross_validate(spark: SparkSession, data_dir: str, folds: int = DEFAULT_FOLD
                    penalty: float = labels.RIDGE_PENALTY) -> DataFrame:
     """k-fold cross-validation: folds by a hash of the path; per fold the held-out error.
 
-    Output: fold, n_train, n_test, mae, rmse, bias (fold -1 pools all folds).
+    Output: fold, n_train, n_test, mae, rmse, bias.
     """
     consensus = labels.moment_label_consensus(read_table(spark, data_dir, "moment_labels"))
-    rows = labels.training_rows(_features(spark, data_dir), consensus).withColumn(
+    rows = labels.training_rows(labelled_features(spark, data_dir, consensus), consensus).withColumn(
         "fold", F.pmod(F.xxhash64("path"), F.lit(folds)).cast("int"))
     rows = rows.persist()
     try:

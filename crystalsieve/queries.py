@@ -75,7 +75,10 @@ def empty_files(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- parsing and structure transforms -------------------------------------------------------------
 
 def parse_structures_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _structures(spark, data_dir).select(*STRUCTURE_COLUMNS)
+    def parsed(versions: DataFrame) -> DataFrame:
+        kept = [c for c in versions.columns if c not in ("path", "content")]
+        return parse_structures(versions).select(*kept, *STRUCTURE_COLUMNS)
+    return corpus.current_facts(_files(spark, data_dir), parsed).select(*STRUCTURE_COLUMNS)
 
 
 def split_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,8 +135,9 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    from crystalsieve.plans.gate import gate
-    return gate(_structures(spark, data_dir), _elements(spark, data_dir))
+    from crystalsieve.plans.gate import gate_job
+    from crystalsieve.session import job_dir
+    return gate_job(spark, _structures(spark, data_dir), _elements(spark, data_dir), job_dir(spark, "gate"))
 
 
 def postprocess_operations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +171,7 @@ def overlapping_atoms_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.encoding_audit(_current(spark, data_dir))
+    return audits.encoding_audit(corpus.current_facts(_files(spark, data_dir), audits.with_encoding))
 
 
 def element_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +185,8 @@ def space_group_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- duplicates -------------------------------------------------------------------------------------
 
 def exact_duplicate_content(spark: SparkSession, data_dir: str) -> DataFrame:
-    return duplicates.exact_duplicate_content(_current(spark, data_dir))
+    return duplicates.exact_duplicate_content(
+        corpus.current_facts(_files(spark, data_dir), duplicates.with_content_key))
 
 
 def unordered_duplicate_structures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +194,8 @@ def unordered_duplicate_structures(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def checkpoint_copy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return duplicates.checkpoint_copy_audit(_current(spark, data_dir))
+    return duplicates.checkpoint_copy_audit(
+        corpus.current_facts(_files(spark, data_dir), duplicates.with_content_key))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,9 +208,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- runs -------------------------------------------------------------------------------------------
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    listing = corpus.list_files(_files(spark, data_dir))
-    return runs.run_summary(listing, _scored(spark, data_dir).select("path", "ok", "flagged", "outcome",
-                                                                     "prediction"))
+    elements, models = _elements(spark, data_dir), _models(spark, data_dir, [1])
+
+    def scored(versions: DataFrame) -> DataFrame:
+        kept = [c for c in versions.columns if c != "content"]
+        return score_structures(parse_structures(versions), elements, models, 1).select(
+            *kept, "ok", "flagged", "outcome", "prediction")
+    return runs.run_summary(corpus.current_facts(_files(spark, data_dir), scored))
 
 
 def orphan_run_directories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,7 +291,8 @@ def error_trend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reprocess_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return diagnose.reprocess_queue(_diagnosed(spark, data_dir), _current(spark, data_dir))
+    return diagnose.reprocess_queue(
+        _diagnosed(spark, data_dir), corpus.current_facts(_files(spark, data_dir), diagnose.with_marker))
 
 
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,8 +352,9 @@ def composition_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_model_on_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    preds = _models(spark, data_dir).score(_features(spark, data_dir))
+    from crystalsieve.plans.training import labelled_features
     consensus = labels.moment_label_consensus(read_table(spark, data_dir, "moment_labels"))
+    preds = _models(spark, data_dir).score(labelled_features(spark, data_dir, consensus))
     return labels.evaluate_models(preds, consensus)
 
 

@@ -8,6 +8,7 @@ parsing an exported file gives back the same values.  Files are written by
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,12 +63,20 @@ def render_cif(block: F.Column, cell: list, space_group: F.Column, symops: F.Col
 
 
 def write_text_files(df: DataFrame, root: str, path_col: str = "out_path", text_col: str = "text") -> None:
-    """Write each row's text to ``root/<path_col>``; tasks write their own rows only."""
-    base = root.replace("file:", "", 1)
+    """Write each row's text to ``root/<path_col>``; tasks write their own rows only.
+
+    ``root`` is a folder that all executors see under the same path.  A path that leads
+    out of it fails the job before anything is written to that path.
+    """
+    if "://" in root and not root.startswith("file:"):
+        raise ValueError(f"single files can only be written to a mounted folder, not to {root}")
+    base = os.path.abspath(re.sub("^file:/*", "/", root))
 
     def write_partition(rows):
         for row in rows:
-            target = os.path.join(base, row[path_col])
+            target = os.path.abspath(os.path.join(base, row[path_col]))
+            if not target.startswith(base + os.sep):
+                raise ValueError(f"{row[path_col]} leads out of the output folder")
             os.makedirs(os.path.dirname(target), exist_ok=True)
             with open(target, "w", encoding="utf-8", newline="\n") as fh:
                 fh.write(row[text_col])
