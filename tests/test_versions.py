@@ -40,6 +40,21 @@ def test_facts_agree_with_whole_versions(spark, data_root, folder):
         assert facts.exceptAll(whole).count() == whole.exceptAll(facts).count() == 0
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_parsing_before_choosing_versions_changes_nothing(spark, data_root, folder):
+    data = os.path.join(data_root, folder)
+    whole = parse_structures(corpus.current_versions(read_table(spark, data, "cif_files")))
+    parsed = q.parse_structures_query(spark, data)
+    expected = whole.select(*parsed.columns)
+    assert parsed.exceptAll(expected).count() == expected.exceptAll(parsed).count() == 0
+    counts = ["run", "n_files", "n_empty", "n_ok", "n_flagged", "first_modified", "last_modified"]
+    summary = q.run_summary(spark, data).select(*counts)
+    by_hand = whole.groupBy(F.expr("substring_index(path, '/', size(split(path, '/')) - 1)").alias("run")).agg(
+        F.count("*"), F.count_if(F.col("size_bytes") == 0), F.count_if("ok"), F.count_if("flagged"),
+        F.min("modified"), F.max("modified"))
+    assert sorted(map(tuple, summary.collect())) == sorted(map(tuple, by_hand.collect()))
+
+
 def test_no_bytes_in_an_exchange(spark, sf001, capsys):
     for query in (q.list_files, q.empty_files, q.encoding_audit, q.exact_duplicate_content):
         query(spark, sf001).explain("formatted")
