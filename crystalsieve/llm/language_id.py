@@ -23,10 +23,12 @@ from crystalsieve.llm.arrow_text import slices, utf8_buffer
 
 #: Bytes in an n-gram.
 NGRAM = 5
-#: Labelled texts that the filters are learned from at most, and n-grams kept for each language.
+#: Labelled texts that each language is learned from, about, where it has more, and n-grams kept for each.
 TRAINING_TEXTS, LANGUAGE_NGRAMS = 8_000, 30_000
 #: An n-gram is left out of a language if another one uses it so many times as often.
 FOREIGN = 5
+#: N-grams added to a language's total where it is that other one: a few texts say little about how often it uses a word.
+FEW_NGRAMS = 20_000
 #: Masks in the table, masks looked up for an n-gram, and languages that one mask holds.
 MASKS, LOOKUPS, PLANE = 1 << 18, 3, 64
 UNKNOWN = "und"
@@ -108,14 +110,18 @@ class LanguageFilters:
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageFilters:
     """Learn the filters from rows with a text and a language.
 
-    At most about ``TRAINING_TEXTS`` rows are read: those with the smallest hashed
-    ids.  Each language keeps its ``LANGUAGE_NGRAMS`` most frequent n-grams.
+    Every language with a labelled text is learned, however rare.  Where one has more than
+    ``TRAINING_TEXTS``, about as many are read: those with the smallest hashed ids.  Each
+    language keeps its ``LANGUAGE_NGRAMS`` most frequent n-grams.
     """
-    rank = F.xxhash64(id_col)
-    usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    last = labelled.where(F.col(lang_col).isNotNull()).select(rank.alias("rank")).orderBy("rank").limit(TRAINING_TEXTS).agg(F.max("rank")).first()[0]
-    if last is None:
+    usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
+        F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("rank"))
+    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"), F.min("rank").alias("first")).orderBy(F.desc("texts"), "lang").collect()
+    if not sizes:
         return LanguageFilters.build({})
+    # Hashes are spread evenly, so a part of their range holds the same part of a language's texts.
+    last = [(r["lang"], max(r["first"], min(1 << 64, (TRAINING_TEXTS << 64) // r["texts"]) - (1 << 63) - 1)) for r in sizes]
+    sample = usable.join(F.broadcast(labelled.sparkSession.createDataFrame(last, "lang string, last long")), "lang").where("rank <= last")
 
     def count(batches):
         for batch in slices(batches, "text"):
@@ -126,15 +132,16 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
                 gram, n = np.unique(packed[kind == i], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(gram), pa.string()), pa.array(gram.view(np.int64)), pa.array(n)], names=["lang", "gram", "n"])
 
-    counts = usable.where(rank <= last).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")) \
+    counts = sample.select("text", "lang") \
         .mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     # Stray passages in other languages leave n-grams behind: drop those far more frequent elsewhere.
-    rates = counts.withColumn("rate", F.col("n") / F.sum("n").over(Window.partitionBy("lang")))
-    typical = rates.withColumn("most", F.max("rate").over(Window.partitionBy("gram"))).where(F.col("rate") * FOREIGN >= F.col("most"))
+    rates = counts.withColumn("total", F.sum("n").over(Window.partitionBy("lang")))
+    most = F.max(F.col("n") / (F.col("total") + FEW_NGRAMS)).over(Window.partitionBy("gram"))
+    typical = rates.withColumn("most", most).where(F.col("n") / F.col("total") * FOREIGN >= F.col("most"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = typical.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= LANGUAGE_NGRAMS).toPandas()
-    names = top.groupby("lang")["n"].sum().sort_values(ascending=False, kind="stable").index
-    return LanguageFilters.build({x: top.loc[top["lang"] == x, "gram"].to_numpy(np.int64).view(np.uint64) for x in names})
+    grams = {x: rows.to_numpy(np.int64).view(np.uint64) for x, rows in top.groupby("lang")["gram"]}
+    return LanguageFilters.build({r["lang"]: grams[r["lang"]] for r in sizes if r["lang"] in grams})
 
 
 def identify(docs: DataFrame, filters: LanguageFilters, text_col: str = "text") -> DataFrame:

@@ -87,6 +87,18 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.keep_identified(df, filters).count() == len(held)
 
 
+def test_a_rare_language_is_learned_from_a_large_table(spark, monkeypatch):
+    """Made-up texts: one in a thousand is in a language and script of its own."""
+    monkeypatch.setattr(language_id, "TRAINING_TEXTS", 100)
+    rare = ["лорин тамек совил", "тамек лорин", "совил тамек лорин дар"]
+    rows = made_up_texts(4, 3000) + [(5000 + i, x, "cc") for i, x in enumerate(rare)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    filters = language_id.train(df)
+    assert sorted(filters.languages) == ["aa", "bb", "cc"] and filters.languages[-1] == "cc"
+    assert {r["lang_pred"] for r in language_id.identify(df.where("lang = 'cc'"), filters).collect()} == {"cc"}
+    assert language_id.keep_identified(df, filters).count() == len(rows)
+
+
 def test_language_without_labels(spark):
     nothing = spark.createDataFrame([], "doc_id long, text string, lang string")
     df = spark.createDataFrame([(1, "abc")], "doc_id long, text string")
