@@ -1,7 +1,8 @@
 """Main text of web pages by scoring the element tree.
 
-Menus, adverts and the like are left out first, by element and by the words of their
-class, id and role.  Then every paragraph passes points for its length and commas to
+Menus, adverts and the like are left out first, by element and by the names in their
+class, id and role.  A name alone never removes an article or most of a page's
+paragraphs.  Then every paragraph passes points for its length and commas to
 the elements around it, fewer the further up, and an element's points are discounted by
 the share of its text that is links.  The best container is kept with the siblings that
 belong to it.
@@ -28,7 +29,7 @@ HEADING = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that never belong to an article.
 BOILERPLATE_TAGS = frozenset("""head script style noscript template nav aside footer form button select textarea iframe object svg canvas
     video audio menu dialog search input label datalist map""".split())
-#: Words in class, id or role that mark what surrounds an article.
+#: Names in class, id or role that mark what surrounds an article, alone or joined with each other as in "cookie-notice".
 BOILERPLATE_WORDS = frozenset("""ad ads adbox advert adverts advertisement advertising adsense sponsor sponsored promo promotion promoted banner
     cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup signin login paywall sidebar
     rail widget widgets menu nav navbar navigation breadcrumb breadcrumbs pagination pager header masthead topbar footer comment comments
@@ -42,7 +43,7 @@ SHARES = (1.0, 1.0, 0.5, 1 / 3, 0.25, 0.2)
 
 _TOKEN = re.compile(r"""<!--(?:(?s:.*?)-->|(?s:.*)\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(?:>|\Z)""", re.X)
-_MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_MARKS = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -51,7 +52,7 @@ class _Page:
     """Elements in page order with their parents, and runs of text with the block each belongs to."""
 
     def __init__(self, source: str):
-        self.tag, self.parent, self.last, self.noise = ["#root"], [0], [0], [False]
+        self.tag, self.parent, self.last, self.noise, self.named = ["#root"], [0], [0], [False], [frozenset()]
         self.runs: list[tuple[int, int, str]] = []
         open_, block, at = [0], 0, 0
         while at < len(source):
@@ -89,7 +90,9 @@ class _Page:
             self.tag.append(tag)
             self.parent.append(open_[-1])
             self.last.append(0)
-            self.noise.append(self._is_noise(tag, token[3] or token[6] or ""))
+            attributes = token[3] or token[6] or ""
+            self.noise.append(tag in BOILERPLATE_TAGS or bool(attributes and _HIDDEN.search(attributes)))
+            self.named.append(self._boilerplate_names(attributes))
             open_.append(len(self.tag) - 1)
             if tag in RAW:
                 close = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(source, at)
@@ -102,18 +105,58 @@ class _Page:
         self.last[open_.pop()] = len(self.tag) - 1
 
     @staticmethod
-    def _is_noise(tag: str, attributes: str) -> bool:
-        if tag in BOILERPLATE_TAGS or attributes and _HIDDEN.search(attributes):
-            return True
-        return any(w.lower() in BOILERPLATE_WORDS for m in _MARKS.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or ""))
+    def _boilerplate_names(attributes: str) -> frozenset[str]:
+        """Those of class, id and role that hold a name made of boilerplate words only."""
+        found = set()
+        for m in _MARKS.finditer(attributes):
+            for name in (m[2] or m[3] or m[4] or "").split():
+                words = _WORD.findall(name)
+                if words and all(w.lower() in BOILERPLATE_WORDS for w in words):
+                    found.add(m[1].lower())
+        return frozenset(found)
+
+
+def _marked_by_name(page: _Page) -> list[bool]:
+    """Whether the names of each element mark it as boilerplate.
+
+    Ids of headings, and of sections inside an article, are anchors named after their
+    title and don't count.  An element with most of the page's paragraph text stays,
+    unless an article or main element apart from it has text too.
+    """
+    tag, parent, count = page.tag, page.parent, len(page.tag)
+    whole = "article" if "article" in tag else "main"
+    inside, prose = [t == whole for t in tag], [t == "p" for t in tag]
+    gone = [n and t != "form" for t, n in zip(tag, page.noise)]  # a form may surround the article
+    named = [False] * count
+    for n in range(1, count):
+        up = parent[n]
+        inside[n] |= inside[up]
+        gone[n] |= gone[up]
+        prose[n] |= prose[up]
+        anchor = tag[n] in HEADING or tag[n] == "section" and inside[n]
+        named[n] = bool(page.named[n] - {"id"} if anchor else page.named[n])
+    if not any(named):
+        return named
+    size = [0] * count
+    for node, _, text in page.runs:
+        if prose[node] and not gone[node]:
+            size[node] += len(text.strip())
+    for n in range(count - 1, 0, -1):
+        size[parent[n]] += size[n]
+    articles = [n for n in range(1, count) if tag[n] in ("article", "main") and not named[n] and size[n]]
+    for n in range(1, count):
+        if named[n] and 2 * size[n] > size[0]:
+            named[n] = any(a > page.last[n] or page.last[a] < n for a in articles)
+    return named
 
 
 def main_text(source: str) -> str:
     """Blocks of the article in page order, joined by empty lines; white space inside a block is one space."""
     page = _Page(source)
     count, tag, parent = len(page.tag), page.tag, page.parent
+    named = _marked_by_name(page)
     article = [t in ("article", "main") and not n for t, n in zip(tag, page.noise)]
-    holds = article[:]
+    holds = [a and not n for a, n in zip(article, named)]
     for n in range(count - 1, 0, -1):
         holds[parent[n]] |= holds[n]
     out, inside, link = [False] * count, article[:], [t == "a" for t in tag]
@@ -121,7 +164,7 @@ def main_text(source: str) -> str:
         up = parent[n]
         inside[n] |= inside[up]
         link[n] |= link[up]
-        marked = page.noise[n] or tag[n] == "header" and not inside[n]
+        marked = page.noise[n] or named[n] and not article[n] or tag[n] == "header" and not inside[n]
         out[n] = out[up] or marked and not holds[n] and tag[n] not in ("html", "body")
 
     blocks: dict[int, list[tuple[int, str]]] = {}

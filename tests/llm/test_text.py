@@ -161,6 +161,18 @@ def test_main_text(source, text):
     assert html_text.main_text(source) == text
 
 
+@pytest.mark.parametrize("source, text", [
+    ('<div class="content-with-sidebar"><p>All of the text.</p></div>', "All of the text."),
+    ('<div class="sidebar"><p>Most of the text, by far.</p></div><p>Rest.</p>', "Most of the text, by far.\n\nRest."),
+    ('<article class="post category-social"><p>One.</p></article>', "One."), ('<article class="social"><p>One.</p></article>', "One."),
+    ('<article><p>One.</p><section id="discussion"><p>Two.</p></section></article>', "One.\n\nTwo."),
+    ('<article><p>One.</p><h2 id="related-work">Related work</h2><h2 id="notices">Notices</h2><p>Two.</p></article>', "One.\n\nRelated work\n\nNotices\n\nTwo."),
+    ('<article><p>One.</p></article><section id="comments"><p>A longer comment, with more text.</p></section>', "One."),
+    ('<main><article><p>One.</p></article><div id="comments"><article class="comment"><p>Nice, post!</p></article></div></main>', "One.")])
+def test_names_alone_never_remove_the_article(source, text):
+    assert html_text.main_text(source) == text
+
+
 def test_pages_without_html(spark):
     df = spark.createDataFrame([(1, None), (2, "")], "page_id long, html string")
     assert {tuple(r) for r in html_text.extract_main_text(df).collect()} == {(1, "", 0), (2, "", 0)}
