@@ -287,7 +287,18 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, id_co
 
 
 def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest id."""
-    groups = jaccard_components(docs, width, percent, id_col, text_col)
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("__kept")).distinct()
-    return docs.join(kept, docs[id_col] == kept["__kept"], "left_semi")
+    """``docs`` with one document of each component: the one with the smallest id.
+
+    Rows with a null id take part as well: each text among them is a document of its own,
+    and gives way to documents with an id.  Rows alike in id and text are kept once; where
+    an id has several texts, they stay or go together.
+    """
+    # Set apart from ordinary ids by being larger, and the same whenever the row is read.
+    own = F.xxhash64(text_col).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    keyed = docs.withColumn("__key", F.coalesce(F.col(id_col).cast("long"), own))
+    groups = jaccard_components(keyed, width, percent, "__key", text_col)
+    kept = groups.where("__key = component_id").groupBy("__key").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    single = keyed.join(kept.where("rows = 1"), "__key", "left_semi")
+    # Only rows that share a key are compared with each other, so other texts stay in place.
+    repeated = keyed.join(kept.where("rows > 1"), "__key", "left_semi").dropDuplicates(["__key", text_col])
+    return single.unionByName(repeated).drop("__key")

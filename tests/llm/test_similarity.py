@@ -59,6 +59,14 @@ def test_one_document_of_each_group_stays(spark):
     assert kept == {c for _, _, c in expected_components(rows, 5, 80)}
 
 
+def test_one_document_stays_where_ids_are_null_or_repeated(spark):
+    rows = [(1, "one two three"), (1, "one two three"), (2, "four five six"), (2, "seven eight"), (None, "one two three"),
+            (None, "nine ten"), (None, "nine ten"), (None, "eleven"), (3, None)]
+    kept = jaccard_join.one_of_each(documents(spark, rows)).collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [
+        (1, "one two three"), (2, "four five six"), (2, "seven eight"), (None, "nine ten"), (None, "eleven"), (3, None)]))
+
+
 def test_components_of_empty_table(spark):
     assert jaccard_join.jaccard_components(documents(spark, [])).collect() == []
 
