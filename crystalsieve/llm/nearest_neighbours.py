@@ -79,7 +79,7 @@ def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 class _Heaps:
-    """The k best (score, id) of each query of one block."""
+    """The k best (score, id) of each query of one block, every id once."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
         self.ids, self.vectors, self.k = ids, vectors, k
@@ -94,8 +94,12 @@ class _Heaps:
         slack = self.error[:, None] + (1 + self.error[:, None]) * error + 1e-9
         near[self.ids[:, None] == ids] = -np.inf
         lower = near - slack
-        k = min(self.k, len(ids))
-        least = np.partition(lower, len(ids) - k, axis=1)[:, len(ids) - k] if k == self.k else np.full(len(self.ids), -np.inf)
+        order = np.argsort(ids, kind="stable")
+        first = np.flatnonzero(np.diff(ids[order], prepend=ids[order[0]] - 1))
+        if len(first) < len(ids):  # the k-th best of different ids
+            lower = np.maximum.reduceat(lower[:, order], first, axis=1)
+        n = lower.shape[1]
+        least = np.partition(lower, n - self.k, axis=1)[:, n - self.k] if n >= self.k else np.full(len(self.ids), -np.inf)
         least = np.maximum(least, self.score[:, -1] - 1e-9)
         query, other = np.nonzero((near + slack >= least[:, None]) & np.isfinite(near))
         for start in range(0, len(query), 1 << 16):
@@ -107,11 +111,16 @@ class _Heaps:
         for q, start, count in zip(*np.unique(query, return_index=True, return_counts=True)):
             s = np.concatenate([self.score[q], score[start:start + count]])
             i = np.concatenate([self.found[q], ids[start:start + count]])
-            best = np.lexsort((i, -s))[:self.k]
-            self.score[q], self.found[q] = s[best], i[best]
+            order = np.lexsort((i, -s))
+            best = order[:self.k]
+            if len(set(i[best].tolist())) < self.k:  # repeated ids, or places still free
+                order = order[np.isfinite(s[order])]
+                best = order[np.sort(np.unique(i[order], return_index=True)[1])][:self.k]
+                self.score[q], self.found[q] = -np.inf, -1
+            self.score[q, :len(best)], self.found[q, :len(best)] = s[best], i[best]
 
     def rows(self) -> pa.RecordBatch:
-        query, place = np.nonzero(self.found >= 0)
+        query, place = np.nonzero(np.isfinite(self.score))
         return pa.RecordBatch.from_arrays([pa.array(self.ids[query]), pa.array(self.found[query, place]), pa.array(self.score[query, place])], names=["query_id", "id", "score"])
 
 
@@ -137,7 +146,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
     Nearest first, ties to the smaller id; a query never finds its own id.  Rows with
     a null id and vectors that are null, empty, all zero or hold a null or non-finite
     component take no part.  Vectors meet only vectors of the same length.  A query
-    with fewer than k candidates finds all of them.
+    with fewer than k candidates finds all of them.  Rows that share an id are one item
+    with several vectors: it is found once, and its nearest pair of vectors counts.
     """
     pick = [F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")]
     wanted = queries.select(*pick).mapInArrow(_tiles, _TILE).withColumn("block", F.xxhash64("ids", "vectors")) \
@@ -149,5 +159,5 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
     pairs = dealt.join(copied, ["dims", "lane"]).sortWithinPartitions("block")
     found = pairs.select("block", "dims", "query_ids", "query_vectors", "ids", "vectors").mapInArrow(_search(k), "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
+    return found.groupBy("query_id", "id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
         .select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -87,6 +87,13 @@ def test_neighbours_match_brute_force(spark):
             assert got[q, rank][0] == i and got[q, rank][1] == pytest.approx(cosine[i], abs=1e-12)
 
 
+def test_repeated_ids_take_one_place(spark):
+    rows = [(i, [1.0, i / 10]) for i in range(8)]
+    df = spark.createDataFrame(rows + rows[:3] * 4 + [(7, [1.0, 0.01])], "vec_id long, embedding array<double>")
+    got = nearest_neighbours(df, df.where("vec_id = 0"), k=5).orderBy("rank").collect()
+    assert [(r["query_id"], r["rank"], r["vec_id"]) for r in got] == [(0, 1, 7), (0, 2, 1), (0, 3, 2), (0, 4, 3), (0, 5, 4)]
+
+
 def test_fewer_candidates_than_asked_for(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0])], "vec_id long, embedding array<double>")
     assert [(r["query_id"], r["rank"], r["vec_id"]) for r in nearest_neighbours(df, df.where("vec_id = 0")).collect()] == [(0, 1, 1)]
