@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crystalsieve.llm import byte_bpe, chat_format, html_text, jaccard_join, language_id, multiset_hash, packing, quality, url_filter
+from crystalsieve.llm import byte_bpe, chat_format, exact_dedup, html_text, jaccard_join, language_id, multiset_hash, packing, quality, url_filter
 from crystalsieve.llm.nearest_neighbours import nearest_neighbours
 from crystalsieve.sources.tables import read_table
 
@@ -80,3 +80,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in as few sequences of 4096 tokens as possible."""
     return packing.pack_sequences(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that stays of its exact copies, white space aside."""
+    return exact_dedup.exact_groups(read_table(spark, data_dir, "documents"))
