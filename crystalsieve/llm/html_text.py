@@ -2,16 +2,18 @@
 
 Menus, adverts and the like are left out first, by element and by the names in their
 class, id and role.  A name alone never removes an article or most of a page's
-paragraphs.  Then every paragraph passes points for its length and commas to
-the elements around it, fewer the further up, and an element's points are discounted by
-the share of its text that is links.  The best container is kept with the siblings that
-belong to it.
+paragraphs, and a form with most of the text is no form to fill in.  Then every paragraph
+passes points for its length and commas to the elements around it, fewer the further up,
+and an element's points are discounted by the share of its text that is links.  The best
+container is kept with all of its siblings but lists of links.  Inside an article nothing
+more is left out.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,8 +28,10 @@ BLOCK = frozenset("""address article aside blockquote body caption center dd det
     footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre search section summary table tbody td tfoot th
     thead tr ul""".split())
 HEADING = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Blocks of prose, which are no lists of links even if they hold nothing else.
+PROSE = HEADING | frozenset("p blockquote article main".split())
 #: Elements that never belong to an article.
-BOILERPLATE_TAGS = frozenset("""head script style noscript template nav aside footer form button select textarea iframe object svg canvas
+BOILERPLATE_TAGS = frozenset("""head script style noscript template nav aside footer button select textarea iframe object svg canvas
     video audio menu dialog search input label datalist map""".split())
 #: Names in class, id or role that mark what surrounds an article, alone or joined with each other as in "cookie-notice".
 BOILERPLATE_WORDS = frozenset("""ad ads adbox advert adverts advertisement advertising adsense sponsor sponsored promo promotion promoted banner
@@ -43,8 +47,8 @@ SHARES = (1.0, 1.0, 0.5, 1 / 3, 0.25, 0.2)
 
 _TOKEN = re.compile(r"""<!--(?:(?s:.*?)-->|(?s:.*)\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(?:>|\Z)""", re.X)
-_MARKS = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_INVISIBLE = re.compile(r"display\s*:\s*none", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -53,6 +57,8 @@ class _Page:
 
     def __init__(self, source: str):
         self.tag, self.parent, self.last, self.noise, self.named = ["#root"], [0], [0], [False], [frozenset()]
+        self.block = [0]  # the nearest element around each, or itself, that isn't inline
+        self.open = Counter(self.tag)
         self.runs: list[tuple[int, int, str]] = []
         open_, block, at = [0], 0, 0
         while at < len(source):
@@ -69,13 +75,13 @@ class _Page:
             if tag in BLOCK:
                 block += 1
             if token[1] or token[4]:
-                if any(self.tag[n] == tag for n in reversed(open_)):
+                if self.open[tag]:
                     while self.tag[open_[-1]] != tag:
                         self._close(open_)
                     self._close(open_)
                 continue
             ended, stop = ENDED_BY.get(tag, ({"p"}, {"button", "table", "td", "th", "li", "object"}) if tag in BLOCK else ((), ()))
-            for depth in range(len(open_) - 1, 0, -1):
+            for depth in range(len(open_) - 1, 0, -1) if any(self.open[t] for t in ended) else ():
                 name = self.tag[open_[depth]]
                 if name in ended:
                     while len(open_) > depth:
@@ -91,8 +97,11 @@ class _Page:
             self.parent.append(open_[-1])
             self.last.append(0)
             attributes = token[3] or token[6] or ""
-            self.noise.append(tag in BOILERPLATE_TAGS or bool(attributes and _HIDDEN.search(attributes)))
-            self.named.append(self._boilerplate_names(attributes))
+            hidden, named = self._described(attributes) if attributes else (False, frozenset())
+            self.noise.append(tag in BOILERPLATE_TAGS or hidden)
+            self.named.append(named)
+            self.block.append(len(self.tag) - 1 if tag in BLOCK else self.block[open_[-1]])
+            self.open[tag] += 1
             open_.append(len(self.tag) - 1)
             if tag in RAW:
                 close = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(source, at)
@@ -102,18 +111,23 @@ class _Page:
             self._close(open_)
 
     def _close(self, open_: list[int]) -> None:
+        self.open[self.tag[open_[-1]]] -= 1
         self.last[open_.pop()] = len(self.tag) - 1
 
     @staticmethod
-    def _boilerplate_names(attributes: str) -> frozenset[str]:
-        """Those of class, id and role that hold a name made of boilerplate words only."""
-        found = set()
-        for m in _MARKS.finditer(attributes):
-            for name in (m[2] or m[3] or m[4] or "").split():
-                words = _WORD.findall(name)
-                if words and all(w.lower() in BOILERPLATE_WORDS for w in words):
-                    found.add(m[1].lower())
-        return frozenset(found)
+    def _described(attributes: str) -> tuple[bool, frozenset[str]]:
+        """Whether an element is hidden, and which of class, id and role hold a name made of boilerplate words only."""
+        hidden, found = False, set()
+        for m in _ATTRIBUTE.finditer(attributes):
+            name, value = m[1].lower(), m[2] or m[3] or m[4] or ""
+            if name in ("class", "id", "role"):
+                for part in value.split():
+                    words = _WORD.findall(part)
+                    if words and all(w.lower() in BOILERPLATE_WORDS for w in words):
+                        found.add(name)
+            elif name == "hidden" or name == "aria-hidden" and value.lower() == "true" or name == "style" and _INVISIBLE.search(value):
+                hidden = True
+        return hidden, frozenset(found)
 
 
 def _marked_by_name(page: _Page) -> list[bool]:
@@ -126,7 +140,7 @@ def _marked_by_name(page: _Page) -> list[bool]:
     tag, parent, count = page.tag, page.parent, len(page.tag)
     whole = "article" if "article" in tag else "main"
     inside, prose = [t == whole for t in tag], [t == "p" for t in tag]
-    gone = [n and t != "form" for t, n in zip(tag, page.noise)]  # a form may surround the article
+    gone = page.noise[:]
     named = [False] * count
     for n in range(1, count):
         up = parent[n]
@@ -167,25 +181,30 @@ def main_text(source: str) -> str:
         marked = page.noise[n] or named[n] and not article[n] or tag[n] == "header" and not inside[n]
         out[n] = out[up] or marked and not holds[n] and tag[n] not in ("html", "body")
 
+    size = [0] * count
+    for node, _, text in page.runs:
+        size[node] += 0 if out[node] else len(text.strip())
+    for n in range(count - 1, 0, -1):
+        size[parent[n]] += size[n]
+    for n in range(1, count):
+        if tag[n] == "form" and not holds[n] and 2 * size[n] <= size[0]:
+            out[n:page.last[n] + 1] = [True] * (page.last[n] + 1 - n)
+
     blocks: dict[int, list[tuple[int, str]]] = {}
     for node, block, text in page.runs:
         if not out[node]:
             blocks.setdefault(block, []).append((node, text))
-    length, linked, links, points = [0] * count, [0] * count, [0] * count, [0.0] * count
-    for n in range(count):
-        links[n] = int(tag[n] == "a" and not out[n])
+    length, linked, points = [0] * count, [0] * count, [0.0] * count
+    links = [int(t == "a" and not o) for t, o in zip(tag, out)]
     clean: list[tuple[int, str]] = []
     for runs in blocks.values():
         text = " ".join("".join(t for _, t in runs).split())
         if not text:
             continue
-        owner = next(n for n, t in runs if t.strip())
+        owner = page.block[next(n for n, t in runs if t.strip())]
         for n, t in runs:
-            size = len(t.strip())
-            length[n] += size
-            linked[n] += size * link[n]
-        while owner and tag[owner] not in BLOCK:
-            owner = parent[owner]
+            length[n] += len(t.strip())
+            linked[n] += len(t.strip()) * link[n]
         clean.append((owner, text))
         worth, n = 1 + text.count(",") + min(len(text) / 100, 3), owner
         for place, share in enumerate(SHARES):
@@ -200,27 +219,24 @@ def main_text(source: str) -> str:
         for total in (length, linked, links):
             total[parent[n]] += total[n]
     density = [b / a if a else 0.0 for a, b in zip(length, linked)]
-    score = [p * (1 - d) for p, d in zip(points, density)]
-    best = max(range(count), key=score.__getitem__)
+    best = max(range(count), key=lambda n: points[n] * (1 - density[n]))
 
-    whole = None
-    n = best
+    whole, n = 0, best
     while n:  # the outermost article around the best container, or else the main element
-        if article[n] and (whole is None or tag[n] == "article" or tag[whole] == "main"):
+        if article[n] and (not whole or tag[n] == "article" or tag[whole] == "main"):
             whole = n
         n = parent[n]
-    if whole is not None:
-        chosen = [whole]
-    else:
-        chosen = [best]
-        for n in range(1, count):
-            if best and n != best and parent[n] == parent[best] and not out[n]:
-                prose = tag[n] in HEADING or tag[n] == "p" and density[n] < 0.25
-                if prose or score[n] >= max(3, 0.2 * score[best]):
-                    chosen.append(n)
-    lists = [n for n in range(1, count) if links[n] >= 3 and density[n] > 0.8 and n not in chosen and tag[n] in BLOCK]
-    within = lambda n, roots: any(r <= n <= page.last[r] for r in roots)
-    return "\n\n".join(text for owner, text in clean if within(owner, chosen) and not within(owner, lists))
+    while not whole and best and length[parent[best]] == length[best]:  # alone in what surrounds it
+        best = parent[best]
+    # Without an article, menus can lie beside the best container, or in it if that is the whole page.
+    beside = not whole and tag[best] not in ("#root", "html", "body")
+    kept, listed = [False] * count, [False] * count
+    for n in range(count):
+        up = parent[n]
+        kept[n] = n == (whole or best) or n > 0 and (kept[up] or beside and up == parent[best])
+        menu = links[n] >= 3 and density[n] > 0.8 and tag[n] in BLOCK and tag[n] not in PROSE
+        listed[n] = not whole and (listed[up] or menu and n != best and (up == parent[best] or not beside))
+    return "\n\n".join(text for owner, text in clean if kept[owner] and not listed[owner])
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

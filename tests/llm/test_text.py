@@ -173,6 +173,30 @@ def test_names_alone_never_remove_the_article(source, text):
     assert html_text.main_text(source) == text
 
 
+LINKS = '<ul><li><a href="/1">First</a><li><a href="/2">Second</a><li><a href="/3">Third</a></ul>'
+NAMES = '<p><a href="/a">Ada</a>, <a href="/b">Bo</a>, <a href="/c">Cy</a></p>'
+
+
+@pytest.mark.parametrize("source, text", [
+    ('<form id="aspnetForm"><div class="menu">Menu</div><div><p>All of the text.</p></div></form>', "All of the text."),
+    ("<p>A text to read, before a form.</p><form><p>Your name:</p><input></form>", "A text to read, before a form."),
+    ('<article class="mt-2 hidden md:block"><p>One.</p></article>', "One."), ('<div title="The hidden life"><p>One.</p></div>', "One."),
+    ('<p>One.</p><p hidden>Two.</p><p style="color:red; display: none">Three.</p><div data-hidden="no">Four.</div>', "One.\n\nFour."),
+    (f"<article><p>One.</p>{NAMES}<h2>References</h2>{LINKS}</article>", "One.\n\nAda, Bo, Cy\n\nReferences\n\nFirst\n\nSecond\n\nThird"),
+    (f"<div>{LINKS}<div><p>{'A long text, in parts. ' * 9}</p></div>{NAMES}<div>Short end.</div><blockquote>Said.</blockquote><ul><li>Item</ul></div>",
+     f"{('A long text, in parts. ' * 9).strip()}\n\nAda, Bo, Cy\n\nShort end.\n\nSaid.\n\nItem"),
+    (f"<body>{LINKS}<p>One.</p><p>Two.</p></body>", "One.\n\nTwo.")])
+def test_nothing_but_boilerplate_is_left_out(source, text):
+    assert html_text.main_text(source) == text
+
+
+def test_malformed_pages_take_linear_time():
+    import time
+    begun = time.process_time()
+    assert html_text.main_text("<b>" * 60_000 + "text" + "</i>" * 140_000 + "<td></td>" * 20_000 + "<br>more " * 20_000)[:4] == "text"
+    assert time.process_time() - begun < 5
+
+
 def test_pages_without_html(spark):
     df = spark.createDataFrame([(1, None), (2, "")], "page_id long, html string")
     assert {tuple(r) for r in html_text.extract_main_text(df).collect()} == {(1, "", 0), (2, "", 0)}
