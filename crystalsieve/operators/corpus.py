@@ -3,19 +3,22 @@
 A listing may name one path several times: verbatim repeats, and newer
 versions written later.  The current version of a path is the row with the
 greatest ``modified``; among rows tied on it, the one whose content is greatest
-in byte order.  One aggregation keyed on ``path`` picks it, with map-side
-partial aggregation, so repeats collapse before the shuffle.
+in byte order.
+
+Most paths are listed once.  For the others, small facts about each row tell which
+one is current, and the row's place in storage (its file and its number there) is kept.
+The scan then skips the outdated rows, so the files' bytes stay where they are read and
+whatever is derived from them is derived once for each path.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crystalsieve.functions.text import after_last, before_first, before_last
-
+from crystalsieve.session import checkpoint_root
 
 # (path, modified) pairs up to this number are broadcast: some 30 MB at 150 bytes a pair.
 BROADCAST_KEYS = 200_000
@@ -27,18 +30,6 @@ def version_key(content) -> F.Column:
                     F.crc32(content).alias("c"))
 
 
-def current_versions(files: DataFrame) -> DataFrame:
-    """One row per path: its current version and the number of distinct versions.
-
-    Input columns: path, modified, length, content.  Output: path, modified,
-    size_bytes, content, versions.
-    """
-    version = F.struct("modified", version_key(F.col("content")).alias("k"))
-    return files.groupBy("path").agg(
-        F.max(F.struct("modified", "content", "length")).alias("v"), F.size(F.collect_set(version)).alias("versions")
-    ).select("path", "v.modified", F.col("v.length").alias("size_bytes"), "v.content", "versions")
-
-
 def rows_at(files: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``files`` that agree with a row of ``keys`` in all of its columns, nulls included.
 
@@ -50,33 +41,52 @@ def rows_at(files: DataFrame, keys: DataFrame) -> DataFrame:
     return files.join(wanted, [F.col(c).eqNullSafe(F.col(f"wanted_{c}")) for c in keys.columns], "left_semi")
 
 
-def current_facts(files: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """What ``derive`` finds in the current version of every path, without shuffling the files' bytes.
+def with_places(files: DataFrame) -> DataFrame | None:
+    """``files`` with the column place, the input file and row number of each row; None where rows have no such place."""
+    try:
+        return files.select("*", F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("place"))
+    except AnalysisException:
+        return None
+
+
+def repeated_paths(placed: DataFrame) -> DataFrame:
+    """Rows (path, place, versions) for paths listed more than once: the place of the current row, and how many versions differ.
+
+    Only fingerprints of the bytes are compared, but for different contents of one path and instant.
+    """
+    checkpoint_root(placed.sparkSession)
+    facts = placed.select("path", "modified", "place", version_key(F.col("content")).alias("k"))
+    by_time = facts.groupBy("path", "modified").agg(
+        F.count(F.lit(1)).alias("n"), F.size(F.collect_set("k")).alias("contents"), F.min("place").alias("place"))
+    repeated = by_time.groupBy("path").agg(
+        F.sum("n").alias("n"), F.sum("contents").cast("int").alias("versions"),
+        F.max(F.struct("modified", "contents", "place")).alias("latest")).where("n > 1").checkpoint()
+    tied = repeated.where("latest.contents > 1").select("path", "latest.modified")
+    if tied.isEmpty():
+        return repeated.select("path", "latest.place", "versions")
+    greatest = rows_at(placed, tied).groupBy(F.col("path").alias("tied_path")).agg(F.max_by("place", F.struct("content", "place")).alias("decided"))
+    return repeated.join(greatest, F.col("path").eqNullSafe(F.col("tied_path")), "left").select(
+        "path", F.coalesce("decided", "latest.place").alias("place"), "versions")
 
-    ``derive`` gets rows of path, modified, size_bytes, content and k (a fingerprint of
-    the bytes), sometimes with more columns, and returns one row for each with all of
-    these but ``content``, which it may keep, and its own.  It runs where the files are
-    read; only its result is shuffled.  Bytes are compared for those (path, modified)
-    pairs alone that are listed more than once.
 
-    Output: path, modified, size_bytes, versions and the columns that ``derive`` adds.
+def current_versions(files: DataFrame) -> DataFrame:
+    """One row per path: its current version and the number of distinct versions.
+
+    Input columns: path, modified, length, content.  Output: path, modified,
+    size_bytes, content, versions.  Rows read from Parquet files stay where they are
+    read, as long as the paths listed more than once are few enough to broadcast.
     """
-    listed = files.select("path", "modified", F.col("length").alias("size_bytes"), "content",
-                          version_key(F.col("content")).alias("k"))
-    found = derive(listed).drop("content")
-    names = [c for c in found.columns if c not in ("path", "modified", "k")]
-    latest = found.groupBy("path").agg(
-        F.max(F.struct("modified", F.struct(*names).alias("facts"))).alias("v"),
-        F.size(F.collect_set(F.struct("modified", "k"))).alias("versions"))
-    repeated = files.groupBy("path", "modified").count().where("count > 1").select("path", "modified")
-    compared = derive(rows_at(listed, repeated).withColumn("bytes", F.col("content"))).groupBy("path").agg(
-        F.max(F.struct("modified", "bytes", F.struct(*names).alias("facts"))).alias("w")).select(
-        F.col("path").alias("repeated_path"), "w.modified", "w.facts")
-    exact = [F.col("path").eqNullSafe(F.col("repeated_path")), F.col("v.modified").eqNullSafe(F.col("modified"))]
-    facts = F.when(F.col("facts").isNotNull(), F.col("facts")).otherwise(F.col("v.facts"))
-    return latest.join(compared, exact, "left").select(
-        "path", F.col("v.modified").alias("modified"), "versions", facts.alias("f")).select(
-        "path", "modified", "versions", "f.*")
+    placed = with_places(files)
+    if placed is None:
+        version = F.struct("modified", version_key(F.col("content")).alias("k"))
+        return files.groupBy("path").agg(
+            F.max(F.struct("modified", "content", "length")).alias("v"), F.size(F.collect_set(version)).alias("versions")
+        ).select("path", "v.modified", F.col("v.length").alias("size_bytes"), "v.content", "versions")
+    repeated = repeated_paths(placed).select(F.col("path").alias("repeated_path"), F.col("place").alias("current"), F.col("versions").alias("found"))
+    if repeated.count() <= BROADCAST_KEYS:
+        repeated = F.broadcast(repeated)
+    return placed.join(repeated, F.col("path").eqNullSafe(F.col("repeated_path")), "left").where("current IS NULL OR place = current").select(
+        "path", "modified", F.col("length").alias("size_bytes"), "content", F.coalesce("found", F.lit(1)).alias("versions"))
 
 
 def with_location(df: DataFrame, path_col: str = "path") -> DataFrame:
@@ -87,7 +97,7 @@ def with_location(df: DataFrame, path_col: str = "path") -> DataFrame:
 
 def list_files(files: DataFrame) -> DataFrame:
     """The corpus listed once, current versions only, 0-byte files included."""
-    cur = with_location(current_facts(files, lambda versions: versions))
+    cur = with_location(current_versions(files))
     return cur.select(
         "path", "source", "run", "name", "modified", "size_bytes",
         (F.col("size_bytes") == 0).alias("is_empty"), "versions",
@@ -96,7 +106,7 @@ def list_files(files: DataFrame) -> DataFrame:
 
 def empty_files(files: DataFrame) -> DataFrame:
     """Current paths whose current version has 0 bytes."""
-    cur = with_location(current_facts(files, lambda versions: versions))
+    cur = with_location(current_versions(files))
     return cur.where(F.col("size_bytes") == 0).select("path", "source", "run", "modified")
 
 

@@ -75,10 +75,7 @@ def empty_files(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- parsing and structure transforms -------------------------------------------------------------
 
 def parse_structures_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    def parsed(versions: DataFrame) -> DataFrame:
-        kept = [c for c in versions.columns if c not in ("path", "content")]
-        return parse_structures(versions).select(*kept, *STRUCTURE_COLUMNS)
-    return corpus.current_facts(_files(spark, data_dir), parsed).select(*STRUCTURE_COLUMNS)
+    return _structures(spark, data_dir).select(*STRUCTURE_COLUMNS)
 
 
 def split_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +168,7 @@ def overlapping_atoms_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.encoding_audit(corpus.current_facts(_files(spark, data_dir), audits.with_encoding))
+    return audits.encoding_audit(audits.with_encoding(_current(spark, data_dir)))
 
 
 def element_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,8 +182,7 @@ def space_group_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- duplicates -------------------------------------------------------------------------------------
 
 def exact_duplicate_content(spark: SparkSession, data_dir: str) -> DataFrame:
-    return duplicates.exact_duplicate_content(
-        corpus.current_facts(_files(spark, data_dir), duplicates.with_content_key))
+    return duplicates.exact_duplicate_content(duplicates.with_content_key(_current(spark, data_dir)))
 
 
 def unordered_duplicate_structures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,8 +190,7 @@ def unordered_duplicate_structures(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def checkpoint_copy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return duplicates.checkpoint_copy_audit(
-        corpus.current_facts(_files(spark, data_dir), duplicates.with_content_key))
+    return duplicates.checkpoint_copy_audit(duplicates.with_content_key(_current(spark, data_dir)))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,13 +203,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- runs -------------------------------------------------------------------------------------------
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    elements, models = _elements(spark, data_dir), _models(spark, data_dir, [1])
-
-    def scored(versions: DataFrame) -> DataFrame:
-        kept = [c for c in versions.columns if c != "content"]
-        return score_structures(parse_structures(versions), elements, models, 1).select(
-            *kept, "ok", "flagged", "outcome", "prediction")
-    return runs.run_summary(corpus.current_facts(_files(spark, data_dir), scored))
+    return runs.run_summary(_scored(spark, data_dir))
 
 
 def orphan_run_directories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,7 +281,7 @@ def error_trend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reprocess_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnose.reprocess_queue(
-        _diagnosed(spark, data_dir), corpus.current_facts(_files(spark, data_dir), diagnose.with_marker))
+        _diagnosed(spark, data_dir), diagnose.with_marker(_current(spark, data_dir)))
 
 
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crystalsieve import queries as q
-from crystalsieve.operators import audits, corpus, duplicates
+from crystalsieve.operators import corpus
 from crystalsieve.operators.elements import ElementTable
 from crystalsieve.operators.structures import parse_structures
 from crystalsieve.plans import jobs
@@ -25,41 +25,32 @@ def test_tied_versions_are_decided_by_their_bytes(spark):
             (None, new, b"p"), (None, new, b"qq"), ("e", new, b"1"), ("e", old, b"22"), ("e", old, b"3")]
     files = spark.createDataFrame([(p, m, len(c), bytearray(c)) for p, m, c in rows],
                                   "path string, modified timestamp_ntz, length bigint, content binary")
-    facts = corpus.current_facts(files, lambda f: f.withColumn("text", F.col("content").cast("string")))
-    got = {r["path"]: (r["modified"], r["size_bytes"], r["text"], r["versions"]) for r in facts.collect()}
-    assert got == {"a": (new, 1, "b", 3), "b": (old, 1, "x", 1), "c": (new, 0, "", 1), "d": (None, 2, "nn", 2),
-                   None: (new, 2, "qq", 2), "e": (new, 1, "1", 3)}
+    stored = os.path.join(tempfile.mkdtemp(prefix="listing-"), "cif_files.parquet")
+    files.repartition(3).write.parquet(stored)
+    for listing in (files, spark.read.parquet(stored), spark.read.parquet(stored).where("length >= 0")):
+        current = corpus.current_versions(listing).withColumn("text", F.col("content").cast("string"))
+        got = {r["path"]: (r["modified"], r["size_bytes"], r["text"], r["versions"]) for r in current.collect()}
+        assert got == {"a": (new, 1, "b", 3), "b": (old, 1, "x", 1), "c": (new, 0, "", 1), "d": (None, 2, "nn", 2),
+                       None: (new, 2, "qq", 2), "e": (new, 1, "1", 3)}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_facts_agree_with_whole_versions(spark, data_root, folder):
+def test_skipping_outdated_rows_equals_grouping_whole_files(spark, data_root, folder, monkeypatch):
     files = read_table(spark, os.path.join(data_root, folder), "cif_files")
-    for derive in (audits.with_encoding, duplicates.with_content_key):
-        facts = corpus.current_facts(files, derive)
-        whole = derive(corpus.current_versions(files)).select(*facts.columns)
-        assert facts.exceptAll(whole).count() == whole.exceptAll(facts).count() == 0
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_parsing_before_choosing_versions_changes_nothing(spark, data_root, folder):
-    data = os.path.join(data_root, folder)
-    whole = parse_structures(corpus.current_versions(read_table(spark, data, "cif_files")))
-    parsed = q.parse_structures_query(spark, data)
-    expected = whole.select(*parsed.columns)
-    assert parsed.exceptAll(expected).count() == expected.exceptAll(parsed).count() == 0
-    counts = ["run", "n_files", "n_empty", "n_ok", "n_flagged", "first_modified", "last_modified"]
-    summary = q.run_summary(spark, data).select(*counts)
-    by_hand = whole.groupBy(F.expr("substring_index(path, '/', size(split(path, '/')) - 1)").alias("run")).agg(
-        F.count("*"), F.count_if(F.col("size_bytes") == 0), F.count_if("ok"), F.count_if("flagged"),
-        F.min("modified"), F.max("modified"))
-    assert sorted(map(tuple, summary.collect())) == sorted(map(tuple, by_hand.collect()))
+    current = corpus.current_versions(files)
+    monkeypatch.setattr(corpus, "BROADCAST_KEYS", 0)
+    joined = corpus.current_versions(files)
+    monkeypatch.setattr(corpus, "with_places", lambda _: None)
+    grouped = corpus.current_versions(files)
+    for found in (current, joined):
+        assert found.exceptAll(grouped).count() == grouped.exceptAll(found).count() == 0
 
 
 def test_no_bytes_in_an_exchange(spark, sf001, capsys):
-    for query in (q.list_files, q.empty_files, q.encoding_audit, q.exact_duplicate_content):
+    for query in (q.list_files, q.exact_duplicate_content, q.parse_structures_query, q.composition, q.predict_moments, q.run_summary):
         query(spark, sf001).explain("formatted")
         plan = capsys.readouterr().out
-        moved = [part.split("\n\n")[0] for part in plan.split(") Exchange\n")[1:]]
+        moved = [part.split("\n\n")[0] for part in plan.split("Exchange\n")[1:]]
         assert moved and not any("content#" in m for m in moved)
 
 
