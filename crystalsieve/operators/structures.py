@@ -98,7 +98,7 @@ def parse_structures(files: DataFrame) -> DataFrame:
     reason = (F.when(empty, "empty").when(no_cell, "no_cell").when(bad_angles, "bad_angles")
               .when(no_sites, "no_sites"))
     detail = F.concat_ws(
-        "; ",
+        "\n",
         F.when(empty, F.lit("file is empty (0 bytes)")),
         F.when(~empty & no_cell, F.concat(F.lit("cell value missing: "),
                                           F.array_join("cell_missing", ", "))),

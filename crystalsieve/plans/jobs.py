@@ -20,7 +20,8 @@ from crystalsieve.operators.structures import parse_structures
 from crystalsieve.plans.repair import repair
 from crystalsieve.session import job_dir
 from crystalsieve.sources import sinks, xyz
-from crystalsieve.sources.cif_writer import render_cif, write_text_files
+from crystalsieve.sources.cif_writer import render_cif
+from crystalsieve.sources.files import scan_files, write_files
 from crystalsieve.functions.cif import CELL_TAGS
 from crystalsieve.sources.tables import read_table
 
@@ -33,21 +34,31 @@ def _out(spark, out_dir, name):
 
 # -- predict ------------------------------------------------------------------------------------
 
-def predict_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, model_id: int = 1) -> DataFrame:
-    """Read the corpus (0-byte files included), parse once, score, write predictions and failures."""
-    out = _out(spark, out_dir, "predict")
-    files = read_table(spark, data_dir, "cif_files")
-    structures = parse_structures(corpus.current_versions(files))
-    elements = ElementTable(read_table(spark, data_dir, "elements"))
-    models = chemistry.LinearModels(read_table(spark, data_dir, "model_terms"), [model_id])
-    scored = score_structures(structures, elements, models, model_id)
-    scored.write.mode("overwrite").parquet(f"{out}/scored")
+def predict_files(spark: SparkSession, current: DataFrame, elements: DataFrame, model_terms: DataFrame, out: str,
+                  model_id: int = 1) -> DataFrame:
+    """Parse and score each of ``current`` (path, size_bytes, content) once; write predictions and failures under ``out``."""
+    models = chemistry.LinearModels(model_terms, [model_id])
+    score_structures(parse_structures(current), ElementTable(elements), models, model_id).write.mode("overwrite").parquet(f"{out}/scored")
     table = spark.read.parquet(f"{out}/scored")
     sinks.write_predictions(table.where(F.col("outcome") == "predicted"), f"{out}/predictions")
     sinks.write_errors(table.where(F.col("outcome") == "failed"), f"{out}/errors", f"{out}/errors_debug")
     return table.select("path", "source", "outcome", "formula", "n_atoms", "prediction", "stage", "message")
 
 
+def predict_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, model_id: int = 1) -> DataFrame:
+    """Read the corpus (0-byte files included), parse once, score, write predictions and failures."""
+    current = corpus.current_versions(read_table(spark, data_dir, "cif_files"))
+    return predict_files(spark, current, read_table(spark, data_dir, "elements"), read_table(spark, data_dir, "model_terms"),
+                         _out(spark, out_dir, "predict"), model_id)
+
+
+def predict_folder(spark: SparkSession, root: str, elements: DataFrame, model_terms: DataFrame, out_dir: str | None = None,
+                   model_id: int = 1) -> DataFrame:
+    """Predict for every ``*.cif`` file at any depth below the folder ``root``, as ``predict_job`` does for a listing."""
+    files = scan_files(spark, root).withColumnRenamed("length", "size_bytes")
+    return predict_files(spark, files, elements, model_terms, _out(spark, out_dir, "predict_folder"), model_id)
+
+
 # -- diagnose -----------------------------------------------------------------------------------
 
 def diagnose_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -198,7 +209,7 @@ def xyz_to_cif_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     cell = [(F.col(k), v) for k, v in CELL_TAGS.items()]
     text = render_cif(F.lit("image0"), cell, F.lit("P 1"), F.array(F.lit("x, y, z")), sites)
     rendered = structs.select("path", "frame", cif_path.alias("out_path"), text.alias("text"))
-    write_text_files(rendered, f"{out}/files")
+    write_files(rendered, f"{out}/files")
     result = frame_rows.join(structs.select("path", "frame", "a", "b", "c", "alpha", "beta", "gamma",
                                             F.size("sites").alias("n_atoms")), ["path", "frame"], "left")
     result = result.select("path", "frame", cif_path.alias("cif_path"), "ok", "a", "b", "c", "alpha", "beta",
@@ -237,7 +248,7 @@ def clean_structures_export(spark: SparkSession, data_dir: str, out_dir: str | N
                    _site_structs(F.col("canonical"))).alias("text"))
     rendered.write.mode("overwrite").parquet(f"{out}/cleaned")
     table = spark.read.parquet(f"{out}/cleaned")
-    write_text_files(table.withColumnRenamed("clean_path", "out_path"), f"{out}/files")
+    write_files(table.withColumnRenamed("clean_path", "out_path"), f"{out}/files")
     return table.select("path", "clean_path", "elements_in_order", "n_sites")
 
 

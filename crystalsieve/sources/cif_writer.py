@@ -1,16 +1,11 @@
-"""Render structures as CIF text and write one file per structure.
+"""Render structures as CIF text.
 
 Numbers are written with Spark's shortest round-trip text for doubles, so
-parsing an exported file gives back the same values.  Files are written by
-``foreachPartition`` on the executors; each task writes only its own rows.
+parsing an exported file gives back the same values.
 """
 
 from __future__ import annotations
 
-import os
-import re
-
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LABEL_TAG = "_atom_site_label"
@@ -19,9 +14,16 @@ SITE_HEADER = ("_atom_site_type_symbol", LABEL_TAG, "_atom_site_symmetry_multipl
 
 
 def _quote(value: F.Column) -> F.Column:
-    """Quote a value when it is empty, holds whitespace or starts like a tag or keyword."""
-    needs = (value == "") | value.rlike(r"\s") | value.rlike(r"^(?:_|'|\"|;|#|\$|data_|loop_)")
-    return F.when(value.isNull(), F.lit("?")).when(needs, F.concat(F.lit("'"), value, F.lit("'"))).otherwise(value)
+    """Quote a value where it isn't a plain word, with a quote that it doesn't hold before white space or its end.
+
+    A value that holds both kinds, or a line break, becomes a text field.
+    """
+    plain = value.rlike(r"^[^\s_'\"#$;\[\]][^\s]*$") & ~value.rlike(r"(?i)^(?:data_|loop_|save_|stop_|global_|[?.]$)")
+    broken = value.contains("\n")
+    return (F.when(value.isNull(), F.lit("?")).when(plain, value)
+            .when(~broken & ~value.contains("'"), F.concat(F.lit("'"), value, F.lit("'")))
+            .when(~broken & ~value.contains('"'), F.concat(F.lit('"'), value, F.lit('"')))
+            .otherwise(F.concat(F.lit("\n;"), value, F.lit("\n;\n"))))
 
 
 def _num(value: F.Column) -> F.Column:
@@ -60,25 +62,3 @@ def render_cif(block: F.Column, cell: list, space_group: F.Column, symops: F.Col
         F.when(labelled, F.lit(_loop_header(SITE_HEADER))).otherwise(F.lit(_loop_header(h for h in SITE_HEADER if h != LABEL_TAG))), site_lines,
     ]
     return F.concat(F.concat_ws("\n", *parts), F.lit("\n"))
-
-
-def write_text_files(df: DataFrame, root: str, path_col: str = "out_path", text_col: str = "text") -> None:
-    """Write each row's text to ``root/<path_col>``; tasks write their own rows only.
-
-    ``root`` is a folder that all executors see under the same path.  A path that leads
-    out of it fails the job before anything is written to that path.
-    """
-    if "://" in root and not root.startswith("file:"):
-        raise ValueError(f"single files can only be written to a mounted folder, not to {root}")
-    base = os.path.abspath(re.sub("^file:/*", "/", root))
-
-    def write_partition(rows):
-        for row in rows:
-            target = os.path.abspath(os.path.join(base, row[path_col]))
-            if not target.startswith(base + os.sep):
-                raise ValueError(f"{row[path_col]} leads out of the output folder")
-            os.makedirs(os.path.dirname(target), exist_ok=True)
-            with open(target, "w", encoding="utf-8", newline="\n") as fh:
-                fh.write(row[text_col])
-
-    df.select(path_col, text_col).foreachPartition(write_partition)

@@ -13,7 +13,6 @@ from crystalsieve.operators.elements import ElementTable
 from crystalsieve.operators.structures import parse_structures
 from crystalsieve.plans import jobs
 from crystalsieve.plans.gate import gate_job
-from crystalsieve.sources.cif_writer import write_text_files
 from crystalsieve.sources.tables import read_table
 
 
@@ -71,11 +70,3 @@ def test_repaired_structures_are_merged_by_path(spark, sf001):
     repaired = status.where("status = 'repaired'")
     assert merged.join(repaired, "path").where("not flagged and size(symops) = n_operations").count() == repaired.count()
     assert spark.read.parquet(f"{out}/still_failed").count() == status.count() - repaired.count()
-
-
-def test_files_stay_inside_the_output_folder(spark):
-    out = tempfile.mkdtemp(prefix="texts-")
-    write_text_files(spark.createDataFrame([("a/b.cif", "x")], "out_path string, text string"), out)
-    assert open(os.path.join(out, "a", "b.cif")).read() == "x"
-    with pytest.raises(Exception, match="leads out of the output folder"):
-        write_text_files(spark.createDataFrame([("../b.cif", "x")], "out_path string, text string"), out)
