@@ -1,46 +1,21 @@
-"""CIF text to typed columns, written as built-in Spark expressions.
+"""CIF text to typed columns, a batch of files at a time.
 
-The text of one file is tokenised with a handful of regular expressions that
-the JVM evaluates row by row; no Python runs per file.  Two passes find every
-``_tag value`` pair (value on the tag's line, on the next line, or a ``;``
-text field) and every ``loop_`` with its header tags and value tokens.  Loop
-columns are always looked up by header name, so reordered loops parse alike.
+One regular expression splits a file into its words, quoted values, text fields and
+comments.  Tags then take the value that follows them, and loops are cut into columns,
+which are looked up by header name.  Numbers are checked and converted for all files of a
+batch together.
 """
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crystalsieve.functions.text import to_number, unquote
-
-# One "_tag value" pair.  Group 1 is the tag, group 2 the raw value: a quoted
-# string, a ';' text field, or a bare word that is not itself a tag or keyword.
-# Repeated groups are kept simple (lazy dot, no alternation inside a loop) so
-# Java's regex engine matches them iteratively: a recursive match per line
-# would overflow the thread stack on files with thousands of lines.
-TAG_VALUE_PATTERN = (
-    r"(?m)^[ \t]*(_\S+)(?:[ \t]+|[ \t]*\n[ \t]*)"
-    r"('[^'\n]*'|\"[^\"\n]*\"|;(?s:.*?)\n;|(?!_|loop_|data_|;)\S+)"
-)
-
-# One loop: group 1 holds its header lines, group 2 its value text, which runs
-# until the next line starting a tag, loop or data block, or the end.
-LOOP_PATTERN = (
-    r"(?m)^[ \t]*loop_[ \t]*\n((?:[ \t]*_\S+[ \t]*\n)+)"
-    r"((?s:.*?))(?=^[ \t]*(?:_|loop_|data_)|\z)"
-)
-
-# One value token inside a loop body.
-TOKEN_PATTERN = r"('[^'\n]*'|\"[^\"\n]*\"|\S+)"
-
-# The header of one loop, at the start of a match of LOOP_PATTERN.
-LOOP_HEADER_PATTERN = r"^[ \t]*loop_[ \t]*\n(?:[ \t]*_\S+[ \t]*\n)+"
-
-# A ';' text field from line start to line start.
-TEXT_FIELD_PATTERN = r"(?m)^;(?s:.*?)\n;"
-
-COMMENT_LINE_PATTERN = r"(?m)^[ \t]*#[^\n]*"
+from crystalsieve.functions.text import NUMBER_PATTERN, WARNING_MARKER
 
 CELL_TAGS = {
     "a": "_cell_length_a",
@@ -50,12 +25,22 @@ CELL_TAGS = {
     "beta": "_cell_angle_beta",
     "gamma": "_cell_angle_gamma",
 }
-CELL_FIELDS = tuple(CELL_TAGS)
 
-SPACE_GROUP_TAGS = ("_symmetry_space_group_name_H-M", "_space_group_name_H-M_alt")
-SPACE_GROUP_NUMBER_TAGS = ("_symmetry_Int_Tables_number", "_space_group_IT_number")
 SYMOP_TAGS = ("_symmetry_equiv_pos_as_xyz", "_space_group_symop_operation_xyz")
 
+# Single values by column; the last one given to any of the tags counts.
+TEXT_TAGS = {
+    "space_group": ("_symmetry_space_group_name_H-M", "_space_group_name_H-M_alt"),
+    "declared_formula_sum": ("_chemical_formula_sum",),
+    "declared_formula_structural": ("_chemical_formula_structural",),
+}
+NUMBER_TAGS = {
+    **{name: (tag,) for name, tag in CELL_TAGS.items()},
+    "space_group_number": ("_symmetry_Int_Tables_number", "_space_group_IT_number"),
+    "declared_volume": ("_cell_volume",),
+    "declared_z": ("_cell_formula_units_Z",),
+}
+
 SITE_COLUMNS = {
     "element": "_atom_site_type_symbol",
     "label": "_atom_site_label",
@@ -65,155 +50,116 @@ SITE_COLUMNS = {
     "z": "_atom_site_fract_z",
     "occupancy": "_atom_site_occupancy",
 }
-
-
-def strip_comments(text: Column) -> Column:
-    return F.regexp_replace(text, COMMENT_LINE_PATTERN, "")
-
-
-def tag_arrays(text: Column) -> tuple[Column, Column]:
-    """Tags and raw values of every ``_tag value`` pair, as two aligned arrays."""
-    return (F.regexp_extract_all(text, F.lit(TAG_VALUE_PATTERN), 1),
-            F.regexp_extract_all(text, F.lit(TAG_VALUE_PATTERN), 2))
-
-
-def tag_pairs(tags: Column, values: Column) -> Column:
-    """Array of struct<tag, value> in file order, values unquoted.
-
-    ``tags`` and ``values`` must be materialised columns: a lambda re-evaluates
-    any expression it references for every element.
-    """
-    return F.transform(F.arrays_zip(tags.alias("tag"), values.alias("raw")),
-                       lambda p: F.struct(p["tag"].alias("tag"), unquote(p["raw"]).alias("value")))
-
-
-def loop_texts(text: Column) -> Column:
-    """Header lines and body of every loop.
-
-    A text field counts as one unknown value here, so that prose which looks like
-    a loop isn't taken for one.
-    """
-    fields = F.when(F.contains(text, F.lit("\n;")), F.regexp_replace(text, TEXT_FIELD_PATTERN, "?")).otherwise(text)
-    return F.regexp_extract_all(fields, F.lit(LOOP_PATTERN), 0)
-
-
-def loop_parts(texts: Column) -> Column:
-    """Array of struct<h, b>: header and body of each of ``texts``."""
-    header = F.transform(texts, lambda t: F.struct(t.alias("t"), F.regexp_extract(t, LOOP_HEADER_PATTERN, 0).alias("h")))
-    return F.transform(header, lambda l: F.struct(l["h"].alias("h"), l["t"].substr(F.length(l["h"]) + 1, F.length(l["t"])).alias("b")))
-
-
-def loops(parts: Column) -> Column:
-    """Array of struct<tags array<string>, vals array<string>>, one per loop."""
-    return F.transform(
-        parts,
-        lambda l: F.struct(
-            F.regexp_extract_all(l["h"], F.lit(r"(_\S+)"), 1).alias("tags"),
-            F.transform(F.regexp_extract_all(l["b"], F.lit(TOKEN_PATTERN), 1), unquote).alias("vals"),
-        ),
-    )
-
-
-def reversed_tags(pairs: Column) -> Column:
-    """Tags of ``pairs`` from last to first, for ``last_value`` lookups."""
-    return F.reverse(F.transform(pairs, lambda p: p["tag"]))
-
-
-def last_value(pairs: Column, *tags: str, reversed_tags_col: Column | None = None) -> Column:
-    """The last value given to any of ``tags`` (a repeated tag keeps its last value).
-
-    With ``reversed_tags_col`` (see ``reversed_tags``, materialised) the lookup
-    is a native ``array_position`` scan instead of a lambda filter.
-    """
-    if reversed_tags_col is None:
-        hits = F.filter(pairs, lambda p: p["tag"].isin(*tags))
-        return F.try_element_at(hits, F.lit(-1))["value"]
-    positions = [F.array_position(reversed_tags_col, t) for t in tags]
-    first = positions[0] if len(positions) == 1 else F.least(*[F.when(p > 0, p) for p in positions])
-    index = F.when(first > 0, F.size(pairs) - first + 1)
-    return F.when(index.isNotNull(), F.try_element_at(pairs, index.cast("int"))["value"])
-
-
-def loop_with(loop_array: Column, *tags: str) -> Column:
-    """The first loop whose header holds any of ``tags``."""
-    def has_any(loop):
-        cond = F.array_contains(loop["tags"], tags[0])
-        for t in tags[1:]:
-            cond = cond | F.array_contains(loop["tags"], t)
-        return cond
-    return F.try_element_at(F.filter(loop_array, has_any), F.lit(1))
-
-
-def loop_rows(loop: Column) -> Column:
-    """Row numbers 0..n-1 of a loop; a last row cut short still counts."""
-    width = F.size(loop["tags"])
-    n_rows = F.when(width > 0, F.ceil(F.size(loop["vals"]) / width)).otherwise(0)
-    return F.when(n_rows > 0, F.sequence(F.lit(0), (n_rows - 1).cast("int"))).otherwise(
-        F.array().cast("array<int>"))
-
-
-def loop_cell(loop: Column, column_pos: Column, row: Column) -> Column:
-    """Value of one loop column (1-based header position) in one row, NULL when absent."""
-    width = F.size(loop["tags"])
-    return F.when(column_pos > 0, F.try_element_at(loop["vals"], (row * width + column_pos).cast("int")))
-
-
-def header_position(loop: Column, *tags: str) -> Column:
-    pos = F.array_position(loop["tags"], tags[0])
-    for t in tags[1:]:
-        pos = F.greatest(pos, F.array_position(loop["tags"], t))
-    return F.coalesce(pos, F.lit(0))
-
-
-def site_positions(site_loop: Column) -> Column:
-    """1-based header positions of the site columns (0 when absent)."""
-    return F.struct(*[header_position(site_loop, tag).alias(name) for name, tag in SITE_COLUMNS.items()])
-
-
-def site_rows(site_loop: Column, positions: Column) -> Column:
-    """All rows of the site loop as structs with typed fields.
-
-    ``site_loop`` and ``positions`` must be materialised columns.
-    """
-    def row(i):
-        raw = {name: loop_cell(site_loop, positions[name], i) for name in SITE_COLUMNS}
-        return F.struct(
-            raw["element"].alias("element"),
-            raw["label"].alias("label"),
-            to_number(raw["multiplicity"]).alias("multiplicity"),
-            to_number(raw["x"]).alias("x"),
-            to_number(raw["y"]).alias("y"),
-            to_number(raw["z"]).alias("z"),
-            F.coalesce(to_number(raw["occupancy"]), F.lit(1.0)).alias("occupancy"),
-        )
-    return F.transform(loop_rows(site_loop), row)
-
-
-def complete_sites(rows: Column) -> Column:
-    """Sites with a non-empty element and three finite coordinates."""
-    return F.filter(
-        rows,
-        lambda s: (F.length(s["element"]) > 0)
-        & s["x"].isNotNull() & s["y"].isNotNull() & s["z"].isNotNull(),
-    )
-
-
-def symop_loop(loop_array: Column) -> Column:
-    return loop_with(loop_array, *SYMOP_TAGS)
-
-
-def symop_list(pairs: Column, op_loop: Column) -> Column:
-    """Symmetry operations as written, from the operation loop or a single tag.
-
-    ``op_loop`` must be a materialised column (see ``symop_loop``).
-    """
-    pos = header_position(op_loop, *SYMOP_TAGS)
-    from_loop = F.filter(F.transform(loop_rows(op_loop), lambda i: loop_cell(op_loop, pos, i)),
-                         lambda v: v.isNotNull())
-    single = last_value(pairs, *SYMOP_TAGS)
-    return (F.when(op_loop.isNotNull(), from_loop)
-            .when(single.isNotNull(), F.array(single))
-            .otherwise(F.array().cast("array<string>")))
+_SITE_NUMBERS = ("multiplicity", "x", "y", "z", "occupancy")
+
+CONTENT_TYPE = (
+    "struct<flagged: boolean, block: string, "
+    + ", ".join(f"{name}: string" for name in TEXT_TAGS) + ", " + ", ".join(f"{name}: double" for name in NUMBER_TAGS)
+    + ", symops: array<string>, site_rows: array<struct<element: string, label: string, "
+    + ", ".join(f"{name}: double" for name in _SITE_NUMBERS) + ">>>")
+
+# A text field from line start to line start, a quoted value (its closing quote comes before
+# white space), a comment, or a bare word.
+_TOKEN = re.compile(r"""^;(?s:.*?)(?:\n;|\Z)|'(?:[^'\n]|'(?=\S))*+'(?!\S)|"(?:[^"\n]|"(?=\S))*+"(?!\S)|\#[^\n]*|\S+""", re.M)
+
+
+def _value(token: str) -> str | None:
+    """A token without its quotes; None for a text field that never ends."""
+    first = token[0]
+    if first == ";" and "\n" in token:
+        return token[1:-2].strip() if token.endswith("\n;") else None
+    return token[1:-1] if first in "'\"" and len(token) > 1 and token[-1] == first else token
+
+
+def _values(tokens: list[str]) -> list[str | None]:
+    return [_value(t) if t[0] in "'\";" else t for t in tokens]
+
+
+def read_tokens(text: str) -> tuple[str, dict[str, tuple[int, str]], list[tuple[list[str], list[str]]]]:
+    """The first block's name, each tag's last place and value, and the header and tokens of every loop."""
+    tokens = _TOKEN.findall(text)
+    if "#" in text:
+        tokens = [t for t in tokens if t[0] != "#"]
+    marks = [i for i, t in enumerate(tokens) if t[0] == "_" or t == "loop_" or t[:5] == "data_"]
+    marks.append(len(tokens))
+    block, single, loops, k = None, {}, [], 0
+    while k < len(marks) - 1:
+        at, k = marks[k], k + 1
+        token = tokens[at]
+        if token == "loop_":
+            start = at + 1
+            while start < len(tokens) and marks[k] == start and tokens[start][0] == "_":
+                start, k = start + 1, k + 1
+            loops.append((tokens[at + 1:start], tokens[start:marks[k]]))
+        elif token[0] != "_":
+            block = token[5:] if block is None else block
+        elif marks[k] > at + 1 and (value := _value(tokens[at + 1])) is not None:
+            single[token] = (at, value)
+    return block or "", single, loops
+
+
+def _column(loop: tuple[list[str], list[str]] | None, *tags: str) -> list[str | None] | None:
+    """The values of a loop's column, with None where the last row is cut short."""
+    for tag in tags:
+        if loop and tag in loop[0]:
+            width = len(loop[0])
+            found = _values(loop[1][loop[0].index(tag)::width])
+            return found + [None] * (-(-len(loop[1]) // width) - len(found))
+    return None
+
+
+def _numbers(texts: list[str | None]) -> pa.Array:
+    """Plain, finite decimal numbers; anything else is null."""
+    column = pa.array(texts, pa.string())
+    plain = pc.if_else(pc.match_substring_regex(column, NUMBER_PATTERN), column, None)
+    try:
+        numbers = pc.cast(pc.ascii_ltrim(plain, "+"), pa.float64())
+    except pa.ArrowInvalid:  # a number too large for a double
+        numbers = pa.array([t and float(t) for t in plain.to_pylist()], pa.float64())
+    return pc.if_else(pc.is_finite(numbers), numbers, None)
+
+
+def read_batch(contents: pa.Array) -> pa.StructArray:
+    """The fields of ``CONTENT_TYPE`` for each file; a null file counts as empty."""
+    last = lambda single, tags: max((single[t] for t in tags if t in single), default=(0, None))[1]
+    flagged, blocks, ops, row_ends = [], [], [], [0]
+    texts: dict[str, list] = {name: [] for name in (*TEXT_TAGS, *NUMBER_TAGS)}
+    sites: dict[str, list] = {name: [] for name in SITE_COLUMNS}
+    for content in contents.to_pylist():
+        text = (content or b"").decode("utf-8", "replace").removeprefix("\ufeff").replace("\r", "")
+        block, single, loops = read_tokens(text)
+        flagged.append(text.startswith(WARNING_MARKER))
+        blocks.append(block)
+        for name, tags in (*TEXT_TAGS.items(), *NUMBER_TAGS.items()):
+            texts[name].append(last(single, tags))
+        listed = _column(next((loop for loop in loops if not set(SYMOP_TAGS).isdisjoint(loop[0])), None), *SYMOP_TAGS)
+        ops.append([op for op in ([last(single, SYMOP_TAGS)] if listed is None else listed) if op is not None])
+        loop = next((loop for loop in loops if SITE_COLUMNS["x"] in loop[0]), None)
+        rows = -(-len(loop[1]) // len(loop[0])) if loop else 0
+        row_ends.append(row_ends[-1] + rows)
+        for name, tag in SITE_COLUMNS.items():
+            sites[name].extend(_column(loop, tag) or [None] * rows)
+    groups = [None if v is None else re.sub(r"\s", "", v) for v in texts["space_group"]]
+    columns = {name: _numbers(values) if name in _SITE_NUMBERS else pa.array(values, pa.string()) for name, values in sites.items()}
+    columns["occupancy"] = pc.fill_null(columns["occupancy"], 1.0)
+    fields = {"flagged": pa.array(flagged, pa.bool_()), "block": pa.array(blocks, pa.string())}
+    fields |= {name: pa.array(groups if name == "space_group" else texts[name], pa.string()) for name in TEXT_TAGS}
+    fields |= {name: _numbers(texts[name]) for name in NUMBER_TAGS}
+    fields["symops"] = pa.array(ops, pa.list_(pa.string()))
+    fields["site_rows"] = pa.ListArray.from_arrays(pa.array(row_ends, pa.int32()), pa.StructArray.from_arrays(list(columns.values()), names=list(columns)))
+    return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
+
+
+def cif_content(content: Column) -> Column:
+    """What a file's bytes say, as a struct of ``CONTENT_TYPE``."""
+    def read(contents: pa.Array) -> pa.Array:
+        return read_batch(contents)
+    return F.arrow_udf(read, CONTENT_TYPE)(content)
+
+
+def missing_cell_tags(cell: dict[str, Column]) -> Column:
+    """The tags of those cell parameters that have no number."""
+    return F.filter(F.array(*[F.when(cell[name].isNull(), F.lit(tag)) for name, tag in CELL_TAGS.items()]), lambda t: t.isNotNull())
 
 
 def volume_radicand(alpha: Column, beta: Column, gamma: Column) -> Column:

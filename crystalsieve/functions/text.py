@@ -23,33 +23,12 @@ def starts_with_marker(text: Column) -> Column:
     return text.startswith(WARNING_MARKER)
 
 
-def unquote(value: Column) -> Column:
-    """Strip CIF quotes or the ``;`` delimiters of a text field.
-
-    Most values are bare, so the first character is checked before any regex.
-    """
-    first = F.substring(value, 1, 1)
-    quoted = first.isin("'", '"') & (F.length(value) >= 2) & (F.substring(value, -1, 1) == first)
-    return (
-        F.when(first == ";",
-               F.regexp_replace(F.regexp_extract(value, r"(?s)^;(.*)\n;$", 1), r"^\s+|\s+$", ""))
-        .when(quoted, value.substr(F.lit(2), F.length(value) - 2))
-        .otherwise(value)
-    )
-
-
 def to_number(value: Column) -> Column:
     """A CIF value as a double, or NULL when it is not a plain, finite decimal number."""
     number = value.try_cast("double")
     return F.when(value.rlike(NUMBER_PATTERN) & (F.abs(number) < F.lit(float("inf"))), number)
 
 
-def to_int(value: Column) -> Column:
-    """A CIF value as an integer when it is a whole number (``4`` or ``4.0``)."""
-    number = to_number(value)
-    return F.when(number == F.floor(number), number.try_cast("int"))
-
-
 def share_percent(count: Column, total: Column) -> Column:
     """100 * count / total rounded half up to two decimals, in exact integer arithmetic."""
     numerator = F.lit(20000) * count.cast("long") + total.cast("long")

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crystalsieve.functions import cif
-from crystalsieve.functions.text import before_first, before_last, decode_text, starts_with_marker, to_number
+from crystalsieve.functions.stages import materialize
+from crystalsieve.functions.text import before_first, before_last, decode_text, starts_with_marker
 from crystalsieve.operators.corpus import normalize_path, rows_at
 from crystalsieve.session import checkpoint_root
 
@@ -62,24 +63,14 @@ def file_facts(files: DataFrame, keep_content: bool = False) -> DataFrame:
     Output: path, modified, length, flagged, missing_tags, k (a fingerprint of
     the bytes) and, with ``keep_content``, the content itself.
     """
-    text = decode_text(F.col("content"))
-    with_text = files.select("path", "modified", "length", "content", text.alias("_t"))
-    tags, values = cif.tag_arrays(cif.strip_comments(F.col("_t")))
-    staged = with_text.select("path", "modified", "length", "content",
-                              starts_with_marker(F.col("_t")).alias("flagged"),
-                              tags.alias("_tags"), values.alias("_raw"))
-    staged = staged.select("path", "modified", "length", "content", "flagged",
-                           cif.tag_pairs(F.col("_tags"), F.col("_raw")).alias("_pairs"))
-    missing = F.filter(
-        F.array(*[F.when(to_number(cif.last_value(F.col("_pairs"), t)).isNull(), F.lit(t))
-                  for t in cif.CELL_TAGS.values()]),
-        lambda t: t.isNotNull())
-    return staged.select(
-        "path", "modified", "length", "flagged",
+    read = files.select("path", "modified", "length", "content", cif.cif_content(F.col("content")).alias("_read"))
+    missing = cif.missing_cell_tags({name: F.col(f"_read.{name}") for name in cif.CELL_TAGS})
+    return materialize(read.select(
+        "path", "modified", "length", "_read.flagged",
         F.when(F.col("length") == 0, F.array().cast("array<string>")).otherwise(missing).alias("missing_tags"),
         F.xxhash64(F.col("content")).alias("k"),
         *(["content"] if keep_content else []),
-    )
+    ))
 
 
 def category_of(size_bytes: F.Column, flagged: F.Column, message: F.Column) -> F.Column:

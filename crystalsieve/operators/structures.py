@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from crystalsieve.functions import cif
 from crystalsieve.functions.stages import materialize
-from crystalsieve.functions.text import decode_text, starts_with_marker, to_int, to_number
 
 STRUCTURE_COLUMNS = (
     "path", "flagged", "a", "b", "c", "alpha", "beta", "gamma", "space_group", "n_sites", "ok",
@@ -32,69 +31,21 @@ def parse_structures(files: DataFrame) -> DataFrame:
     declared_z, cell_missing (tags lacking a number), ok, reason, error_detail.
     """
     keep = [c for c in files.columns if c != "content"]
-    stage1 = files.select(*keep, decode_text(F.col("content")).alias("_text"))
-    stage2 = stage1.select(
-        *keep,
-        starts_with_marker(F.col("_text")).alias("flagged"),
-        cif.strip_comments(F.col("_text")).alias("_body"),
-    )
-    tags, raw_values = cif.tag_arrays(F.col("_body"))
-    stage3 = stage2.select(
-        *keep, "flagged",
-        F.regexp_extract(F.col("_body"), r"(?m)^[ \t]*data_(\S*)", 1).alias("block"),
-        tags.alias("_tags"), raw_values.alias("_raw"), cif.loop_parts(cif.loop_texts(F.col("_body"))).alias("_lt"),
-    )
-    stage3b = stage3.select(
-        *keep, "flagged", "block",
-        cif.tag_pairs(F.col("_tags"), F.col("_raw")).alias("_pairs"),
-        cif.loops(F.col("_lt")).alias("_loops"),
-    )
-    stage3c = stage3b.select(
-        *keep, "flagged", "block", "_pairs", cif.reversed_tags(F.col("_pairs")).alias("_rtags"),
-        cif.loop_with(F.col("_loops"), "_atom_site_fract_x").alias("_site_loop"),
-        cif.symop_loop(F.col("_loops")).alias("_op_loop"),
-    )
-    pairs = F.col("_pairs")
-
-    def last(*tags):
-        return cif.last_value(pairs, *tags, reversed_tags_col=F.col("_rtags"))
-
-    stage4 = stage3c.select(
-        *keep, "flagged", "block",
-        *[to_number(last(tag)).alias(field) for field, tag in cif.CELL_TAGS.items()],
-        F.regexp_replace(last(*cif.SPACE_GROUP_TAGS), r"\s", "").alias("space_group"),
-        to_int(last(*cif.SPACE_GROUP_NUMBER_TAGS)).alias("space_group_number"),
-        cif.symop_list(pairs, F.col("_op_loop")).alias("symops"),
-        last("_chemical_formula_sum").alias("declared_formula_sum"),
-        last("_chemical_formula_structural").alias("declared_formula_structural"),
-        to_number(last("_cell_volume")).alias("declared_volume"),
-        to_int(last("_cell_formula_units_Z")).alias("declared_z"),
-        "_site_loop",
-        cif.site_positions(F.col("_site_loop")).alias("_pos"),
-    )
-    stage5 = stage4.select(
-        *[c for c in stage4.columns if c not in ("_site_loop", "_pos")],
-        cif.site_rows(F.col("_site_loop"), F.col("_pos")).alias("_rows"),
-    )
-    stage6 = stage5.select(
-        *[c for c in stage5.columns if c != "_rows"],
-        F.size("_rows").alias("n_site_rows"),
-        cif.complete_sites(F.col("_rows")).alias("sites"),
-    )
-    missing = F.filter(
-        F.array(*[F.when(F.col(f).isNull(), F.lit(t)) for f, t in cif.CELL_TAGS.items()]),
-        lambda t: t.isNotNull(),
-    )
-    radicand = cif.volume_radicand(F.col("alpha"), F.col("beta"), F.col("gamma"))
+    read = files.select(*keep, cif.cif_content(F.col("content")).alias("_read"))
+    whole = lambda name: F.when(F.col(f"_read.{name}") == F.floor(f"_read.{name}"), F.col(f"_read.{name}").try_cast("int")).alias(name)
+    cell = {name: F.col(f"_read.{name}") for name in cif.CELL_TAGS}
+    complete = F.filter("_read.site_rows", lambda s: (F.length(s["element"]) > 0) & s["x"].isNotNull() & s["y"].isNotNull() & s["z"].isNotNull())
+    fields = read.select(
+        *keep, "_read.flagged", "_read.block", *[c.alias(name) for name, c in cell.items()],
+        "_read.space_group", whole("space_group_number"), "_read.symops",
+        "_read.declared_formula_sum", "_read.declared_formula_structural", "_read.declared_volume", whole("declared_z"),
+        F.size("_read.site_rows").alias("n_site_rows"), complete.alias("sites"), cif.missing_cell_tags(cell).alias("cell_missing"),
+        cif.volume_radicand(cell["alpha"], cell["beta"], cell["gamma"]).alias("radicand"))
     empty = F.col("size_bytes") == 0
     no_cell = F.size("cell_missing") > 0
     bad_angles = ~no_cell & ~(F.col("radicand") > 0)
     no_sites = F.col("n_sites") == 0
-    out = stage6.withColumns({
-        "n_sites": F.size("sites"),
-        "cell_missing": missing,
-        "radicand": radicand,
-    })
+    out = fields.withColumn("n_sites", F.size("sites"))
     reason = (F.when(empty, "empty").when(no_cell, "no_cell").when(bad_angles, "bad_angles")
               .when(no_sites, "no_sites"))
     detail = F.concat_ws(

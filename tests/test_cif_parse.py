@@ -242,3 +242,36 @@ def test_large_supercell_parses_without_deep_recursion(spark):
         " _atom_site_fract_x\n _atom_site_fract_y\n _atom_site_fract_z\n _atom_site_occupancy\n" + rows + "\n")
     r = _parse(spark, [("A/big.cif", text.encode())])["A/big.cif"]
     assert r["ok"] and r["n_sites"] == 6000 and r["declared_volume"] == 120.0
+
+
+def test_comments_after_values_and_loops_on_one_line(spark):
+    text = """data_x # a name
+_cell_length_a 4 # edge
+_cell_length_b '5' _cell_length_c 6.
+_cell_angle_alpha 90 _cell_angle_beta 9e1 _cell_angle_gamma +90
+loop_ _symmetry_equiv_pos_as_xyz 'x, y, z' # identity
+loop_ _atom_site_type_symbol _atom_site_label _atom_site_fract_x _atom_site_fract_y _atom_site_fract_z
+ Fe 'Fe 1\'' 0 0 0 # first
+ O O#2 .5 1e999 0.5
+ O "O'3" .5 0.5 0.5"""
+    row = parse_structures(spark.createDataFrame([("p", len(text), bytearray(text.encode()))], "path string, size_bytes long, content binary")).collect()[0]
+    assert row["ok"] and [row[c] for c in ("a", "b", "c", "alpha", "beta", "gamma")] == [4, 5, 6, 90, 90, 90]
+    assert row["symops"] == ["x, y, z"] and row["n_site_rows"] == 3
+    assert [(s["label"], s["x"]) for s in row["sites"]] == [("Fe 1'", 0), ("O'3", 0.5)]
+
+
+def test_any_label_survives_export(spark):
+    import random
+
+    from crystalsieve.plans.jobs import export_cif
+    rng = random.Random(5)
+    labels = ["O 5'", "O'", "'", '"', "#1", "a #b", "_x", "loop_", "data_1", "?", ";", "; x", "it's \"both\"", "'a' \"b\"", "\\", "[1]", "é漢",
+              *["".join(rng.choices("ab'\"#; _[]?.", k=rng.randint(1, 6))) for _ in range(300)]]
+    labels = [x for x in labels if x == x.strip()]
+    sites = [("Fe", label, 1.0, i / 1000, 0.25, 0.5, 1.0) for i, label in enumerate(labels)]
+    schema = ("path string, ok boolean, block string, space_group string, symops array<string>, a double, b double, c double, alpha double, beta double, gamma double, "
+              "sites array<struct<element: string, label: string, multiplicity: double, x: double, y: double, z: double, occupancy: double>>")
+    structure = spark.createDataFrame([("p", True, "x", "P 1", ["x, y, z"], 4.0, 5.0, 6.0, 90.0, 90.0, 90.0, sites)], schema)
+    text = export_cif(structure).select("path", F.octet_length("cif_text").alias("size_bytes"), F.col("cif_text").cast("binary").alias("content"))
+    row = parse_structures(text).collect()[0]
+    assert [tuple(s) for s in row["sites"]] == sites
