@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crystalsieve.functions.text import before_first, before_last
@@ -58,3 +58,24 @@ def run_source_mismatch(runs: DataFrame) -> DataFrame:
         "run_id", "run_path", "source", path_source.alias("path_source"),
         (F.lower(F.trim("source")) == F.lower(path_source)).alias("same_ignoring_case"),
     ).where(F.trim("source") != F.col("path_source"))
+
+
+def novelty_trend(formulas: DataFrame, listing: DataFrame, runs: DataFrame) -> DataFrame:
+    """How many of each run's distinct formulas no earlier run of the same source had.
+
+    ``formulas`` has path and reduced_formula, ``listing`` path and modified of every current
+    file.  Runs are ordered by when they started, or for unregistered ones by their first file.
+    A formula counts as new where it first appears, and the total is the running sum of new ones.
+    """
+    run = before_last(F.col("path")).alias("run")
+    registered = runs.groupBy(F.col("run_path").alias("run")).agg(F.min("started_at").alias("registered"))
+    started = listing.groupBy(run).agg(F.min("modified").alias("first_file")).join(registered, "run", "left").select(
+        "run", F.coalesce("registered", "first_file").alias("started"))
+    made = formulas.select(before_first(F.col("path")).alias("source"), run, "reduced_formula").distinct().join(started, "run")
+    first = made.groupBy("source", "reduced_formula").agg(F.min(F.struct("started", "run")).alias("first"))
+    new = first.groupBy("source", F.col("first.run").alias("run")).agg(F.count(F.lit(1)).alias("found"))
+    counts = made.groupBy("source", "run", "started").agg(F.count(F.lit(1)).alias("n_formulas")).join(new, ["source", "run"], "left")
+    n_new = F.coalesce("found", F.lit(0)).cast("bigint")
+    so_far = Window.partitionBy("source").orderBy("started", "run").rowsBetween(Window.unboundedPreceding, 0)
+    return counts.select("source", "run", "started", "n_formulas", n_new.alias("n_new"), (F.lit(100.0) * n_new / F.col("n_formulas")).alias("new_share"),
+                         F.sum(n_new).over(so_far).alias("total_formulas"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crystalsieve.functions.text import before_first, before_last
-from crystalsieve.operators import audits, chemistry, corpus, diagnose, duplicates, frames, labels, runs
+from crystalsieve.operators import audits, chemistry, corpus, diagnose, domain, duplicates, frames, labels, runs
 from crystalsieve.operators.elements import ElementTable
 from crystalsieve.operators.scoring import score_structures
 from crystalsieve.operators.structures import STRUCTURE_COLUMNS, cell_volume_check, parse_structures, \
@@ -220,6 +220,10 @@ def run_source_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_source_mismatch(read_table(spark, data_dir, "generation_runs"))
 
 
+def run_novelty_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.novelty_trend(composition(spark, data_dir), _current(spark, data_dir), read_table(spark, data_dir, "generation_runs"))
+
+
 # -- failures ---------------------------------------------------------------------------------------
 
 def read_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,6 +361,11 @@ def moment_model_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validate(spark, data_dir)
 
 
+def prediction_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    consensus = labels.moment_label_consensus(read_table(spark, data_dir, "moment_labels"))
+    return domain.nearest_labelled(_features(spark, data_dir), consensus)
+
+
 # -- extended XYZ -----------------------------------------------------------------------------------
 
 def parse_frames(spark: SparkSession, data_dir: str) -> DataFrame:

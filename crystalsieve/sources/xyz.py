@@ -62,19 +62,14 @@ def parse_frames(xyz: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
     step1 = xyz.select("path", lines.alias("_lines"))
     step2 = step1.select("path", "_lines", _frame_starts(F.col("_lines")).alias("_starts"))
-    frames = step2.select(
-        "path", "_lines",
-        F.explode_outer(F.when(F.size("_starts") > 0, F.col("_starts"))).alias("_start"),
-        F.col("_starts"),
-    ).withColumn("frame", F.coalesce(F.array_position("_starts", F.col("_start")) - 1, F.lit(0)).cast("int"))
-    start = F.col("_start")
-    n_decl = F.trim(F.element_at("_lines", start + 1)).try_cast("int")
-    header = F.try_element_at("_lines", start + 2)  # missing if the file ends after its count
-    step3 = frames.select(
-        "path", "frame", n_decl.alias("n_declared"), header.alias("_header"),
-        F.when(start.isNotNull(), F.slice("_lines", start + 3, F.greatest(n_decl, F.lit(0))))
-        .otherwise(F.array().cast("array<string>")).alias("_atom_lines"),
-    )
+    # Each frame takes its own lines along, so a file's cost grows with its size only.
+    cut = F.transform("_starts", lambda start: F.struct(
+        F.trim(F.element_at("_lines", start + 1)).try_cast("int").alias("n_declared"),
+        F.try_element_at("_lines", start + 2).alias("header"),  # missing if the file ends after its count
+        F.slice("_lines", start + 3, F.coalesce(F.trim(F.element_at("_lines", start + 1)).try_cast("int"), F.lit(0))).alias("atom_lines")))
+    step3 = step2.select("path", F.posexplode_outer(cut).alias("frame", "f")).select(
+        "path", F.coalesce("frame", F.lit(0)).alias("frame"), "f.n_declared", F.col("f.header").alias("_header"),
+        F.coalesce("f.atom_lines", F.array().cast("array<string>")).alias("_atom_lines"))
     lattice_text = F.regexp_extract("_header", r'Lattice="([^"]*)"', 1)
     pbc_text = F.regexp_extract("_header", r'pbc="([^"]*)"', 1)
     props = F.regexp_extract("_header", r"Properties=(\S+)", 1)
