@@ -13,6 +13,8 @@ whatever is derived from them is derived once for each path.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,6 +91,34 @@ def current_versions(files: DataFrame) -> DataFrame:
         "path", "modified", F.col("length").alias("size_bytes"), "content", F.coalesce("found", F.lit(1)).alias("versions"))
 
 
+def _contents_at(places: DataFrame) -> DataFrame:
+    """Rows (place, content) read again from the Parquet files that ``places`` name."""
+    files = [unquote(r[0]) for r in places.select("place.file").distinct().collect()]
+    return rows_at(with_places(places.sparkSession.read.parquet(*files)).select("place", "content"), places.select("place"))
+
+
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """The current one of each path's ``versions``, rows of path, modified, k, place and other facts but not the bytes.
+
+    Bytes are read again, from where the listing is stored, only for different contents of
+    one path and instant.  Adds ``versions``, the number of distinct ones.
+    """
+    names = [c for c in versions.columns if c not in ("path", "modified")]
+    by_time = versions.groupBy("path", "modified").agg(F.size(F.collect_set("k")).alias("contents"), F.min_by(F.struct(*names), "place").alias("facts"))
+    checkpoint_root(versions.sparkSession)
+    latest = by_time.groupBy("path").agg(
+        F.sum("contents").cast("int").alias("versions"), F.max_by(F.struct("modified", "contents", "facts"), F.struct("modified")).alias("v")).checkpoint()
+    tied = latest.where("v.contents > 1").select("path", "v.modified")
+    settled = latest.select("path", "v.modified", "versions", "v.facts")
+    if not tied.isEmpty():
+        rivals = rows_at(versions, tied).checkpoint()
+        greatest = rivals.join(_contents_at(rivals), "place").groupBy(F.col("path").alias("tied_path")).agg(
+            F.max_by(F.struct(*names), F.struct("content", "place")).alias("greatest"))
+        settled = settled.join(greatest, F.col("path").eqNullSafe(F.col("tied_path")), "left").select(
+            "path", "modified", "versions", F.coalesce("greatest", "facts").alias("facts"))
+    return settled.select("path", "modified", "versions", "facts.*")
+
+
 def with_location(df: DataFrame, path_col: str = "path") -> DataFrame:
     """Add source (first path segment), run (parent folder) and name (file name)."""
     p = F.col(path_col)

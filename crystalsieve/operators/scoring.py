@@ -17,10 +17,10 @@ def score_structures(structures: DataFrame, elements: ElementTable, models: chem
                      model_id: int = 1) -> DataFrame:
     """One row per parsed file: predicted, or failed at parse or featurisation.
 
-    Columns: path, source, [modified, k, size_bytes, bytes,] ok, flagged, outcome, formula, n_atoms,
+    Columns: path, source, [modified, k, size_bytes, place,] ok, flagged, outcome, formula, n_atoms,
     prediction, stage, message, detail.
     """
-    extra = [c for c in ("modified", "k", "size_bytes", "bytes") if c in structures.columns]
+    extra = [c for c in ("modified", "k", "size_bytes", "place") if c in structures.columns]
     carry = ("ok", "flagged", "error_detail", *extra)
     expanded = chemistry.expand(structures, keep_failed=True)
     comp = chemistry.composition(expanded, elements, keep=carry + ("a", "b", "c", "radicand", "totals"))

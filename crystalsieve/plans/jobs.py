@@ -1,4 +1,4 @@
-"""End-to-end batch jobs: predict, diagnose, report, ingest, export, repair and upsert.
+"""End-to-end batch jobs: predict, diagnose, report, ingest, export and repair.
 
 Every job writes its outputs under an output folder (by default a fresh
 folder under the session's checkpoint root) and returns its main table read
@@ -276,35 +276,3 @@ def reprocess_postprocess_failures(spark: SparkSession, data_dir: str, out_dir:
         "path", F.lit("postprocess").alias("stage"), F.col("status").alias("message")).write.mode(
         "overwrite").parquet(f"{out}/still_failed")
     return table.select("path", F.col("space_group").alias("symbol"), "status", "n_operations")
-
-
-# -- upsert -------------------------------------------------------------------------------------
-
-def upsert_batch(spark: SparkSession, batch: DataFrame, state_dir: str) -> DataFrame:
-    """Merge one listing batch into the version log and rebuild the current structures table.
-
-    The version log holds each distinct (path, modified, content) once with its
-    parse result, so a repeated batch adds nothing and older versions never
-    win.  Only new versions are parsed.
-    """
-    from crystalsieve.operators.corpus import version_key
-    log_path = f"{state_dir}/versions"
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marker = hadoop(f"{log_path}/_SUCCESS")
-    exists = marker.getFileSystem(conf).exists(marker)
-    incoming = batch.withColumn("k", version_key(F.col("content"))).dropDuplicates(["path", "modified", "k"])
-    if exists:
-        known = spark.read.parquet(log_path).select("path", "modified", "k")
-        incoming = incoming.join(known, ["path", "modified", "k"], "left_anti")
-    parsed = parse_structures(incoming.withColumnRenamed("length", "size_bytes").withColumn("raw", F.col("content")))
-    new_rows = parsed.select("path", "modified", "k", F.col("raw").alias("content"), "ok", "n_sites")
-    new_rows.write.mode("append").parquet(log_path)
-    log = spark.read.parquet(log_path)
-    current = log.groupBy("path").agg(
-        F.max(F.struct("modified", "content", "ok", "n_sites")).alias("v"),
-        F.count(F.lit(1)).cast("int").alias("versions"))
-    out = current.select("path", "v.modified", "v.ok", "v.n_sites", "versions",
-                         (F.col("versions") > 1).alias("replaced"))
-    out.write.mode("overwrite").parquet(f"{state_dir}/structures")
-    return spark.read.parquet(f"{state_dir}/structures")

@@ -426,7 +426,7 @@ def reprocess_postprocess_failures(spark: SparkSession, data_dir: str) -> DataFr
 
 def upsert_relisted_files(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Merge the listing in ``batches`` hash-split batches, out of order and one batch twice."""
-    from crystalsieve.plans import jobs
+    from crystalsieve.plans import incremental
     from crystalsieve.session import job_dir
     state = job_dir(spark, "upsert")
     files = _files(spark, data_dir)
@@ -434,7 +434,7 @@ def upsert_relisted_files(spark: SparkSession, data_dir: str, batches: int = 3)
     order = list(range(batches - 1, -1, -1)) + [batches - 1]
     result = None
     for b in order:
-        result = jobs.upsert_batch(spark, files.where(part == b), state)
+        result = incremental.upsert_batch(spark, files.where(part == b), state)
     return result
 
 

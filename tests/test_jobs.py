@@ -32,8 +32,8 @@ def test_upsert_batches_in_any_order_match_the_whole_listing(spark, sf001):
     state = tempfile.mkdtemp(prefix="upsert-")
     part = F.pmod(F.xxhash64("path", "modified"), F.lit(3))
     for b in (1, 2, 0, 1):
-        result = jobs.upsert_batch(spark, files.where(part == b), state)
-    whole = jobs.upsert_batch(spark, files, tempfile.mkdtemp(prefix="upsert-whole-"))
+        result = incremental.upsert_batch(spark, files.where(part == b), state)
+    whole = incremental.upsert_batch(spark, files, tempfile.mkdtemp(prefix="upsert-whole-"))
     assert _rows(result) == _rows(whole)
     listing = q.list_files(spark, sf001)
     assert _rows(whole.select("path", "modified", "versions")) == \
@@ -54,3 +54,21 @@ def test_incremental_predictions_equal_a_full_run(spark, sf001):
     got = {r["path"]: r["prediction"] for r in result.collect()}
     for r in full.collect():
         assert abs(got[r["path"]] - r["prediction"]) < 1e-9
+
+
+def test_tied_versions_of_different_batches(spark):
+    """A made-up listing: two contents at one instant arrive in separate batches, in either order."""
+    from datetime import datetime
+    text = lambda edge: (f"data_x\n_cell_length_a {edge}\n_cell_length_b 4\n_cell_length_c 4\n_cell_angle_alpha 90\n_cell_angle_beta 90\n_cell_angle_gamma 90\n"
+                         "loop_\n_atom_site_type_symbol\n_atom_site_fract_x\n_atom_site_fract_y\n_atom_site_fract_z\n" + "Fe 0 0 0\n" * edge).encode()
+    rows = [("a b/%1.cif", datetime(2025, 1, 1), len(text(n)), bytearray(text(n))) for n in (2, 5, 3)]
+    batches = []
+    for i, row in enumerate(rows):
+        batches.append(f"{tempfile.mkdtemp(prefix='listing %')}/{i}")
+        spark.createDataFrame([row], "path string, modified timestamp_ntz, length long, content binary").write.parquet(batches[-1])
+    for order in ((0, 1, 2), (1, 2, 0, 1)):
+        state = tempfile.mkdtemp(prefix="tied-")
+        for i in order:
+            result = incremental.upsert_batch(spark, spark.read.parquet(batches[i]), state)
+        assert [(r["n_sites"], r["versions"], r["replaced"]) for r in result.collect()] == [(5, 3, True)]
+    assert "content" not in spark.read.parquet(f"{state}/versions").columns
