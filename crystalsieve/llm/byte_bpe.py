@@ -3,7 +3,8 @@
 A segment tree over the positions of a match stores the leftmost pair of lowest rank at
 its root.  A merge joins that pair and updates three leaves: the merged pair's, its left
 neighbour's and that of the position which went.  Trees of many short matches are held
-side by side in arrays, so that one step merges a pair in each of them.
+side by side in arrays, so that one step merges a pair in each of them; where there are
+few, as with very long matches, each has a tree of its own in plain lists.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ _S = r"\t-\r \x85\xa0  -     　"
 SPLIT_PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_S}\p{{L}}\p{{N}}]+|[{_S}]+(?![^{_S}])|[{_S}]+"
 #: Positions in the trees that are processed side by side.
 TREE_POSITIONS = 1 << 20
-_NONE = np.iinfo(np.int64).max
+#: Matches of about one length from which on trees are held side by side.
+SIDE_BY_SIDE = 24
+_NONE = int(np.iinfo(np.int64).max)
 
 
 def read_ranks(text: str) -> list[bytes]:
@@ -48,6 +51,7 @@ class PairMerger:
 
     def __init__(self, pairs: dict[tuple[int, int], int], single: list[int], last: list[int] | None = None):
         merges = {left << 20 | right: token for (left, right), token in pairs.items()}
+        self.merges = merges
         self.pairs = np.array(sorted(merges), np.int64)
         self.merged = np.array([merges[p] for p in self.pairs.tolist()], np.int64)
         self.single, self.last = np.array(single, np.int64), np.array(last or single, np.int64)
@@ -106,6 +110,42 @@ class PairMerger:
         ends = np.cumsum(kept.sum(axis=1)) * 4
         return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
+    def _merge_one(self, match: bytes, width: int) -> bytes:
+        """Encode one match of at most ``width`` bytes, a power of two."""
+        count, joined, bits = len(match), self.merges.get, width.bit_length()
+        token = self.single[np.frombuffer(match, np.uint8)].tolist()
+        token[-1] = int(self.last[match[-1]])
+        after, before = [*range(1, count), -1], list(range(-1, count - 1))
+        tree = [_NONE] * (2 * width)
+
+        def key(at: int) -> int:
+            rank = joined(token[at] << 20 | token[after[at]]) if after[at] >= 0 else None
+            return _NONE if rank is None else rank << bits | at
+
+        def update(at: int, value: int) -> None:
+            node = at + width
+            tree[node] = value
+            while node > 1:
+                low, node = min(tree[node], tree[node ^ 1]), node >> 1
+                if tree[node] == low:
+                    break
+                tree[node] = low
+
+        tree[width:width + count] = map(key, range(count))
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        while tree[1] != _NONE:
+            at = tree[1] & (1 << bits) - 1
+            token[at], gone = tree[1] >> bits, after[at]
+            after[at], token[gone] = after[gone], -1
+            if after[at] >= 0:
+                before[after[at]] = at
+            update(gone, _NONE)
+            update(at, key(at))
+            if before[at] >= 0:
+                update(before[at], key(before[at]))
+        return np.array([t for t in token if t >= 0], "<u4").tobytes()
+
     def encode(self, matches: list[bytes]) -> dict[bytes, bytes]:
         """Ids of each match as little-endian unsigned 32-bit integers."""
         by_width: dict[int, list[bytes]] = {}
@@ -113,6 +153,9 @@ class PairMerger:
             by_width.setdefault(max(2, 1 << (len(m) - 1).bit_length()), []).append(m)
         out = {}
         for width, group in by_width.items():
+            if len(group) < SIDE_BY_SIDE:
+                out.update((m, self._merge_one(m, width)) for m in group)
+                continue
             step = max(1, TREE_POSITIONS // width)
             for k in range(0, len(group), step):
                 out.update(zip(group[k:k + step], self._merge(group[k:k + step], width)))

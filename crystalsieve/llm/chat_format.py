@@ -16,8 +16,15 @@ from pyspark.sql.window import Window
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 
+def rendered_turn() -> Column:
+    """The markup of one turn; markup inside its role or text is broken up with a space."""
+    safe = lambda c: F.replace(c, F.lit("<|"), F.lit("< |"))
+    return F.concat(F.lit(TURN_START), safe(F.coalesce("role", F.lit("unknown"))), F.lit("\n"), safe(F.coalesce("text", F.lit(""))), F.lit(TURN_END + "\n"))
+
+
 def _content(seed: int) -> Column:
-    return F.xxhash64(F.coalesce("role", F.lit("")), F.coalesce("text", F.lit("")), F.lit(seed))
+    """Turns that are rendered alike are the same turn."""
+    return F.xxhash64(rendered_turn(), F.lit(seed))
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
@@ -43,8 +50,6 @@ def render_conversations(turns: DataFrame) -> DataFrame:
     inside a text or role is broken up with a space, so that it can't end a turn.
     """
     turns = turns.select("conv_id", "turn", "role", "text")
-    safe = lambda c: F.replace(c, F.lit("<|"), F.lit("< |"))
-    said = F.concat(F.lit(TURN_START), safe(F.coalesce("role", F.lit("unknown"))), F.lit("\n"), safe(F.coalesce("text", F.lit(""))), F.lit(TURN_END + "\n"))
-    entry = F.struct(F.col("turn").isNull().alias("last"), "turn", _content(1).alias("c1"), _content(2).alias("c2"), said.alias("said"))
+    entry = F.struct(F.col("turn").isNull().alias("last"), "turn", _content(1).alias("c1"), _content(2).alias("c2"), rendered_turn().alias("said"))
     return turns.join(maximal_conversations(turns), "conv_id").groupBy("conv_id", "n_turns").agg(
         F.array_join(F.transform(F.array_sort(F.collect_set(entry)), lambda t: t["said"]), "").alias("text"))

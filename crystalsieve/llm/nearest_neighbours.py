@@ -140,6 +140,15 @@ def _search(k: int):
     return run
 
 
+def grid(tasks: int, queries: int, vectors: int) -> tuple[int, int]:
+    """Rows and lanes of a grid of about ``tasks`` cells that copies the least.
+
+    Each vector goes to all rows of its lane, and each query to all lanes of its row.
+    """
+    rows = min(tasks, max(1, round((tasks * queries / max(1, vectors)) ** 0.5)))
+    return rows, -(-tasks // rows)
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Rows (query_id, rank, ``id_col``, score): the k rows of ``vectors`` nearest to each query.
 
@@ -153,10 +162,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
     wanted = queries.select(*pick).mapInArrow(_tiles, _TILE).withColumn("block", F.xxhash64("ids", "vectors")) \
         .select("dims", "block", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
     tiles = vectors.select(*pick).mapInArrow(_tiles, _TILE)
-    lanes = F.lit(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    dealt = tiles.withColumn("lane", F.pmod(F.xxhash64("ids"), lanes))
-    copied = wanted.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), lanes - 1)))
-    pairs = dealt.join(copied, ["dims", "lane"]).sortWithinPartitions("block")
+    rows, lanes = grid(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), queries.count(), vectors.count())
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    dealt = tiles.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes))).withColumn("row", every(rows))
+    copied = wanted.withColumn("row", F.pmod("block", F.lit(rows))).withColumn("lane", every(lanes))
+    # A merge join hands on the tiles for one block of queries after the other, so nothing is sorted again.
+    pairs = copied.join(dealt.hint("merge"), ["dims", "row", "lane"])
     found = pairs.select("block", "dims", "query_ids", "query_vectors", "ids", "vectors").mapInArrow(_search(k), "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.groupBy("query_id", "id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \

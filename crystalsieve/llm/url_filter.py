@@ -90,9 +90,9 @@ def judge_urls(urls: DataFrame, links: DataFrame, rules: Sequence[Rule] = DEFAUL
 
     edges = links.select(url_address(F.col("src")).alias("src"), url_address(F.col("dst")).alias("dst")).where("src <> '' AND dst <> ''")
     aliases = connected_components(edges)
-    node = F.concat(F.lit("//"), F.col("node"))
-    known = aliases.withColumn("own", longest_rule(url_host(F.concat(F.lit("x:"), node)), F.concat(url_path(F.concat(F.lit("x:"), node)), F.lit("/")), rules))
-    blocked = known.groupBy("component").agg(
+    ends = links.select(F.explode(F.array("src", "dst")).alias("url")).where("url IS NOT NULL").select(
+        url_address(F.col("url")).alias("node"), longest_rule(url_host(F.col("url")), url_path(F.col("url")), rules).alias("own")).distinct()
+    blocked = aliases.join(ends, "node").groupBy("component").agg(
         F.max((F.col("own.verdict") == "block").cast("int")).alias("block"), F.max((F.col("own.verdict") == "allow").cast("int")).alias("allow")) \
         .where("block = 1 AND coalesce(allow, 0) = 0")
     by_alias = aliases.join(blocked, "component", "left_semi").select(F.col("node").alias("address"), F.lit("block").alias("alias_verdict"))

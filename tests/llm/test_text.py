@@ -29,6 +29,23 @@ def test_byte_bpe_equals_the_public_library():
         assert encoder.decode(ids) == text.encode()
 
 
+def test_long_unbroken_runs(monkeypatch):
+    import time
+
+    import tiktoken
+    tokens = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    encoder, r = byte_bpe.BytePairEncoder(tokens), random.Random(6)
+    expected = tiktoken.Encoding("own", pat_str=r" ?\p{L}+|[^\p{L}]+", mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
+    long = "".join(r.choices(["the", "e", "a", "tion", "q", "é", "漢"], k=8_000))
+    assert np.frombuffer(encoder.encode([long])[0], "<u4").tolist() == expected.encode_ordinary(long)
+    monkeypatch.setattr(byte_bpe, "SIDE_BY_SIDE", 0)
+    assert byte_bpe.BytePairEncoder(tokens).encode([long[:900]]) == encoder.encode([long[:900]])
+    monkeypatch.undo()
+    begun = time.process_time()
+    text = "".join(r.choices("etaoinshrdlu", k=1 << 20))
+    assert encoder.decode(encoder.encode([text])[0]) == text.encode() and time.process_time() - begun < 60
+
+
 def test_packing_keeps_every_token_once(spark, monkeypatch):
     from tokenizers import Tokenizer
     monkeypatch.setattr(packing, "SHARD_PIECES", 60)
@@ -213,6 +230,15 @@ def test_url_verdicts_follow_rules_then_aliases(spark):
                    5: (None, "allow"), 6: (None, "allow"), 7: (None, "allow"), 8: (None, "allow"), 9: (None, "allow"), 10: (None, "allow")}
 
 
+def test_aliases_are_judged_by_their_own_path(spark):
+    """A path that only begins like a rule's fits no rule, with an alias or without."""
+    df = spark.createDataFrame([(1, "http://x.net/fr"), (2, "http://y.org/1"), (3, "http://z.org/2")], "page_id long, url string")
+    links = spark.createDataFrame([("http://x.net/fr", "http://y.org/1"), ("http://z.org/2", "http://x.net/fr/")], "src string, dst string")
+    verdicts = lambda links: {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(df, links).collect()}
+    assert verdicts(links.limit(1)) == {1: "allow", 2: "allow", 3: "allow"}
+    assert verdicts(links.where("src LIKE '%z.org%'"))[3] == "block"
+
+
 def test_links_declared_in_pages(spark):
     page = """<link href='/a?x=1&amp;y=2' rel="canonical"><meta http-equiv=refresh content="0; url=https://b.org/c">"""
     df = spark.createDataFrame([("http://S.org/p/q", page), ("http://t.org", None)], "url string, html string")
@@ -227,6 +253,8 @@ def test_snapshots_collapse_into_the_longest_conversation(spark):
     got = {r["conv_id"]: r for r in chat_format.render_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
     assert sorted(got) == [3, 5, 6] and got[3]["n_turns"] == 3
     assert got[3]["text"].startswith("<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\n") and got[3]["text"].count("<|im_end|>") == 3
+    twice = spark.createDataFrame([(1, 0, None, "hi"), (1, 0, "", "hi"), (1, 0, "unknown", "hi")], "conv_id long, turn long, role string, text string")
+    assert [(r["n_turns"], r["text"].count("<|im_end|>")) for r in chat_format.render_conversations(twice).collect()] == [(2, 2)]
     assert got[6]["text"] == "<|im_start|>unknown\n<|im_end|>\n"
 
 
