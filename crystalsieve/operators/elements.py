@@ -69,9 +69,3 @@ class ElementTable:
 
     def known(self, symbol: Column) -> Column:
         return F.coalesce(F.map_contains_key(self._map("mass"), symbol), F.lit(False))
-
-    def as_dataframe(self, spark) -> DataFrame:
-        rows = [(s, *[self.properties[s][f] for f in PROPERTY_FIELDS]) for s in self.symbols()]
-        return spark.createDataFrame(
-            rows, "symbol string, atomic_number int, mass double, electronegativity double, "
-                  "atomic_radius double, ionic_radius double")
