@@ -24,6 +24,8 @@ from crystalsieve.session import checkpoint_root
 
 # (path, modified) pairs up to this number are broadcast: some 30 MB at 150 bytes a pair.
 BROADCAST_KEYS = 200_000
+# Bytes of files up to which a listing can lie in one or two row groups, each read by one task.
+SMALL_LISTING = 256 << 20
 
 
 def version_key(content) -> F.Column:
@@ -76,7 +78,8 @@ def current_versions(files: DataFrame) -> DataFrame:
 
     Input columns: path, modified, length, content.  Output: path, modified,
     size_bytes, content, versions.  Rows read from Parquet files stay where they are
-    read, as long as the paths listed more than once are few enough to broadcast.
+    read, as long as the paths listed more than once are few enough to broadcast.  Only a
+    listing of a few hundred megabytes is dealt out again, so that all tasks share its work.
     """
     placed = with_places(files)
     if placed is None:
@@ -87,8 +90,10 @@ def current_versions(files: DataFrame) -> DataFrame:
     repeated = repeated_paths(placed).select(F.col("path").alias("repeated_path"), F.col("place").alias("current"), F.col("versions").alias("found"))
     if repeated.count() <= BROADCAST_KEYS:
         repeated = F.broadcast(repeated)
-    return placed.join(repeated, F.col("path").eqNullSafe(F.col("repeated_path")), "left").where("current IS NULL OR place = current").select(
+    current = placed.join(repeated, F.col("path").eqNullSafe(F.col("repeated_path")), "left").where("current IS NULL OR place = current").select(
         "path", "modified", F.col("length").alias("size_bytes"), "content", F.coalesce("found", F.lit(1)).alias("versions"))
+    small = (files.agg(F.sum("length")).first()[0] or 0) < SMALL_LISTING
+    return current.repartition(files.sparkSession.sparkContext.defaultParallelism) if small else current
 
 
 def _contents_at(places: DataFrame) -> DataFrame:

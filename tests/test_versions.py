@@ -45,7 +45,8 @@ def test_skipping_outdated_rows_equals_grouping_whole_files(spark, data_root, fo
         assert found.exceptAll(grouped).count() == grouped.exceptAll(found).count() == 0
 
 
-def test_no_bytes_in_an_exchange(spark, sf001, capsys):
+def test_no_bytes_in_an_exchange(spark, sf001, capsys, monkeypatch):
+    monkeypatch.setattr(corpus, "SMALL_LISTING", 0)
     for query in (q.list_files, q.exact_duplicate_content, q.parse_structures_query, q.composition, q.predict_moments, q.run_summary):
         query(spark, sf001).explain("formatted")
         plan = capsys.readouterr().out
