@@ -23,7 +23,7 @@ from crystalsieve.llm.arrow_text import slices, utf8_buffer
 CHUNK, STEP = 512, 480
 #: Bytes under a filter, bytes it moves on, filters, and units of the layer above.
 WINDOW, STRIDE, FILTERS, HIDDEN = 8, 4, 24, 16
-#: Labelled documents to learn from at most, and evenly spaced chunks of each.
+#: Labelled documents to learn from at most, and chunks of each in one epoch; the next epoch takes others.
 TRAINING_TEXTS, TRAINING_CHUNKS = 6_000, 8
 EPOCHS, BATCH, RATE, DECAY = 12, 64, 0.01, 1e-4
 _PAD = 256
@@ -111,17 +111,22 @@ class ByteNetwork:
 
 
 def fit(data: np.ndarray, doc: np.ndarray, length: np.ndarray, label: np.ndarray, seed: int = 1) -> ByteNetwork:
-    """Learn from chunks (single bytes, in order of their documents) with Adam and a falling rate."""
+    """Learn from chunks (single bytes, in order of their documents) with Adam and a falling rate.
+
+    Each epoch goes on in a document's chunks where the last one stopped, and begins again after all of them.
+    """
     net, r = ByteNetwork.random(seed), np.random.default_rng(seed)
     parameters = list(vars(net).values())
     first, second, step = [np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters], 0
-    ends = np.searchsorted(doc, np.arange(len(label) + 1))
+    begin = np.searchsorted(doc, np.arange(len(label) + 1))
+    count = np.diff(begin)
     for epoch in range(EPOCHS):
         order = r.permutation(len(label))
         for k in range(0, len(order), BATCH):
             some = order[k:k + BATCH]
-            rows = np.concatenate([np.arange(ends[d], ends[d + 1]) for d in some])
-            own = np.repeat(np.arange(len(some)), ends[some + 1] - ends[some])
+            taken = np.minimum(count[some], TRAINING_CHUNKS)
+            rows = np.concatenate([begin[d] + (epoch * TRAINING_CHUNKS + np.arange(n)) % count[d] for d, n in zip(some, taken)])
+            own = np.repeat(np.arange(len(some)), taken)
             step += 1
             rate = RATE * (1 - epoch / EPOCHS) * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
             for p, g, m, v in zip(parameters, net.gradients(padded(data[rows], length[rows]), own, length[rows], label[some]), first, second):
@@ -134,8 +139,9 @@ def fit(data: np.ndarray, doc: np.ndarray, length: np.ndarray, label: np.ndarray
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> ByteNetwork | None:
     """Learn from rows with a text and a label 0 or 1; None if there are none.
 
-    At most about ``TRAINING_TEXTS`` rows are read, those with the smallest hashed ids,
-    and ``TRAINING_CHUNKS`` evenly spaced chunks of each.
+    At most about ``TRAINING_TEXTS`` rows are read, those with the smallest hashed ids.
+    Every epoch learns from other chunks of a text, drawn from all of it, so texts of up to
+    ``EPOCHS * TRAINING_CHUNKS`` chunks (some 46,000 bytes) are learned from whole.
     """
     rank = F.xxhash64(id_col)
     usable = labelled.where(F.col(label_col).isin(0, 1))
@@ -147,7 +153,8 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
         for batch in slices(batches, "text"):
             data, doc, length = chunks(*utf8_buffer(batch.column("text")))
             ends = np.searchsorted(doc, np.arange(batch.num_rows + 1))
-            chosen = [np.unique(np.linspace(a, b - 1, TRAINING_CHUNKS).astype(int)) for a, b in zip(ends[:-1], ends[1:])]
+            chosen = [a + np.random.default_rng(rank % (1 << 64)).permutation(b - a)[:EPOCHS * TRAINING_CHUNKS]
+                      for a, b, rank in zip(ends[:-1], ends[1:], batch.column("rank").to_pylist())]
             yield pa.RecordBatch.from_arrays([
                 batch.column("rank"), batch.column("label"), pa.array([data[c].astype(np.uint8).tobytes() for c in chosen], pa.binary()),
                 pa.array([length[c].astype(np.int64).tobytes() for c in chosen], pa.binary())], names=["rank", "label", "data", "length"])

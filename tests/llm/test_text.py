@@ -122,6 +122,24 @@ def test_language_without_labels(spark):
     assert [r["lang_pred"] for r in language_id.identify(df, language_id.train(nothing)).collect()] == ["und"]
 
 
+def test_quality_learns_from_whole_texts(spark, monkeypatch):
+    """Over all epochs every chunk of a long text is learned from, and no more than a few in one."""
+    given, used = {}, []
+    monkeypatch.setattr(quality, "fit", lambda *chunks: given.update(zip(("data", "doc", "length", "label"), chunks)))
+    text = "".join(f"{i:08d}" for i in range(4_000))
+    quality.train(spark.createDataFrame([(1, text, 1), (2, "short", 0)], "doc_id long, text string, quality int"))
+    monkeypatch.undo()
+    whole, _, length = quality.chunks(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
+    rows = [given["data"][i, :given["length"][i]].tobytes() for i in np.flatnonzero(given["length"] > 5)]
+    assert sorted(rows) == sorted(c[:n].astype(np.uint8).tobytes() for c, n in zip(whole, length))
+
+    gradients = quality.ByteNetwork.gradients
+    monkeypatch.setattr(quality.ByteNetwork, "gradients", lambda net, data, *rest: used.append({c.tobytes() for c in data}) or gradients(net, data, *rest))
+    quality.fit(*given.values())
+    assert len(set().union(*used)) == len(whole) + 1
+    assert all(len(some) <= quality.TRAINING_CHUNKS + 1 for some in used)
+
+
 def test_quality_of_held_out_texts(spark):
     r = random.Random(3)
     words = lambda: [r.choice(["river", "stone", "quiet", "morning", "walks", "under"]) for _ in range(r.randint(5, 300))]
