@@ -236,3 +236,19 @@ def compare_runs(diagnosed: DataFrame, runs: DataFrame) -> DataFrame:
         "run_path", "source", "started_at", "category", "n",
         F.lag("n").over(w).alias("prev_n"),
     ).withColumn("change", F.col("n") - F.col("prev_n"))
+
+
+def reconcile_errors(current: DataFrame, scored: DataFrame) -> DataFrame:
+    """What became of each logged failure, and which failures were never logged.
+
+    ``current`` is what ``read_error_log`` returns, ``scored`` has path, modified, outcome and
+    stage of every current file.  Status is gone (no longer in the corpus), fixed (predicted
+    now), failing or unlogged.  ``changed`` tells whether the file was written after the
+    failure was logged.
+    """
+    logged = current.select(F.col("norm_path").alias("path"), F.col("stage").alias("logged_stage"), "logged_at")
+    now = scored.select("path", "modified", "outcome", F.col("stage").alias("current_stage"))
+    both = logged.join(now, "path", "full_outer").where("logged_at IS NOT NULL OR outcome = 'failed'")
+    status = (F.when(F.col("logged_at").isNull(), "unlogged").when(F.col("outcome").isNull(), "gone")
+              .when(F.col("outcome") == "failed", "failing").otherwise("fixed"))
+    return both.select("path", status.alias("status"), "logged_stage", "current_stage", (F.col("modified") > F.col("logged_at")).alias("changed"))

@@ -60,6 +60,29 @@ def run_source_mismatch(runs: DataFrame) -> DataFrame:
     ).where(F.trim("source") != F.col("path_source"))
 
 
+def run_starts(listing: DataFrame, runs: DataFrame) -> DataFrame:
+    """When each run with files started: as first registered, or for unregistered ones when its first file was written."""
+    registered = runs.groupBy(F.col("run_path").alias("run")).agg(F.min("started_at").alias("registered"))
+    first_file = listing.groupBy(before_last(F.col("path")).alias("run")).agg(F.min("modified").alias("first_file"))
+    return first_file.join(registered, "run", "left").select("run", F.coalesce("registered", "first_file").alias("started"))
+
+
+def property_drift(features: DataFrame, listing: DataFrame, runs: DataFrame) -> DataFrame:
+    """Mean electronegativity and atomic radius of each run's structures, and their change since the source's last run.
+
+    ``features`` has path, en_mean and radius_mean, ``listing`` path and modified of every
+    current file.  Every structure counts equally.  The changes are null for a source's first
+    run and where a mean is unknown.
+    """
+    means = features.groupBy(before_first(F.col("path")).alias("source"), before_last(F.col("path")).alias("run")).agg(
+        F.count(F.lit(1)).alias("n_structures"), F.avg("en_mean").alias("mean_electronegativity"), F.avg("radius_mean").alias("mean_radius"))
+    order = Window.partitionBy("source").orderBy("started", "run")
+    change = lambda c: F.round(F.col(c) - F.lag(c).over(order), 9)
+    return means.join(run_starts(listing, runs), "run").select(
+        "source", "run", "started", "n_structures", "mean_electronegativity", "mean_radius",
+        change("mean_electronegativity").alias("electronegativity_change"), change("mean_radius").alias("radius_change"))
+
+
 def novelty_trend(formulas: DataFrame, listing: DataFrame, runs: DataFrame) -> DataFrame:
     """How many of each run's distinct formulas no earlier run of the same source had.
 
@@ -68,10 +91,7 @@ def novelty_trend(formulas: DataFrame, listing: DataFrame, runs: DataFrame) -> D
     A formula counts as new where it first appears, and the total is the running sum of new ones.
     """
     run = before_last(F.col("path")).alias("run")
-    registered = runs.groupBy(F.col("run_path").alias("run")).agg(F.min("started_at").alias("registered"))
-    started = listing.groupBy(run).agg(F.min("modified").alias("first_file")).join(registered, "run", "left").select(
-        "run", F.coalesce("registered", "first_file").alias("started"))
-    made = formulas.select(before_first(F.col("path")).alias("source"), run, "reduced_formula").distinct().join(started, "run")
+    made = formulas.select(before_first(F.col("path")).alias("source"), run, "reduced_formula").distinct().join(run_starts(listing, runs), "run")
     first = made.groupBy("source", "reduced_formula").agg(F.min(F.struct("started", "run")).alias("first"))
     new = first.groupBy("source", F.col("first.run").alias("run")).agg(F.count(F.lit(1)).alias("found"))
     counts = made.groupBy("source", "run", "started").agg(F.count(F.lit(1)).alias("n_formulas")).join(new, ["source", "run"], "left")

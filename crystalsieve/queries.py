@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crystalsieve.functions.text import before_first, before_last
-from crystalsieve.operators import audits, chemistry, corpus, diagnose, domain, duplicates, frames, labels, runs
+from crystalsieve.operators import audits, chemistry, corpus, diagnose, domain, duplicates, frames, labels, runs, screening
 from crystalsieve.operators.elements import ElementTable
 from crystalsieve.operators.scoring import score_structures
 from crystalsieve.operators.structures import STRUCTURE_COLUMNS, cell_volume_check, parse_structures, \
@@ -193,11 +193,13 @@ def checkpoint_copy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.checkpoint_copy_audit(duplicates.with_content_key(_current(spark, data_dir)))
 
 
+def _near_duplicates(structures: DataFrame, elements: ElementTable) -> DataFrame:
+    from crystalsieve.operators.components import CELL, near_duplicate_groups as groups
+    return groups(chemistry.composition(chemistry.expand(structures), elements, keep=CELL))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    from crystalsieve.operators.components import near_duplicate_groups as groups
-    comp = chemistry.composition(chemistry.expand(_structures(spark, data_dir)), _elements(spark, data_dir),
-                                 keep=("a", "b", "c", "alpha", "beta", "gamma"))
-    return groups(comp)
+    return _near_duplicates(_structures(spark, data_dir), _elements(spark, data_dir))
 
 
 # -- runs -------------------------------------------------------------------------------------------
@@ -224,6 +226,10 @@ def run_novelty_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.novelty_trend(composition(spark, data_dir), _current(spark, data_dir), read_table(spark, data_dir, "generation_runs"))
 
 
+def element_property_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.property_drift(_features(spark, data_dir), _current(spark, data_dir), read_table(spark, data_dir, "generation_runs"))
+
+
 # -- failures ---------------------------------------------------------------------------------------
 
 def read_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,6 +298,10 @@ def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnose.compare_runs(_diagnosed(spark, data_dir), read_table(spark, data_dir, "generation_runs"))
 
 
+def reconcile_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnose.reconcile_errors(_current_errors(spark, data_dir), _scored(spark, data_dir))
+
+
 # -- predictions and labels -------------------------------------------------------------------------
 
 def candidate_shortlist(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -301,6 +311,17 @@ def candidate_shortlist(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     return ranked.where(F.col("rank") <= k).select("source", "rank", "path", "formula", "prediction")
 
 
+def duplicate_free_shortlist(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The candidate shortlist with one place for each group of near copies; files are parsed once."""
+    from crystalsieve.session import job_dir
+    parsed, elements = f"{job_dir(spark, 'shortlist')}/structures", _elements(spark, data_dir)
+    _structures(spark, data_dir).write.parquet(parsed)
+    structures = spark.read.parquet(parsed)
+    scored = score_structures(structures, elements, _models(spark, data_dir, [1]), 1).where("outcome = 'predicted'")
+    best = screening.best_of_groups(scored.select("path", "source", "formula", "prediction"), _near_duplicates(structures, elements))
+    return screening.shortlist(best, k)
+
+
 def prediction_histogram(spark: SparkSession, data_dir: str, width: float = 0.25) -> DataFrame:
     p = _predicted(spark, data_dir)
     return p.groupBy("source", (F.lit(width) * F.floor(F.col("prediction") / width)).alias("bin_start")).agg(
