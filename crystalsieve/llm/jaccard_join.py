@@ -45,8 +45,9 @@ CUT_TASKS = 8
 DOCUMENT_WEIGHT = 50
 #: Documents of a group in the token-group matrix, and the shingles after which a group is closed.
 GROUP_SIZE, GROUP_SHINGLES = 32, 100_000
-#: Rows of at most 40 bytes that are broadcast to find their texts; larger tables are joined by a shuffle.
-SENT_MEMBERS = 1_000_000
+#: Rows that are broadcast to find their texts.  They pass through the driver's memory, where they are built
+#: into a hash table and served to all executors, so larger tables are joined by a shuffle.
+SENT_MEMBERS = 200_000
 #: Parts with so many shingles or more count as equally full.
 _FULLEST = 15
 #: Part hashes of a batch that are merged before they are sent.

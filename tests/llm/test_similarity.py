@@ -125,3 +125,10 @@ def test_edits_are_near_and_other_documents_far(spark):
         if x["doc_id"] > 2:
             assert x["near_edited"] > 0.5 > x["near_next"]
     assert order[0] == 0
+
+
+def test_only_few_members_are_broadcast(spark):
+    """A broadcast passes through the driver's memory, so a table that grows with the corpus is joined by a shuffle."""
+    texts = spark.createDataFrame([(1, "made up")], "id long, text string")
+    hinted = lambda n: "strategy=broadcast" in jaccard_join._with_texts(spark.range(n), texts)._jdf.queryExecution().analyzed().toString()
+    assert hinted(1000) and not hinted(900_000)
