@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from crystalsieve import queries as q
-from crystalsieve.operators import corpus
+from crystalsieve.operators import corpus, domain
 from crystalsieve.operators.domain import nearest_labelled
 from crystalsieve.operators.labels import moment_label_consensus
 from crystalsieve.operators.runs import novelty_trend
@@ -42,6 +42,20 @@ def test_nearest_labelled_equals_brute_force(spark):
         check(nearest_labelled(fractions, known).collect(), mixes, labelled)
 
 
+def test_blocks_of_compositions_equal_brute_force(spark, monkeypatch):
+    """Distinct compositions are compared in blocks, one task each, whatever lies in which block."""
+    monkeypatch.setattr(domain, "ASKED_BLOCK", 40)
+    monkeypatch.setattr(domain, "LABELLED_BLOCK", 15)
+    rng = random.Random(8)
+    mixes = {}
+    for i in range(300):
+        counts = {e: rng.randint(1, 9) for e in rng.sample(["O", "Fe", "Co", "Ni", "Sm", "La", "F", "Al"], rng.randint(1, 4))}
+        mixes[f"p{i}"] = {e: n / sum(counts.values()) for e, n in counts.items()}
+    fractions = spark.createDataFrame([(p, list(m.items())) for p, m in mixes.items()], "path string, fractions array<struct<element: string, x: double>>")
+    labelled = {f"p{i}" for i in range(0, 300, 5)}
+    check(nearest_labelled(fractions, spark.createDataFrame([(p,) for p in labelled], "path string")).collect(), mixes, labelled)
+
+
 def test_domain_of_the_corpus(spark, sf001):
     features = {r["path"]: {e["element"]: e["x"] for e in r["fractions"]} for r in q._features(spark, sf001).collect()}
     labelled = {r["path"] for r in moment_label_consensus(read_table(spark, sf001, "moment_labels")).collect()}
