@@ -2,9 +2,9 @@
 
 A high-symmetry structure maps every site by up to 192 operations and must
 compare each image with all earlier ones; interpreted array lambdas make that
-quadratic step slow, so it runs here, vectorised per site.  Operation strings
-repeat across structures of one space group, so parsed operation lists are
-memoised per Python worker.
+quadratic step slow, so it runs here, vectorised per site.  The same few
+operations occur in all structures, listed in any order, so each parsed
+operation is memoised per Python worker.
 
 Rules: every operation maps every site and the image is wrapped into [0, 1);
 an image within ``tol`` of an earlier image of the same site, in all three
@@ -28,8 +28,8 @@ DEFAULT_TOLERANCE = 1e-3
 ORBIT_SCHEMA = ("struct<orbit: array<int>, start: array<int>, x: array<double>, y: array<double>, "
                 "z: array<double>>")
 
-# Largest number of image pairs compared at once, to bound worker memory.
-_PAIR_BUDGET = 2_000_000
+# Largest number of image pairs compared at once, to bound worker memory: about 10 MB with all intermediate arrays.
+_PAIR_BUDGET = 100_000
 
 # One term of a component: a sign, then a number or fraction, a variable, or both.
 _TERM = re.compile(r"([+-]?)(?:([0-9]+\.?[0-9]*|\.[0-9]+)(?:/([0-9]+\.?[0-9]*|\.[0-9]+))?)?\*?([xyz]?)")
@@ -56,21 +56,17 @@ def _component(text: str):
 
 
 @lru_cache(maxsize=4096)
+def _operation(op: str):
+    """The three components of an operation; None if it can't be read."""
+    parts = op.split(",")
+    rows = [_component(p) for p in parts] if len(parts) == 3 else [None]
+    return None if None in rows else rows
+
+
 def parse_operations(ops: tuple[str, ...]) -> np.ndarray:
     """Readable operations as an (n, 3, 4) array; the identity when none are readable."""
-    parsed = []
-    for op in ops:
-        if op is None:
-            continue
-        parts = op.split(",")
-        if len(parts) != 3:
-            continue
-        rows = [_component(p) for p in parts]
-        if all(r is not None for r in rows):
-            parsed.append(rows)
-    if not parsed:
-        parsed = [[[1.0, 0, 0, 0], [0, 1.0, 0, 0], [0, 0, 1.0, 0]]]
-    return np.asarray(parsed, dtype=float)
+    parsed = [rows for op in ops if op is not None and (rows := _operation(op)) is not None]
+    return np.asarray(parsed or [[[1.0, 0, 0, 0], [0, 1.0, 0, 0], [0, 0, 1.0, 0]]], dtype=float)
 
 
 def site_orbits(ops: np.ndarray, xyz: np.ndarray, tol: float = DEFAULT_TOLERANCE):
