@@ -10,7 +10,9 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 # Largest number of atom pairs handled at once when searching distances.
-_PAIR_BUDGET = 4_000_000
+_PAIR_BUDGET = 20_000
+# So few pairs are cheaper to compare in all cells than to sort out.
+_FEW_PAIRS = 500
 
 
 def lattice_matrix(a, b, c, alpha, beta, gamma) -> np.ndarray:
@@ -24,7 +26,11 @@ def lattice_matrix(a, b, c, alpha, beta, gamma) -> np.ndarray:
 
 
 def minimum_distance(lattice: np.ndarray, frac: np.ndarray) -> float:
-    """Smallest distance between two atoms, or an atom and its own image, over 27 cells."""
+    """Smallest distance between two atoms, or an atom and its own image, over 27 cells.
+
+    Atoms are at least as far apart as the lattice planes through them, so only pairs whose
+    planes lie nearer than the smallest distance so far are compared in all 27 cells.
+    """
     shifts = np.array([[i, j, k] for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)], dtype=float)
     translations = shifts @ lattice
     nonzero = np.any(shifts != 0, axis=1)
@@ -33,16 +39,24 @@ def minimum_distance(lattice: np.ndarray, frac: np.ndarray) -> float:
     n = len(cart)
     if n < 2:
         return best
-    chunk = max(1, _PAIR_BUDGET // (27 * n))
-    for lo in range(0, n - 1, chunk):
-        hi = min(n - 1, lo + chunk)
-        ri = cart[lo:hi]
-        diff = cart[None, :, :] - ri[:, None, :]
-        mask = np.arange(n)[None, :] > np.arange(lo, hi)[:, None]
-        for t in translations:
-            d = np.sqrt(np.sum((diff + t) ** 2, axis=-1))
-            d = np.where(mask, d, np.inf)
-            best = min(best, float(d.min()))
+    faces = np.linalg.norm(np.cross(lattice[[1, 2, 0]], lattice[[2, 0, 1]]), axis=1)
+    spacing = np.abs(np.prod(np.diag(lattice))) / np.maximum(faces, np.finfo(float).tiny)
+    rows = max(1, _PAIR_BUDGET // n)
+    for lo in range(0, n - 1, rows):
+        i, j = np.triu_indices(min(rows, n - lo), 1, n - lo)
+        apart = cart[lo + j] - cart[lo + i]
+        if len(apart) > _FEW_PAIRS:
+            best = min(best, float(np.sqrt(np.min(np.sum(apart ** 2, axis=1)))))
+            steps = frac[lo + j] - frac[lo + i]
+            between = np.abs(steps - np.clip(np.rint(steps), -1, 1)) * spacing
+            apart = apart[np.all(between <= best * (1 + 1e-6), axis=1)]
+            if not len(apart):
+                continue
+        squares = np.zeros((len(apart), len(translations)))
+        for axis in range(3):
+            moved = apart[:, axis, None] + translations[:, axis]
+            squares += moved * moved
+        best = min(best, float(np.sqrt(squares.min())))
     return best
 
 
