@@ -13,6 +13,16 @@ from crystalsieve.operators.elements import ElementTable
 UNKNOWN_ELEMENT_MESSAGE = "Unknown element symbol"
 
 
+_EXTRA = ("modified", "k", "size_bytes", "place")
+
+
+def compose_structures(structures: DataFrame, elements: ElementTable, keep: tuple = ()) -> DataFrame:
+    """The composition of every parsed file, failed ones too, with what scoring needs and the columns named in ``keep``."""
+    carry = ("ok", "flagged", "error_detail", *[c for c in _EXTRA if c in structures.columns], "a", "b", "c", "radicand", "totals")
+    expanded = chemistry.expand(structures, keep_failed=True)
+    return chemistry.composition(expanded, elements, keep=carry + tuple(c for c in keep if c not in carry))
+
+
 def score_structures(structures: DataFrame, elements: ElementTable, models: chemistry.LinearModels,
                      model_id: int = 1) -> DataFrame:
     """One row per parsed file: predicted, or failed at parse or featurisation.
@@ -20,10 +30,14 @@ def score_structures(structures: DataFrame, elements: ElementTable, models: chem
     Columns: path, source, [modified, k, size_bytes, place,] ok, flagged, outcome, formula, n_atoms,
     prediction, stage, message, detail.
     """
-    extra = [c for c in ("modified", "k", "size_bytes", "place") if c in structures.columns]
+    return score_compositions(compose_structures(structures, elements), elements, models, model_id)
+
+
+def score_compositions(comp: DataFrame, elements: ElementTable, models: chemistry.LinearModels,
+                       model_id: int = 1) -> DataFrame:
+    """``score_structures`` for rows of ``compose_structures``."""
+    extra = [c for c in _EXTRA if c in comp.columns]
     carry = ("ok", "flagged", "error_detail", *extra)
-    expanded = chemistry.expand(structures, keep_failed=True)
-    comp = chemistry.composition(expanded, elements, keep=carry + ("a", "b", "c", "radicand", "totals"))
     feats = chemistry.featurize(comp, elements, keep=carry + ("reduced_formula",), keep_unknown=True)
     if model_id in models.models:
         prediction = models.predict(model_id, F.col("volume_per_atom"), F.col("fractions"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crystalsieve.functions.text import before_first, before_last
 from crystalsieve.operators import audits, chemistry, corpus, diagnose, domain, duplicates, frames, labels, runs, screening
 from crystalsieve.operators.elements import ElementTable
-from crystalsieve.operators.scoring import score_structures
+from crystalsieve.operators.scoring import compose_structures, score_compositions, score_structures
 from crystalsieve.operators.structures import STRUCTURE_COLUMNS, cell_volume_check, parse_structures, \
     site_table as _site_table, split_outcomes as _split_outcomes
 from crystalsieve.sources import xyz
@@ -312,13 +312,14 @@ def candidate_shortlist(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 
 def duplicate_free_shortlist(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The candidate shortlist with one place for each group of near copies; files are parsed once."""
+    """The candidate shortlist with one place for each group of near copies; files are parsed and expanded once."""
+    from crystalsieve.operators.components import CELL, near_duplicate_groups as groups
     from crystalsieve.session import job_dir
-    parsed, elements = f"{job_dir(spark, 'shortlist')}/structures", _elements(spark, data_dir)
-    _structures(spark, data_dir).write.parquet(parsed)
-    structures = spark.read.parquet(parsed)
-    scored = score_structures(structures, elements, _models(spark, data_dir, [1]), 1).where("outcome = 'predicted'")
-    best = screening.best_of_groups(scored.select("path", "source", "formula", "prediction"), _near_duplicates(structures, elements))
+    composed, elements = f"{job_dir(spark, 'shortlist')}/compositions", _elements(spark, data_dir)
+    compose_structures(_structures(spark, data_dir), elements, keep=CELL).write.parquet(composed)
+    compositions = spark.read.parquet(composed)
+    scored = score_compositions(compositions, elements, _models(spark, data_dir, [1]), 1).where("outcome = 'predicted'")
+    best = screening.best_of_groups(scored.select("path", "source", "formula", "prediction"), groups(compositions.where("ok")))
     return screening.shortlist(best, k)
 
 

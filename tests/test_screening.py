@@ -6,7 +6,7 @@ from statistics import fmean
 import pytest
 
 from crystalsieve import queries as q
-from crystalsieve.operators import corpus
+from crystalsieve.operators import chemistry, corpus
 from crystalsieve.operators.diagnose import reconcile_errors
 from crystalsieve.operators.runs import property_drift
 from crystalsieve.operators.screening import best_of_groups, shortlist
@@ -97,3 +97,10 @@ def test_reconciled_failures(spark, sf001):
     assert len({r["path"] for r in rows}) == len(rows)
     assert sum(r["status"] != "unlogged" for r in rows) == q.error_total(spark, sf001).first()[0]
     assert {r["path"] for r in rows if r["status"] in ("failing", "unlogged")} == failed
+
+
+def test_shortlist_expands_each_structure_once(spark, sf001, monkeypatch):
+    calls, expand = [], chemistry.expand
+    monkeypatch.setattr(chemistry, "expand", lambda *args, **kwargs: calls.append(1) or expand(*args, **kwargs))
+    q.duplicate_free_shortlist(spark, sf001)
+    assert len(calls) == 1
