@@ -4,7 +4,8 @@ The distance of two compositions is half the sum of the absolute differences of
 element fractions, which is 1 less what they share: the sum of the smaller fractions.
 Equal compositions are looked up once.  The distinct ones are dealt into blocks, and each
 task compares one block of them with one block of labelled compositions.  There a
-composition is looked up under its own elements, the rarest one first.  Whatever holds none
+composition is looked up under its own elements, those first that are rare or make up much
+of it.  Whatever holds none
 of the elements looked up so far shares at most the fractions that are left, so the search
 ends once a neighbour shares more; and no neighbour's fraction of any element differs by
 more than the distance, so only that range of each element's list is compared.
@@ -53,7 +54,7 @@ def _nearest_of_block(asked: pa.Table, labelled: pa.Table) -> pa.Table:
         for i in range(len(keys)):
             own, own_x = code[ends[i]:ends[i + 1]], x[ends[i]:ends[i + 1]]
             best, at, left = 0.0, -1, own_x.sum()
-            for k in np.argsort(begin[own + 1] - begin[own], kind="stable"):
+            for k in np.argsort((begin[own + 1] - begin[own]) / np.maximum(own_x, TOLERANCE), kind="stable"):
                 if left < best - TOLERANCE:
                     break
                 lo, hi, reach = begin[own[k]], begin[own[k] + 1], 1 - best + TOLERANCE
