@@ -21,15 +21,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crystalsieve.llm.arrow_text import slices
-from crystalsieve.llm.byte_bpe import PairMerger
+from crystalsieve.llm.arrow_text import slices, utf8_buffer
+from crystalsieve.llm.byte_bpe import _NONE, PairMerger
 from crystalsieve.llm.part_cache import PartCache
 from crystalsieve.session import checkpoint_root
 
 SEQUENCE_TOKENS, SEPARATOR_ID = 4096, 1
+#: Text that is encoded at once: each distinct part of it is looked up once.
+SLICE_BYTES = 1 << 23
+#: Bytes of the longest words that are merged side by side, and how many words are at a time.
+SHORT_WORD, WORDS_AT_ONCE = 24, 8192
 #: Pieces of a shard, islands that work on it, packings on each, crossovers in an epoch, and epochs at most.
 SHARD_PIECES, ISLANDS, POPULATION, CROSSOVERS, EPOCHS = 20_000, 3, 4, 12, 3
 
@@ -46,11 +51,88 @@ def byte_signs() -> list[str]:
     return [chr(b if b in shown else next(hidden)) for b in range(256)]
 
 
+class WordMerger(PairMerger):
+    """Merges the bytes of short words side by side.
+
+    Each word has a column with the rank of every pair of neighbours, so that one step takes
+    the lowest of each column and merges it.
+    """
+
+    def __init__(self, pairs: dict[tuple[int, int], int], single: list[int], last: list[int]):
+        super().__init__(pairs, single, last)
+        first, second = np.repeat(self.single, 256), np.tile(self.single, 256)
+        self.first_ranks, self.last_ranks = self._ranks(first, second), self._ranks(first, np.tile(self.last, 256))
+
+    def _merge_columns(self, text: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, number of ids of each word) for words of at most ``SHORT_WORD`` bytes, but at least one."""
+        count, width, column = len(start), int(length.max()), np.arange(len(start))
+        # Row 0 and the rows behind a word hold no token (-1).  Arrays are flat: a row up is ``count`` places back.
+        place = np.arange(width)[:, None]
+        byte = text[np.minimum(start + place, len(text) - 1)].astype(np.int64)
+        token = np.full((width + 2, count), -1)
+        token[1:-1] = np.where(place < length, self.single[byte], -1)
+        token[length, column] = self.last[byte[length - 1, column]]
+        rank = np.full((width + 2, count), _NONE)
+        pair = byte[:-1] << 8 | byte[1:]
+        rank[1:-2] = np.where(place[1:] < length - 1, self.first_ranks[pair], np.where(place[1:] < length, self.last_ranks[pair], _NONE))
+        key = np.where(rank == _NONE, _NONE, rank << 8 | np.arange(width + 2)[:, None])
+        after = np.arange(token.size) + count
+        before = after - 2 * count
+        flat, keys = token.reshape(-1), key.reshape(-1)
+        while True:
+            best = key.min(axis=0)
+            live = np.flatnonzero(best != _NONE)
+            if not len(live):
+                break
+            best = best[live]
+            row = best & 255
+            at, joined = row * count + live, best >> 8
+            gone = after[at]
+            follower, left = after[gone], before[at]
+            flat[at], flat[gone], keys[gone] = joined, -1, _NONE
+            after[at], before[follower] = follower, at
+            ranks = self._ranks(np.concatenate([joined, flat[left]]), np.concatenate([flat[follower], joined]))
+            right, behind = ranks[:len(live)], ranks[len(live):]
+            keys[at] = np.where(right == _NONE, _NONE, right << 8 | row)
+            keys[left] = np.where(behind == _NONE, _NONE, behind << 8 | left // count)
+        kept = token.T >= 0
+        return token.T[kept], kept.sum(axis=1)
+
+    def encode_column(self, words: pa.Array) -> pa.Array:
+        """Ids of each word as little-endian unsigned 32-bit integers; an empty word has none."""
+        text, at = utf8_buffer(words)
+        length = np.diff(at)
+        order = np.argsort(length, kind="stable")
+        order = order[np.searchsorted(length[order], 1):]
+        short = order[:np.searchsorted(length[order], SHORT_WORD, "right")]
+        found, sizes = [np.zeros(0, np.int64)], np.zeros(len(words), np.int64)
+        for k in range(0, len(short), WORDS_AT_ONCE):
+            some = short[k:k + WORDS_AT_ONCE]
+            ids, sizes[some] = self._merge_columns(text, at[some], length[some])
+            found.append(ids)
+        long = order[len(short):]
+        matches = [text[at[i]:at[i + 1]].tobytes() for i in long.tolist()]
+        merged = self.encode(matches)
+        found += [np.frombuffer(merged[m], "<u4") for m in matches]
+        sizes[long] = [len(merged[m]) // 4 for m in matches]
+        by_length = binary_column(np.concatenate(found).astype("<u4").view(np.uint8), 4 * sizes[order])
+        places = np.zeros(len(words), np.int64)
+        places[order] = np.arange(len(order))
+        return by_length.take(pa.array(places, mask=length == 0)).fill_null(b"")
+
+
+def binary_column(data: np.ndarray, sizes: np.ndarray, kind: pa.DataType = pa.binary()) -> pa.Array:
+    """A column of values that lie one after the other in ``data``."""
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.Array.from_buffers(kind, len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))])
+
+
 class WordTokens:
     """Ids of texts by a tokenizer that lower-cases and drops white space.
 
-    The parts between spaces are encoded once each.  Most new ones are a known word with
-    other punctuation after it, and punctuation is always a token of its own.
+    Each distinct part between white space is encoded once in a call.  Most are a plain word,
+    whose bytes are merged side by side, with punctuation after it, which is always a token
+    of its own.  The tokenizer itself encodes whatever it would change or split first.
     """
 
     def __init__(self, tokenizer: str):
@@ -58,7 +140,7 @@ class WordTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.words, self.marks, self.parts = PartCache(self._encode), PartCache(self._encode), PartCache(self._compose)
+        self.others = PartCache(self._encode)
 
         model = json.loads(tokenizer)["model"]
         vocabulary, end = model["vocab"], model["end_of_word_suffix"]
@@ -66,26 +148,36 @@ class WordTokens:
         pairs = {(vocabulary[a], vocabulary[b]): vocabulary[a + b] for a, b in reversed(merges)}
         assert sorted(pairs.values()) == sorted(vocabulary[a + b] for a, b in merges)
         signs = byte_signs()
-        self.merger = PairMerger(pairs, [vocabulary[c] for c in signs], [vocabulary[c + end] for c in signs])
+        self.merger = WordMerger(pairs, [vocabulary[c] for c in signs], [vocabulary[c + end] for c in signs])
 
-    def _encode(self, words: list[str]) -> list[bytes]:
-        """Plain words are merged side by side; the tokenizer itself encodes whatever it would change or split first."""
-        plain = [w.isalpha() and w == w.lower() and unicodedata.is_normalized("NFC", w) for w in words]
-        ids = self.merger.encode([w.encode() for w, p in zip(words, plain) if p])
-        others = iter(self.tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
-        return [ids[w.encode()] if p else np.array(next(others).ids, "<u4").tobytes() for w, p in zip(words, plain)]
+    def _encode(self, parts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
-    def _compose(self, parts: list[str]) -> list[bytes]:
-        words = [p.rstrip(_MARKS) for p in parts]
+    def _encode_parts(self, parts: pa.Array) -> pa.Array:
+        words = pc.ascii_rtrim(parts, characters=_MARKS)
         # Some capitals turn into a letter and a mark, which belongs to the punctuation behind it.
-        words = [w if w.isalpha() and w == w.lower() else p for w, p in zip(words, parts)]
-        marks = [p[len(w):] for w, p in zip(words, parts)]
-        return list(map(bytes.__add__, self.words.each(words), self.marks.each(marks)))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        lower = [t.encode().lower().decode() for t in texts]  # A-Z only: the tokenizer does the rest
-        return self.parts.joined([t.replace("\n", " ").split(" ") for t in lower])
+        plain = pc.ascii_is_alpha(words).to_numpy(zero_copy_only=False).copy()
+        accented = np.flatnonzero(pc.invert(pc.string_is_ascii(words)))
+        plain[accented] = [w.isalpha() and w == w.lower() and unicodedata.is_normalized("NFC", w)
+                           for w in words.take(pa.array(accented)).to_numpy(zero_copy_only=False).tolist()]
+        words = pc.if_else(pa.array(plain), words, "").dictionary_encode()
+        text, at = utf8_buffer(parts)
+        total, head = np.diff(at), pc.binary_length(words.dictionary).to_numpy()[words.indices.to_numpy()]
+        behind = np.repeat(np.tile([False, True], len(parts)), np.column_stack([head, total - head]).ravel())
+        others = binary_column(text[behind], total - head, pa.string()).dictionary_encode()
+        ids = pa.array(self.others.each(others.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        return pc.binary_join_element_wise(self.merger.encode_column(words.dictionary).take(words.indices), ids.take(others.indices), b"")
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers; a null counts as an empty text."""
+        lower = pc.ascii_lower(texts.fill_null(""))  # A-Z only: the tokenizer does the rest
+        split = pc.ascii_split_whitespace(lower)
+        parts = split.values.dictionary_encode()
+        # Wide offsets: the ids of one very long text may need more than 2 GB.
+        ids = self._encode_parts(parts.dictionary).cast(pa.large_binary()).take(parts.indices)
+        _, at, joined = ids.buffers()
+        ends = np.frombuffer(at, np.int64)[split.offsets.to_numpy()].tolist()
+        return [joined[a:b].to_pybytes() if b > a else b"" for a, b in zip(ends, ends[1:])]
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -98,10 +190,9 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_T
         if key not in _TOKENIZERS:
             _TOKENIZERS.clear()
             _TOKENIZERS[key] = WordTokens(shared.value)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             rows = []
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), _TOKENIZERS[key].encode(texts)):
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), _TOKENIZERS[key].encode(batch.column("text"))):
                 ids += separator
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]

@@ -75,6 +75,23 @@ def test_packing_keeps_every_token_once(spark, monkeypatch):
     assert len(sequences) <= 1.02 * -(-sum(r["length"] for r in rows) // 64) + 1
 
 
+def test_repeated_words_cost_a_fraction_of_the_tokenizer():
+    import time
+
+    import pyarrow as pa
+    r = random.Random(8)
+    words = ["".join(r.choices(["th", "er", "ión", "ß", "q", "a", "한", "e\u0301"], k=r.randint(1, 14))) + r.choice(["", "", ",", "!?", "'s", "7"]) for _ in range(3000)]
+    texts = ["", None, *[" ".join(r.choices(words, k=1000)) for _ in range(500)]]
+    encoder = packing.WordTokens(tokenizer_file("word_bpe_49k.json"))
+    assert encoder.encode(pa.array([None], pa.string())) == [b""]
+    begun = time.process_time()
+    found = encoder.encode(pa.array(texts))
+    spent, begun = time.process_time() - begun, time.process_time()
+    expected = encoder.tokenizer.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)
+    assert spent < (time.process_time() - begun) / 20
+    assert found == [np.array(e.ids, "<u4").tobytes() for e in expected]
+
+
 def test_crossover_keeps_every_piece():
     r = np.random.default_rng(1)
     lengths = r.integers(1, 60, 200)
